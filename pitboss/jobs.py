@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitboss import session as sess
 from pitboss.operators import features as feat
+from pitboss.operators import floor
 from pitboss.operators import player_windows as pw
 from pitboss.sources import tables as src
 
@@ -90,3 +91,49 @@ def emerging_high_rollers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.model_input(_features(spark, base_dir))
+
+
+# --- the gaming floor --------------------------------------------------------
+
+def _table_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    sess.prepare_session(spark)
+    return floor.table_latest(floor.table_activity(src.bets(spark, base_dir)))
+
+
+def _table_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return floor.table_recommendations(src.floor_tables(spark, base_dir), _table_latest(spark, base_dir))
+
+
+def floor_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    return src.floor_tables(spark, base_dir)
+
+
+def table_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    sess.prepare_session(spark)
+    return floor.table_activity(src.bets(spark, base_dir))
+
+
+def table_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _table_latest(spark, base_dir)
+
+
+def table_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _table_recommendations(spark, base_dir)
+
+
+def floor_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    return floor.floor_map(_table_recommendations(spark, base_dir))
+
+
+def tables_needing_attention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return floor.tables_needing_attention(floor.floor_map(_table_recommendations(spark, base_dir)))
+
+
+def avg_bet_by_game(spark: SparkSession, base_dir: str) -> DataFrame:
+    sess.prepare_session(spark)
+    return floor.avg_bet_by_game(floor.table_windows(src.bets(spark, base_dir)))
+
+
+def assign_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    sess.prepare_session(spark)
+    return floor.assign_tables(src.bets(spark, base_dir), src.floor_tables(spark, base_dir))
