@@ -103,3 +103,21 @@ def round_half_even(value: Column | str, scale: int = 0) -> Column:
 def share(part: Column, whole: Column) -> Column:
     """part / whole as a double, NULL when whole is 0."""
     return F.try_divide(part, whole)
+
+
+# Decimal type that sums of non-money doubles (scores, rates, lifetime theo)
+# pass through, so totals and means are exact to 10 places and do not
+# depend on the order rows reach the aggregate.
+_SUM_TYPE = DecimalType(38, 10)
+
+
+def exact_sum(value: Column | str) -> Column:
+    """Order-independent sum of a double column, as a double."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.sum(value.cast(_SUM_TYPE)).cast("double")
+
+
+def exact_mean(value: Column | str) -> Column:
+    """Order-independent mean of the non-NULL values, as a double."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.try_divide(exact_sum(value), F.count(value))

@@ -16,6 +16,7 @@ from pitboss import session as sess
 from pitboss.operators import features as feat
 from pitboss.operators import floor
 from pitboss.operators import player_windows as pw
+from pitboss.operators import recommend, reports
 from pitboss.sources import tables as src
 
 
@@ -137,3 +138,119 @@ def avg_bet_by_game(spark: SparkSession, base_dir: str) -> DataFrame:
 def assign_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     sess.prepare_session(spark)
     return floor.assign_tables(src.bets(spark, base_dir), src.floor_tables(spark, base_dir))
+
+
+# --- recommendations ---------------------------------------------------------
+
+def _recommendations(spark: SparkSession, base_dir: str, grain: str) -> DataFrame:
+    return recommend.actionable_recommendations(src.predictions(spark, base_dir), _features(spark, base_dir), grain)
+
+
+def actionable_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _recommendations(spark, base_dir, "window")
+
+
+def actionable_recommendations_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _recommendations(spark, base_dir, "player")
+
+
+def action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recommend.action_counts(_recommendations(spark, base_dir, "window"))
+
+
+def priority_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recommend.priority_recommendations(_recommendations(spark, base_dir, "window"), k=20)
+
+
+def top_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recommend.top_offers(_recommendations(spark, base_dir, "window"), k=20)
+
+
+def vip_candidate_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recommend.vip_candidate_summary(_recommendations(spark, base_dir, "player"))
+
+
+def churn_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recommend.churn_by_tier(_recommendations(spark, base_dir, "player"))
+
+
+def urgent_retention_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recommend.urgent_retention_count(_recommendations(spark, base_dir, "player"))
+
+
+def offers_for_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recommend.offers_for_tier(_recommendations(spark, base_dir, "player"), tier="gold")
+
+
+# --- reports -----------------------------------------------------------------
+
+def theo_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.theo_by_tier(_features(spark, base_dir))
+
+
+def theo_by_tier_per_player(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.theo_by_tier_per_player(_features(spark, base_dir))
+
+
+def tier_house_edge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.tier_house_edge(reports.theo_by_tier_per_player(_features(spark, base_dir)), tier="diamond")
+
+
+def best_tier_per_player(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.best_tier_per_player(reports.theo_by_tier_per_player(_features(spark, base_dir)))
+
+
+def dashboard_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.dashboard_stats(_features(spark, base_dir))
+
+
+def current_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.current_kpis(_features(spark, base_dir))
+
+
+def kpi_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.kpi_deltas(reports.current_kpis(_features(spark, base_dir)))
+
+
+def tier_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.tier_distribution(_features(spark, base_dir))
+
+
+def game_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.game_distribution(_features(spark, base_dir))
+
+
+def tier_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.tier_report(reports.theo_by_tier(_features(spark, base_dir)))
+
+
+def tiers_by_theo(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.tiers_by_theo(reports.theo_by_tier(_features(spark, base_dir)))
+
+
+def top_theo_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.top_theo_windows(_features(spark, base_dir), k=10)
+
+
+def radar_top(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.radar_top(_radar(spark, base_dir), k=15)
+
+
+def radar_similarity_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.radar_similarity_bands(_radar(spark, base_dir))
+
+
+def emerging_above(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.emerging_above(_radar(spark, base_dir), score=0.6)
+
+
+def cohort_theo(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime theo of the top five high-roller candidates."""
+    cohort = feat.emerging_high_rollers(_radar(spark, base_dir), k=5)
+    theo = pw.player_theo_cumulative(src.bets(spark, base_dir))
+    return reports.cohort_theo(theo, cohort)
+
+
+def top_players_by_theo(spark: SparkSession, base_dir: str) -> DataFrame:
+    sess.prepare_session(spark)
+    return reports.top_players_by_theo(pw.player_theo_cumulative(src.bets(spark, base_dir)), k=5)

@@ -28,7 +28,7 @@ def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _normalise(value):
-    if value is None or value is pd.NaT:
+    if value is None or value is pd.NaT or value is pd.NA:
         return None
     if isinstance(value, float):
         if math.isnan(value):
