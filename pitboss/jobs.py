@@ -16,7 +16,7 @@ from pitboss import session as sess
 from pitboss.operators import features as feat
 from pitboss.operators import floor
 from pitboss.operators import player_windows as pw
-from pitboss.operators import recommend, reports
+from pitboss.operators import recommend, reports, running
 from pitboss.sources import tables as src
 
 
@@ -254,3 +254,17 @@ def cohort_theo(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_players_by_theo(spark: SparkSession, base_dir: str) -> DataFrame:
     sess.prepare_session(spark)
     return reports.top_players_by_theo(pw.player_theo_cumulative(src.bets(spark, base_dir)), k=5)
+
+
+# --- recomputed running totals -------------------------------------------------
+
+def running_gaming_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    sess.prepare_session(spark)
+    sess.shared_dir(spark)
+    return running.running_gaming_totals(src.bets(spark, base_dir))
+
+
+def running_fnb_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    sess.prepare_session(spark)
+    sess.shared_dir(spark)
+    return running.running_fnb_totals(src.fnb_orders(spark, base_dir))
