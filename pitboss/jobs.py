@@ -16,7 +16,8 @@ from pitboss import session as sess
 from pitboss.operators import features as feat
 from pitboss.operators import floor
 from pitboss.operators import player_windows as pw
-from pitboss.operators import recommend, reports, running
+from pitboss.operators import chat, recommend, reports, running
+from pitboss.sources import feed, store
 from pitboss.sources import tables as src
 
 
@@ -268,3 +269,75 @@ def running_fnb_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     sess.prepare_session(spark)
     sess.shared_dir(spark)
     return running.running_fnb_totals(src.fnb_orders(spark, base_dir))
+
+
+# --- raw feed ------------------------------------------------------------------
+
+def decode_gaming_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    sess.prepare_session(spark)
+    return feed.decode_gaming_messages(src.feed_messages(spark, base_dir))
+
+
+def decode_fnb_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    sess.prepare_session(spark)
+    return feed.decode_fnb_messages(src.feed_messages(spark, base_dir))
+
+
+def decode_hotel_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    sess.prepare_session(spark)
+    return feed.decode_hotel_messages(src.feed_messages(spark, base_dir))
+
+
+def quarantine_bad_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    sess.prepare_session(spark)
+    return feed.quarantine_bad_messages(src.feed_messages(spark, base_dir))
+
+
+def publish_event_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the event history as JSON feed messages, one folder per topic."""
+    sess.prepare_session(spark)
+    messages = feed.publish_event_feed(*_events(spark, base_dir))
+    feed.write_feed(messages, sess.job_dir(spark, "event_feed"))
+    return messages
+
+
+# --- stored predictions ----------------------------------------------------------
+
+def replace_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the predictions table as the current predictions and read them back."""
+    sess.prepare_session(spark)
+    path = sess.job_dir(spark, "predictions")
+    store.replace_predictions(src.predictions(spark, base_dir), path)
+    return store.read_predictions(spark, path)
+
+
+# --- chat log --------------------------------------------------------------------
+
+def _message_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    sess.prepare_session(spark)
+    return chat.compact_chat_log(src.chat_messages(spark, base_dir))
+
+
+def compact_chat_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compact the chat write log into the message store, stored as a snapshot."""
+    path = sess.job_dir(spark, "message_store")
+    store.write_snapshot(_message_store(spark, base_dir), path)
+    return store.read_latest(spark, path)
+
+
+def session_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
+    sess.shared_dir(spark)
+    return chat.session_transcripts(_message_store(spark, base_dir))
+
+
+def recent_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chat.recent_context(_message_store(spark, base_dir))
+
+
+def unpack_message_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chat.unpack_results(_message_store(spark, base_dir))
+
+
+def pack_message_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    messages = _message_store(spark, base_dir)
+    return chat.pack_results(chat.unpack_results(messages), messages)

@@ -34,7 +34,7 @@ ORDER = ("ts", "event_id", "received_at")
 _PART, _N, _NN, _CENTS = "_part", "_n", "_nn", "_cents"
 
 
-def _local_running(key: str, amount: str):
+def _local_running(key: str, amount: str | None):
     """Running count, non-NULL count and cent sum per key within one partition."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -43,8 +43,11 @@ def _local_running(key: str, amount: str):
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = pdf[key].fillna("\u0000").to_numpy()
-            values = pdf[amount].to_numpy(dtype="float64", na_value=np.nan)
+            keys = pdf[key].astype(object).where(pdf[key].notna(), "\u0000").to_numpy()
+            if amount is None:
+                values = np.full(len(pdf), np.nan)
+            else:
+                values = pdf[amount].to_numpy(dtype="float64", na_value=np.nan)
             present = ~np.isnan(values)
             cents = np.where(present, np.round(values * 100.0), 0.0).astype(np.int64)
             starts = np.empty(len(keys), dtype=bool)
@@ -67,13 +70,14 @@ def _local_running(key: str, amount: str):
     return run
 
 
-def running_totals(rows: DataFrame, amount: str, total: str, count: str | None = None,
+def running_totals(rows: DataFrame, amount: str | None, total: str | None, count: str | None = None,
                    key: str = "player_id", order: Sequence[str] = ORDER,
                    partitions: int | None = None) -> DataFrame:
     """Per `key`, in `order`: an optional counter from 1 and the running sum of `amount`.
 
     The sum is exact in cents, NULL until the first non-NULL amount. Rows with
-    a NULL first order column are left out.
+    a NULL first order column are left out. With `amount` None only the
+    counter is produced, which makes this a skew-safe per-key row number.
     """
     spark = rows.sparkSession
     rows = rows.where(F.col(order[0]).isNotNull())
@@ -99,7 +103,7 @@ def running_totals(rows: DataFrame, amount: str, total: str, count: str | None =
     joined = local.join(F.broadcast(offsets), [_PART, key], "left")
     nn = F.col(_NN) + F.coalesce(F.col("o_nn"), F.lit(0))
     cents = F.col(_CENTS) + F.coalesce(F.col("o_cents"), F.lit(0))
-    out = joined.withColumn(total, F.when(nn > 0, cents / 100))
+    out = joined.withColumn(total, F.when(nn > 0, cents / 100)) if total else joined
     if count:
         out = out.withColumn(count, (F.col(_N) + F.coalesce(F.col("o_n"), F.lit(0))).cast("int"))
     return out.drop(_PART, _N, _NN, _CENTS, "o_n", "o_nn", "o_cents")
