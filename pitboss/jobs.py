@@ -10,9 +10,14 @@ session's shared folder (see `pitboss.session.shared_dir`).
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitboss import session as sess
+from pitboss.models import labels, training
 from pitboss.operators import features as feat
 from pitboss.operators import floor
 from pitboss.operators import player_windows as pw
@@ -341,3 +346,131 @@ def unpack_message_results(spark: SparkSession, base_dir: str) -> DataFrame:
 def pack_message_results(spark: SparkSession, base_dir: str) -> DataFrame:
     messages = _message_store(spark, base_dir)
     return chat.pack_results(chat.unpack_results(messages), messages)
+
+
+# --- models ------------------------------------------------------------------------
+
+def _model_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feat.model_input(_features(spark, base_dir))
+
+
+def _model_home(spark: SparkSession, base_dir: str) -> str:
+    digest = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    return f"{sess.shared_dir(spark)}/player_models-{digest}"
+
+
+def _trained(spark: SparkSession, base_dir: str) -> tuple[dict, DataFrame]:
+    """The four fitted models and their labelled frame, trained once per data folder.
+
+    Both are stored under the shared folder; later jobs on the same folder
+    load them instead of training again.
+    """
+    home = _model_home(spark, base_dir)
+    if not sess.path_exists(spark, f"{home}/done"):
+        frame, _ = training.training_frame(_model_input(spark, base_dir))
+        frame.write.mode("overwrite").parquet(f"{home}/frame")
+        models = training.fit_models(spark.read.parquet(f"{home}/frame"))
+        training.save_models(models, f"{home}/models")
+        spark.createDataFrame([("done",)], "v string").write.mode("overwrite").text(f"{home}/done")
+    return training.load_models(f"{home}/models"), spark.read.parquet(f"{home}/frame")
+
+
+def feature_vector(spark: SparkSession, base_dir: str) -> DataFrame:
+    return labels.feature_vector(_model_input(spark, base_dir))
+
+
+def label_cutoffs(spark: SparkSession, base_dir: str) -> DataFrame:
+    sess.shared_dir(spark)
+    return labels.label_cutoffs(_model_input(spark, base_dir))
+
+
+def approx_label_cutoffs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return labels.approx_label_cutoffs(_model_input(spark, base_dir))
+
+
+def _cutoffs(spark: SparkSession, model_input: DataFrame) -> labels.Cutoffs:
+    sess.shared_dir(spark)
+    return labels.Cutoffs.from_row(labels.label_cutoffs(model_input).first().asDict())
+
+
+def label_next_game(spark: SparkSession, base_dir: str) -> DataFrame:
+    return labels.label_next_game(_model_input(spark, base_dir))
+
+
+def label_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    mi = _model_input(spark, base_dir)
+    return labels.label_churn(mi, _cutoffs(spark, mi))
+
+
+def label_offer(spark: SparkSession, base_dir: str) -> DataFrame:
+    mi = _model_input(spark, base_dir)
+    return labels.label_offer(mi, _cutoffs(spark, mi))
+
+
+def label_trajectory(spark: SparkSession, base_dir: str) -> DataFrame:
+    mi = _model_input(spark, base_dir)
+    return labels.label_trajectory(mi, _cutoffs(spark, mi))
+
+
+def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return labels.train_test_split(_model_input(spark, base_dir))
+
+
+def _test_predictions(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    models, frame = _trained(spark, base_dir)
+    return training.test_predictions(models, frame, name)
+
+
+def train_next_game(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _test_predictions(spark, base_dir, "next_game")
+
+
+def train_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _test_predictions(spark, base_dir, "churn")
+
+
+def train_trajectory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _test_predictions(spark, base_dir, "trajectory")
+
+
+def train_offer(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _test_predictions(spark, base_dir, "offer")
+
+
+def evaluate_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    models, frame = _trained(spark, base_dir)
+    return training.evaluate_models(models, frame)
+
+
+def train_player_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train, evaluate and save the four models from all history; returns the evaluation."""
+    sess.prepare_session(spark)
+    sess.shared_dir(spark)
+    _, evaluation, _ = training.train_player_models(
+        spark, _model_input(spark, base_dir), sess.job_dir(spark, "player_models"))
+    return evaluation
+
+
+def save_load_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Save the models, load them back and check that they score the test rows alike."""
+    models, frame = _trained(spark, base_dir)
+    path = sess.job_dir(spark, "saved_models")
+    training.save_models(models, path)
+    loaded = training.load_models(path)
+    test = frame.where(F.col("split") == "test")
+    rows = []
+    for name in training.MODEL_NAMES:
+        pred = training.PREDICTION[name]
+        before = training.predict({name: models[name]}, test).select("player_id", "window_start", F.col(pred).alias("a"))
+        after = training.predict({name: loaded[name]}, test).select("player_id", "window_start", F.col(pred).alias("b"))
+        differ = before.join(after, ["player_id", "window_start"]).where(~F.col("a").eqNullSafe(F.col("b"))).count()
+        rows.append((name, f"{path}/{name}", differ == 0))
+    return spark.createDataFrame(rows, "model string, path string, same_predictions boolean")
+
+
+def score_players(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current predictions per player, stamped with the end of the newest window."""
+    models, _ = _trained(spark, base_dir)
+    mi = _model_input(spark, base_dir)
+    as_of = _features(spark, base_dir).agg(F.max("window_end")).first()[0]
+    return training.score_players(models, mi, as_of)

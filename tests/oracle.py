@@ -40,6 +40,8 @@ def _normalise(value):
         return value.to_pydatetime()
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
         return value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and getattr(value, "ndim", 0) >= 1):
+        return tuple(_normalise(v) for v in list(value))
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         try:
             return _normalise(value.item())
@@ -63,6 +65,9 @@ def _key(row):
 def _close(a, b, rel=1e-9, abs_=1e-9):
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) or isinstance(b, tuple):
+        return (isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b)
+                and all(_close(x, y, rel, abs_) for x, y in zip(a, b)))
     if isinstance(a, float) or isinstance(b, float):
         try:
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
