@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 from pitboss import session as sess
 from pitboss.models import labels, training
+from pitboss.plans import dashboard
 from pitboss.operators import features as feat
 from pitboss.operators import floor
 from pitboss.operators import player_windows as pw
 from pitboss.operators import chat, recommend, reports, running
 from pitboss.sources import feed, store
 from pitboss.sources import tables as src
+from pitboss.streaming import ingest
+from pitboss.streaming import views as stream_views
 
 
 def _events(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -474,3 +477,91 @@ def score_players(spark: SparkSession, base_dir: str) -> DataFrame:
     mi = _model_input(spark, base_dir)
     as_of = _features(spark, base_dir).agg(F.max("window_end")).first()[0]
     return training.score_players(models, mi, as_of)
+
+
+# --- streaming ---------------------------------------------------------------------
+#
+# These jobs read the landed tables as file streams, drain them with an
+# available-now trigger, and return what the maintained stores hold once the
+# streams are done. A live deployment runs the same `pitboss.streaming`
+# functions on broker streams with a processing-time trigger.
+
+def _event_streams(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    sess.prepare_session(spark)
+    return (src.read_table_stream(spark, base_dir, "bets"),
+            src.read_table_stream(spark, base_dir, "fnb_orders"),
+            src.read_table_stream(spark, base_dir, "hotel_charges"))
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
+def stream_player_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = sess.job_dir(spark, "player_windows")
+    _drain(stream_views.run_player_windows(*_event_streams(spark, base_dir), root))
+    return stream_views.current_player_windows(spark, root)
+
+
+def stream_table_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = sess.job_dir(spark, "table_activity")
+    bets, _, _ = _event_streams(spark, base_dir)
+    _drain(stream_views.run_table_activity(bets, root))
+    return stream_views.current_table_activity(spark, root)
+
+
+def stream_theo_cumulative(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = sess.job_dir(spark, "theo_cumulative")
+    bets, _, _ = _event_streams(spark, base_dir)
+    _drain(stream_views.run_theo_cumulative(bets, root))
+    return stream_views.current_theo(spark, root)
+
+
+def stream_player_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = sess.job_dir(spark, "player_views")
+    _drain(stream_views.run_player_views(*_event_streams(spark, base_dir), root))
+    return stream_views.current_features(spark, root)
+
+
+def stream_floor_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = sess.job_dir(spark, "floor_views")
+    bets, _, _ = _event_streams(spark, base_dir)
+    dim = floor.small_side(src.floor_tables(spark, base_dir))
+    _drain(stream_views.run_floor_views(bets, dim, root))
+    return store.read_latest(spark, f"{root}/table_recommendations")
+
+
+def stream_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The closed scoring loop over the streamed events, with the saved models."""
+    models, _ = _trained(spark, base_dir)
+    root = sess.job_dir(spark, "scoring")
+    _drain(stream_views.run_scoring(*_event_streams(spark, base_dir), models, root))
+    return stream_views.current_predictions(spark, root)
+
+
+def ingest_event_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the raw feed restartably; returns the ledger of one outcome per message."""
+    sess.prepare_session(spark)
+    root = sess.job_dir(spark, "feed")
+    _drain(ingest.run_ingest(src.read_table_stream(spark, base_dir, "feed_messages"), root))
+    return ingest.landed(spark, root, "ledger")
+
+
+# --- dashboard and ad-hoc SQL ----------------------------------------------------------
+
+def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One refresh of the live dashboard's reports, one row per report."""
+    sess.shared_dir(spark)
+    bets, orders, charges = _events(spark, base_dir)
+    return dashboard.dashboard_refresh(bets, orders, charges, src.floor_tables(spark, base_dir),
+                                       src.predictions(spark, base_dir))
+
+
+def register_report_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register tables and views for ad-hoc SQL; returns each view's name and row count."""
+    bets, orders, charges = _events(spark, base_dir)
+    relations = dashboard.report_relations(bets, orders, charges, src.floor_tables(spark, base_dir),
+                                           src.predictions(spark, base_dir), src.chat_messages(spark, base_dir))
+    return dashboard.register_report_views(spark, relations)

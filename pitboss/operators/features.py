@@ -344,3 +344,6 @@ MODEL_INPUT_SQL = f"""WITH {FEATURE_CTES_SQL}
 SELECT player_id, window_start, avg_bet, win_rate, pct_slots, pct_baccarat, pct_blackjack, fnb_spend,
   hotel_spend, category_diversity, spend_per_minute, coalesce(high_roller_similarity, 0.0) AS high_roller_similarity
 FROM hs"""
+
+SCORED_FEATURES_SQL = f"""WITH {FEATURE_CTES_SQL}
+SELECT * FROM hs"""

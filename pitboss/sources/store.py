@@ -14,7 +14,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from pitboss import schemas
 
@@ -87,3 +88,46 @@ def register_views(spark: SparkSession, relations: dict[str, DataFrame]) -> list
     for name, df in relations.items():
         df.createOrReplaceTempView(name)
     return sorted(relations)
+
+
+# --- versioned stores written by streaming micro-batches ----------------------------
+#
+# A micro-batch writes the rows it changed to `path/batch=<id>` in overwrite
+# mode, so a replayed batch rewrites the same folder and is safe to repeat.
+# The current table is the newest version of every key. Rows may carry a
+# `_present` flag; a False row removes its key from the current table.
+
+BATCH_COLUMN = "batch"
+
+
+def write_version(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows a micro-batch changed as version `batch_id` of a store."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id):012d}")
+
+
+def read_current(spark: SparkSession, path: str, key: list[str], schema=None) -> DataFrame:
+    """The newest version of every key in a versioned store, tombstones removed."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root) or not [s for s in fs.listStatus(root) if s.getPath().getName().startswith(f"{BATCH_COLUMN}=")]:
+        if schema is None:
+            raise FileNotFoundError(f"no versions under {path}")
+        return spark.createDataFrame([], schema)
+    versions = spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}=*")
+    newest = Window.partitionBy(*key).orderBy(F.col(BATCH_COLUMN).desc())
+    current = versions.withColumn("_v", F.row_number().over(newest)).where(F.col("_v") == 1).drop("_v", BATCH_COLUMN)
+    if "_present" in current.columns:
+        current = current.where(F.col("_present")).drop("_present")
+    return current
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """The version folders of a versioned store whose writes committed."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    jvm = spark.sparkContext._jvm
+    return sorted(
+        s.getPath().toString() for s in fs.listStatus(root)
+        if s.getPath().getName().startswith(f"{BATCH_COLUMN}=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+    )
