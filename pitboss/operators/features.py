@@ -108,11 +108,12 @@ def player_features(bets: DataFrame, orders: DataFrame, charges: DataFrame,
                     minutes: int = config.WINDOW_MINUTES,
                     edges: Mapping[str, float] | None = None) -> DataFrame:
     """The feature store: one row per player window with gaming activity."""
-    gaming = pw.gaming_windows(bets, minutes, edges)
+    gaming = pw.gaming_windows(bets, minutes, edges).drop(pw.BET_CENTS, pw.THEO_MICROS)
     fnb = pw.player_fnb_features(orders, minutes)
     hotel = pw.player_hotel_features(charges, minutes)
-    return assemble_features(gaming.drop(pw.BET_CENTS, pw.THEO_MICROS), fnb, hotel,
-                             lifetime_totals(gaming), minutes)
+    # Lifetime totals straight from the bets: one partially aggregated,
+    # players-sized shuffle instead of a second window-level aggregate.
+    return assemble_features(gaming, fnb, hotel, pw.player_theo_cumulative(bets, edges), minutes)
 
 
 def features_as_of(bets: DataFrame, orders: DataFrame, charges: DataFrame,

@@ -75,9 +75,42 @@ def table_aggregates(mask: Column | None = None, edges: Mapping[str, float] | No
 
 def table_windows(bets: DataFrame, minutes: int = config.WINDOW_MINUTES,
                   edges: Mapping[str, float] | None = None) -> DataFrame:
-    """Table window aggregates plus exact bet cents (internal form)."""
+    """Table window aggregates plus exact bet cents (internal form).
+
+    Two levels, so raw bets only meet hash aggregation: first per (table,
+    window, player, game) with the text columns as grouping keys, then a
+    roll-up per (table, window) over those few rows, which counts distinct
+    players and takes the greatest game name there.
+    """
     seated = pw.with_window_start(bets.where(F.col("table_id").isNotNull()), minutes)
-    agg = seated.groupBy("table_id", "window_start").agg(*table_aggregates(edges=edges))
+    partial = seated.groupBy("table_id", "window_start", "player_id", "game_type").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count("bet_amount").alias("_n_bet"),
+        F.sum(money.cents("bet_amount")).alias("_bet"),
+        F.max("bet_amount").alias("_max"),
+        F.min("bet_amount").alias("_min"),
+        F.sum(money.theo_micros("game_type", "bet_amount", edges)).alias("_theo"),
+        F.max("table_x").alias("_x"),
+        F.max("table_y").alias("_y"),
+        F.max("limit_min").alias("_lo"),
+        F.max("limit_max").alias("_hi"),
+    )
+    bet = F.sum("_bet")
+    agg = partial.groupBy("table_id", "window_start").agg(
+        F.max("game_type").alias("game_type"),
+        F.max("_x").alias("table_x"),
+        F.max("_y").alias("table_y"),
+        F.max("_lo").alias("limit_min"),
+        F.max("_hi").alias("limit_max"),
+        F.count_distinct("player_id").alias("active_players"),
+        F.sum("_n").alias("bets"),
+        F.try_divide(bet, F.sum("_n_bet") * 100).alias("avg_bet"),
+        (bet / 100).alias("total_bet"),
+        F.max("_max").alias("max_bet"),
+        F.min("_min").alias("min_bet"),
+        (F.sum("_theo") / 1000000).alias("theo_win_window"),
+        bet.alias(pw.BET_CENTS),
+    )
     return pw.with_window_end(agg, minutes).select(*ACTIVITY_COLUMNS, pw.BET_CENTS)
 
 

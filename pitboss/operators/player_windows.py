@@ -128,9 +128,52 @@ def _windowed(df: DataFrame, minutes: int, aggs: list[Column], key: str = "playe
 
 def gaming_windows(bets: DataFrame, minutes: int = config.WINDOW_MINUTES,
                    edges: Mapping[str, float] | None = None) -> DataFrame:
-    """Gaming window aggregates plus the exact integer totals (internal form)."""
-    agg = _windowed(bets, minutes, gaming_aggregates(edges=edges, exact_totals=True))
-    return agg.select("player_id", "window_start", "window_end", *GAMING_COLUMNS, BET_CENTS, THEO_MICROS)
+    """Gaming window aggregates plus the exact integer totals (internal form).
+
+    Two levels, so raw bets only meet hash aggregation: first every count and
+    exact sum per (player, window, tier, archetype), where the text columns are
+    grouping keys; then a roll-up of those few rows per (player, window) that
+    adds the partial sums and takes the greatest tier and archetype. A single
+    level would plan as a sort-based aggregate over every bet, because the
+    greatest-text aggregates cannot live in a hash map.
+    """
+    game = F.col("game_type")
+
+    def count_if(cond: Column) -> Column:
+        return F.count(F.when(cond, F.lit(1)))
+
+    partial = with_window_start(bets, minutes).groupBy("player_id", "window_start", "tier", "archetype").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count("bet_amount").alias("_n_bet"),
+        F.sum(money.cents("bet_amount")).alias("_bet"),
+        F.sum(money.cents("payout")).alias("_payout"),
+        count_if(F.col("won")).alias("_won"),
+        count_if(game == "slots").alias("_slots"),
+        count_if(game == "baccarat").alias("_baccarat"),
+        count_if(game == "blackjack").alias("_blackjack"),
+        F.sum(money.theo_micros(game, "bet_amount", edges)).alias("_theo"),
+        F.max("total_gaming_spend").alias("_spend"),
+    )
+    rows = F.sum("_n")
+    bet = F.sum("_bet")
+    agg = partial.groupBy("player_id", "window_start").agg(
+        rows.alias("games_played"),
+        F.try_divide(bet, F.sum("_n_bet") * 100).alias("avg_bet"),
+        (bet / 100).alias("total_bet"),
+        (F.sum("_payout") / 100).alias("total_payout"),
+        money.share(F.sum("_won"), rows).alias("win_rate"),
+        money.share(F.sum("_slots"), rows).alias("pct_slots"),
+        money.share(F.sum("_baccarat"), rows).alias("pct_baccarat"),
+        money.share(F.sum("_blackjack"), rows).alias("pct_blackjack"),
+        (F.sum("_theo") / 1000000).alias("theo_win_window"),
+        F.max("_spend").alias("cumulative_gaming_spend"),
+        F.max("tier").alias("tier"),
+        F.max("archetype").alias("archetype"),
+        bet.alias(BET_CENTS),
+        F.sum("_theo").alias(THEO_MICROS),
+    )
+    return with_window_end(agg, minutes).select(
+        "player_id", "window_start", "window_end", *GAMING_COLUMNS, BET_CENTS, THEO_MICROS)
 
 
 def player_session_features(bets: DataFrame, minutes: int = config.WINDOW_MINUTES,
@@ -140,8 +183,7 @@ def player_session_features(bets: DataFrame, minutes: int = config.WINDOW_MINUTE
     One row per (player_id, window) holding at least one bet with a `ts`;
     every row counts, repeated deliveries included.
     """
-    agg = _windowed(bets, minutes, gaming_aggregates(edges=edges))
-    return agg.select("player_id", "window_start", "window_end", *GAMING_COLUMNS)
+    return gaming_windows(bets, minutes, edges).select("player_id", "window_start", "window_end", *GAMING_COLUMNS)
 
 
 def player_fnb_features(orders: DataFrame, minutes: int = config.WINDOW_MINUTES) -> DataFrame:
