@@ -29,52 +29,64 @@ ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d
 # Timestamp format for published messages: microseconds and a UTC offset.
 PUBLISH_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-_RAW, _TYPED, _KEYS = "_raw", "_typed", "_keys"
+_CORRUPT = "_corrupt"
 
 
 def _schemas(topic: str) -> tuple[StructType, StructType]:
+    """(text schema, typed schema) of a topic; the typed one keeps the raw
+    message in `_corrupt` when it cannot be read, and reads `ts` as text."""
     fields = schemas.FEED_FIELDS[topic]
     text = StructType([StructField(f.name, StringType(), True) for f in fields])
     typed = StructType([StructField(f.name, StringType() if f.name == "ts" else f.dataType, True)
-                        for f in fields])
+                        for f in fields] + [StructField(_CORRUPT, StringType(), True)])
     return text, typed
 
 
-def _parsed(messages: DataFrame, topic: str) -> DataFrame:
-    text, typed = _schemas(topic)
-    return messages.select(
-        "*",
-        F.json_object_keys("value").alias(_KEYS),
-        F.from_json("value", text).alias(_RAW),
-        F.from_json("value", typed).alias(_TYPED),
-    )
+def _parse(topic: str) -> Column:
+    _, typed = _schemas(topic)
+    return F.from_json("value", typed, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
 
 
-def _ts(typed: Column) -> Column:
-    return typed["ts"].try_cast("timestamp")
+def _ts(parsed: Column) -> Column:
+    return parsed["ts"].try_cast("timestamp")
 
 
-def _reason(topic: str, raw_name: str = _RAW, typed_name: str = _TYPED) -> Column:
-    """Why a parsed message of `topic` is bad; NULL when it is good."""
-    raw, typed = F.col(raw_name), F.col(typed_name)
-    reason = F.when(F.col(_KEYS).isNull(), F.lit("value is not a JSON object"))
+def _detail(topic: str) -> Column:
+    """Which part of an unreadable message is wrong (parsed again as text only
+    for those messages)."""
+    text, _ = _schemas(topic)
+    raw = F.from_json("value", text)
+    typed = _parse(topic)
+    detail = F.when(F.json_object_keys("value").isNull(), F.lit("value is not a JSON object"))
     for field in schemas.FEED_FIELDS[topic].fields:
-        name = field.name
-        if name == "ts":
-            bad_ts = raw["ts"].isNotNull() & (~raw["ts"].rlike(ISO_DATETIME) | _ts(typed).isNull())
-            reason = reason.when(bad_ts, F.lit("ts is not an ISO-8601 date and time"))
-        elif not isinstance(field.dataType, StringType):
-            wrong = raw[name].isNotNull() & typed[name].isNull()
-            reason = reason.when(wrong, F.lit(f"{name} is not a {field.dataType.simpleString()}"))
-    return reason
+        if field.name != "ts" and not isinstance(field.dataType, StringType):
+            wrong = raw[field.name].isNotNull() & typed[field.name].isNull()
+            detail = detail.when(wrong, F.lit(f"{field.name} is not a {field.dataType.simpleString()}"))
+    return detail.otherwise(F.lit("a field cannot be read as its declared type"))
+
+
+def _reason(topic: str, parsed: Column) -> Column:
+    """Why a message of `topic` is bad; NULL when it is good."""
+    bad_ts = parsed["ts"].isNotNull() & (~parsed["ts"].rlike(ISO_DATETIME) | _ts(parsed).isNull())
+    return (
+        F.when(parsed.isNull(), F.lit("value is empty"))
+        .when(parsed[_CORRUPT].isNotNull(), _detail(topic))
+        .when(bad_ts, F.lit("ts is not an ISO-8601 date and time"))
+    )
 
 
 def decode_messages(messages: DataFrame, topic: str) -> DataFrame:
-    """Good messages of one topic as typed rows, with partition, offset and received_at."""
-    parsed = _parsed(messages.where(F.col("topic") == topic), topic)
-    good = parsed.where(_reason(topic).isNull())
+    """Good messages of one topic as typed rows, with partition, offset and received_at.
+
+    One JSON parse per message: a typed parse that also flags unreadable input.
+    """
+    # The parse sits in a generator: a filter on a generator's output is not
+    # pushed below it, so the reason check does not parse the message again.
+    parsed = messages.where(F.col("topic") == topic).select(
+        *POSITION, F.explode(F.array(_parse(topic))).alias("_m"))
+    good = parsed.where(_reason(topic, F.col("_m")).isNull())
     fields = [
-        (_ts(F.col(_TYPED)) if f.name == "ts" else F.col(_TYPED)[f.name]).alias(f.name)
+        (_ts(F.col("_m")) if f.name == "ts" else F.col("_m")[f.name]).alias(f.name)
         for f in schemas.FEED_FIELDS[topic].fields
     ]
     return good.select(*POSITION, *fields)
@@ -95,20 +107,15 @@ def decode_hotel_messages(messages: DataFrame) -> DataFrame:
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every message with `reason`: why no decoder accepts it, NULL when one does.
 
-    One pass over the feed: each message is parsed only with its own topic's
-    schema (the other topics' parses are skipped by the conditional), and
-    messages of unknown topics are flagged too.
+    One pass over the feed, and each message is parsed only with its own
+    topic's schema (the conditional skips the others); messages of unknown
+    topics are flagged too.
     """
-    parsed = messages.select("topic", *POSITION, "value", F.json_object_keys("value").alias(_KEYS))
-    for topic in TOPICS:
-        text, typed = _schemas(topic)
-        mine = F.col("topic") == topic
-        parsed = parsed.withColumn(f"{_RAW}_{topic}", F.when(mine, F.from_json("value", text))).withColumn(
-            f"{_TYPED}_{topic}", F.when(mine, F.from_json("value", typed)))
     reason = F.when(F.col("topic").isNull() | ~F.col("topic").isin(*TOPICS), F.lit("unknown topic"))
     for topic in TOPICS:
-        reason = reason.when(F.col("topic") == topic, _reason(topic, f"{_RAW}_{topic}", f"{_TYPED}_{topic}"))
-    return parsed.withColumn("reason", reason).select("topic", *POSITION, "value", "reason")
+        reason = reason.when(F.col("topic") == topic, _reason(topic, _parse(topic)))
+    # Computed inside a generator so filters on `reason` do not re-evaluate it.
+    return messages.select("topic", *POSITION, "value", F.explode(F.array(reason)).alias("reason"))
 
 
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
