@@ -43,19 +43,6 @@ def edge_points(edges: Mapping[str, float] | None = None) -> dict[str, int]:
     return {game: int(round(edge * 10000)) for game, edge in edges.items()}
 
 
-def house_edge(game: Column | str, edges: Mapping[str, float] | None = None) -> Column:
-    """House edge of a game; 0 for games without an edge, NULL game included.
-
-    Game names compare exactly, so case or white-space variants earn nothing.
-    """
-    edges = config.HOUSE_EDGE if edges is None else edges
-    game = F.col(game) if isinstance(game, str) else game
-    expr = None
-    for name, edge in edges.items():
-        expr = F.when(game == name, F.lit(edge)) if expr is None else expr.when(game == name, F.lit(edge))
-    return F.lit(0.0) if expr is None else expr.otherwise(F.lit(0.0))
-
-
 def theo_win(game: Column | str, bet: Column | str, edges: Mapping[str, float] | None = None) -> Column:
     """Expected house win of one bet: amount times the edge of its game.
 
@@ -83,11 +70,6 @@ def theo_micros(game: Column | str, bet: Column | str, edges: Mapping[str, float
     return F.lit(0).cast("long") if expr is None else expr.otherwise(F.lit(0).cast("long"))
 
 
-def theo_sum(game: Column | str, bet: Column | str, edges: Mapping[str, float] | None = None) -> Column:
-    """Exact sum of bet theo as a double; NULL when every term is NULL."""
-    return F.sum(theo_micros(game, bet, edges)) / 1000000
-
-
 def round_half_up(value: Column | str, scale: int = 0) -> Column:
     """Round to `scale` places with halves away from zero, as a double."""
     value = F.col(value) if isinstance(value, str) else value

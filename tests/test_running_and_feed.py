@@ -151,3 +151,20 @@ def test_publish_then_decode_round_trip(spark, odd_dir):
         back = feed.decode_messages(as_feed, topic).select(*fields)
         assert back.exceptAll(events.select(*fields)).count() == 0
         assert events.select(*fields).exceptAll(back).count() == 0
+
+
+def test_replace_predictions_keeps_rows_on_empty_batch(spark, small_dir):
+    import tempfile
+
+    from pitboss.sources import store
+    path = tempfile.mkdtemp(prefix="pitboss-predictions-")
+    batch = src.predictions(spark, small_dir)
+    assert store.replace_predictions(batch, path)
+    assert store.read_predictions(spark, path).exceptAll(batch).count() == 0
+    assert not store.replace_predictions(batch.limit(0), path)
+    assert store.read_predictions(spark, path).count() == batch.count()
+    smaller = batch.orderBy("player_id").limit(3)
+    store.replace_predictions(smaller, path)
+    assert store.read_predictions(spark, path).count() == 3
+    store.replace_predictions(smaller, path)
+    assert store.read_predictions(spark, path).count() == 3

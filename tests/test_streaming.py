@@ -134,3 +134,36 @@ def test_ingest_restart_lands_each_message_once(spark, odd_dir, landing):
     assert decoded + quarantined == messages.count()
     assert quarantined == feed.quarantine_bad_messages(messages).count()
     assert ledger.where(F.col("outcome") == "quarantined").count() == quarantined
+
+
+def test_late_event_after_restart_updates_its_old_window(spark, landing):
+    from datetime import datetime, timezone
+
+    from cases import bet
+    root = tempfile.mkdtemp(prefix="pitboss-late-")
+    os.makedirs(f"{landing}/bets")
+
+    def land(name, rows):
+        pdf = spark.createDataFrame(rows, schemas.BETS).toPandas()
+        for c in ("ts", "received_at"):
+            pdf[c] = pdf[c].dt.tz_localize("UTC").astype("datetime64[us, UTC]")
+        pdf.to_parquet(f"{landing}/bets/{name}.parquet", index=False)
+
+    def at(h, m):
+        return datetime(2026, 9, 1, h, m, tzinfo=timezone.utc)
+
+    # Made-up bets: the second file brings a bet five hours late for an old window.
+    land("a", [bet("e1", "p1", "gold", "regular", "slots", "s1", 10.0, False, at(0, 1), received=at(0, 1)),
+               bet("e2", "p1", "gold", "regular", "slots", "s1", 20.0, False, at(5, 0), received=at(5, 0))])
+    _drain(sv.run_theo_cumulative(_stream(spark, landing, "bets"), root))
+    land("b", [bet("e3", "p1", "gold", "regular", "slots", "s1", 30.0, False, at(0, 2), received=at(5, 3))])
+    _drain(sv.run_theo_cumulative(_stream(spark, landing, "bets"), root))
+    theo = sv.current_theo(spark, root).first()
+    assert theo["cumulative_wagered"] == 60.0 and theo["cumulative_theo_win"] == pytest.approx(4.5)
+
+    wroot = tempfile.mkdtemp(prefix="pitboss-late-windows-")
+    empty = spark.readStream.schema(schemas.FNB_ORDERS).parquet(tempfile.mkdtemp(prefix="pitboss-none-"))
+    empty_h = spark.readStream.schema(schemas.HOTEL_CHARGES).parquet(tempfile.mkdtemp(prefix="pitboss-none-"))
+    _drain(sv.run_player_windows(_stream(spark, landing, "bets"), empty, empty_h, wroot))
+    windows = {r["window_start"].hour: r["games_played"] for r in sv.current_player_windows(spark, wroot).collect()}
+    assert windows == {0: 2, 5: 1}
