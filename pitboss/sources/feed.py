@@ -181,3 +181,43 @@ def read_event_stream(spark, destination: str, topic: str, fmt: str = "text", op
                 .select(F.lit(topic).alias("topic"), F.col("partition"), F.col("offset"),
                         F.col("timestamp").alias("received_at"), F.col("value").cast("string").alias("value")))
     return spark.readStream.format(fmt).options(**options).load(f"{destination.rstrip('/')}/topic={topic}")
+
+
+EVENT_TABLES = {"gaming": "bets", "fnb": "fnb_orders", "hotel": "hotel_charges"}
+
+
+def read_events(spark, kind: str, path: str | None = None, fmt: str = "parquet",
+                options: dict | None = None, streaming: bool = False) -> DataFrame:
+    """Typed events of one kind ('gaming', 'fnb' or 'hotel'), as a batch or a stream.
+
+    * `parquet`: the landed event table at `path`, with its declared schema;
+    * `kafka`: the topic named after the kind (from the latest offset unless
+      `startingOffsets` says otherwise), decoded with `decode_messages`;
+    * `text`: files of one JSON message per line at `path`, decoded likewise.
+
+    Decoded rows carry `received_at` (the broker time, or the read time for
+    files); undecodable messages are left out here and kept by
+    `quarantine_bad_messages` on the raw messages.
+    """
+    if kind not in EVENT_TABLES:
+        raise ValueError(f"unknown event kind {kind!r}")
+    options = dict(options or {})
+    reader = spark.readStream if streaming else spark.read
+    if fmt == "parquet":
+        return reader.schema(schemas.TABLE_SCHEMAS[EVENT_TABLES[kind]]).options(**options).parquet(path)
+    if fmt == "kafka":
+        options.setdefault("subscribe", kind)
+        if streaming:
+            options.setdefault("startingOffsets", "latest")
+        raw = reader.format("kafka").options(**options).load()
+        messages = raw.select(F.lit(kind).alias("topic"), F.col("partition"), F.col("offset"),
+                              F.col("timestamp").alias("received_at"), F.col("value").cast("string").alias("value"))
+    elif fmt == "text":
+        raw = reader.format("text").options(**options).load(path)
+        messages = raw.select(F.lit(kind).alias("topic"), F.lit(None).cast("int").alias("partition"),
+                              F.lit(None).cast("long").alias("offset"),
+                              F.current_timestamp().alias("received_at"), F.col("value"))
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")
+    decoded = decode_messages(messages, kind)
+    return decoded.select(*[f.name for f in schemas.TABLE_SCHEMAS[EVENT_TABLES[kind]].fields])

@@ -168,3 +168,25 @@ def test_replace_predictions_keeps_rows_on_empty_batch(spark, small_dir):
     assert store.read_predictions(spark, path).count() == 3
     store.replace_predictions(smaller, path)
     assert store.read_predictions(spark, path).count() == 3
+
+
+def test_read_events_from_published_text(spark, small_dir):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="pitboss-feed-")
+    bets = src.bets(spark, small_dir)
+    feed.write_feed(feed.to_feed_messages(bets, "gaming"), folder)
+    back = feed.read_events(spark, "gaming", f"{folder}/topic=gaming", fmt="text")
+    fields = [f.name for f in schemas.GAMING_FIELDS.fields]
+    assert back.select(*fields).exceptAll(bets.select(*fields)).count() == 0
+    assert back.count() == bets.count()
+    landed = feed.read_events(spark, "gaming", f"{small_dir}/bets.parquet")
+    assert landed.count() == bets.count()
+
+
+def test_standard_floor(spark):
+    floor = src.floor_dimension(spark)
+    rows = {r["table_id"]: r for r in floor.collect()}
+    assert len(rows) == 36
+    assert rows["slots_01"]["table_x"] == 0.6 and rows["slots_05"]["table_y"] == 8.8
+    assert rows["bj_04"]["table_x"] == 12.4 and rows["bac_vip_08"]["limit_max"] == 10000.0
