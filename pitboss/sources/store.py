@@ -96,38 +96,96 @@ def register_views(spark: SparkSession, relations: dict[str, DataFrame]) -> list
 # mode, so a replayed batch rewrites the same folder and is safe to repeat.
 # The current table is the newest version of every key. Rows may carry a
 # `_present` flag; a False row removes its key from the current table.
+#
+# Every so often the current table is compacted into `path/base=<id>`; readers
+# start from the newest committed base and add only later versions, so read
+# cost does not grow with the number of micro-batches. Stores keyed by player
+# are also partitioned by a hash bucket of the player, so a micro-batch reads
+# only the buckets of the players it touched. BUCKETS is a tuning knob: raise
+# it with the size of the stores so each bucket stays a few hundred MB.
 
 BATCH_COLUMN = "batch"
+BASE_PREFIX = "base="
+BUCKET_COLUMN = "bucket"
+BUCKETS = 16
+
+
+def bucket_of(key: str, buckets: int | None = None):
+    """The store bucket of a key column."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets or BUCKETS)).cast("int")
+
 
+def _write_bucketed(df: DataFrame, target: str, bucket_key: str | None, buckets: int | None) -> None:
+    if bucket_key is None:
+        df.write.mode("overwrite").parquet(target)
+        return
+    # One task per bucket, so a write makes at most one file per bucket.
+    bucketed = df.withColumn(BUCKET_COLUMN, bucket_of(bucket_key, buckets))
+    (bucketed.repartition(BUCKET_COLUMN)
+     .write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(target))
 
-def write_version(df: DataFrame, path: str, batch_id: int) -> None:
+
+def write_version(df: DataFrame, path: str, batch_id: int, bucket_key: str | None = None,
+                  buckets: int | None = None) -> None:
     """Write the rows a micro-batch changed as version `batch_id` of a store."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id):012d}")
+    _write_bucketed(df, f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id):012d}", bucket_key, buckets)
 
 
-def read_current(spark: SparkSession, path: str, key: list[str], schema=None) -> DataFrame:
-    """The newest version of every key in a versioned store, tombstones removed."""
+def _committed(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
     fs, root = _fs(spark, path)
-    if not fs.exists(root) or not [s for s in fs.listStatus(root) if s.getPath().getName().startswith(f"{BATCH_COLUMN}=")]:
+    if not fs.exists(root):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append((int(name[len(prefix):]), status.getPath().toString()))
+    return sorted(out)
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """The version folders of a versioned store whose writes committed."""
+    return [p for _, p in _committed(spark, path, f"{BATCH_COLUMN}=")]
+
+
+def read_current(spark: SparkSession, path: str, key: list[str], schema=None,
+                 buckets: list[int] | None = None) -> DataFrame:
+    """The newest version of every key in a versioned store, tombstones removed.
+
+    `buckets` restricts the read to those player buckets (partition pruning).
+    """
+    bases = _committed(spark, path, BASE_PREFIX)
+    base_id = bases[-1][0] if bases else -1
+    versions = [p for i, p in _committed(spark, path, f"{BATCH_COLUMN}=") if i > base_id]
+    parts = []
+    if bases:
+        base = spark.read.option("basePath", bases[-1][1]).parquet(bases[-1][1])
+        parts.append(base.withColumn(BATCH_COLUMN, F.lit(base_id).cast("long")))
+    if versions:
+        later = spark.read.option("basePath", path).parquet(*versions)
+        parts.append(later.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long")))
+    if not parts:
         if schema is None:
             raise FileNotFoundError(f"no versions under {path}")
         return spark.createDataFrame([], schema)
-    versions = spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}=*")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+    if buckets is not None and BUCKET_COLUMN in rows.columns:
+        rows = rows.where(F.col(BUCKET_COLUMN).isin(list(buckets)))
     newest = Window.partitionBy(*key).orderBy(F.col(BATCH_COLUMN).desc())
-    current = versions.withColumn("_v", F.row_number().over(newest)).where(F.col("_v") == 1).drop("_v", BATCH_COLUMN)
+    current = rows.withColumn("_v", F.row_number().over(newest)).where(F.col("_v") == 1).drop("_v", BATCH_COLUMN)
     if "_present" in current.columns:
-        current = current.where(F.col("_present")).drop("_present")
-    return current
+        # Rows of a compacted base carry no flag: they are all present.
+        current = current.where(F.coalesce(F.col("_present"), F.lit(True))).drop("_present")
+    return current.drop(BUCKET_COLUMN)
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[str]:
-    """The version folders of a versioned store whose writes committed."""
-    fs, root = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    jvm = spark.sparkContext._jvm
-    return sorted(
-        s.getPath().toString() for s in fs.listStatus(root)
-        if s.getPath().getName().startswith(f"{BATCH_COLUMN}=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    )
+def compact(spark: SparkSession, path: str, key: list[str], batch_id: int, bucket_key: str | None = None,
+            buckets: int | None = None) -> None:
+    """Write the current table as of `batch_id` as a new base of the store.
+
+    Safe to repeat: a retried compaction rewrites the same base folder, and
+    readers use a base only once its write has committed.
+    """
+    current = read_current(spark, path, key)
+    _write_bucketed(current, f"{path.rstrip('/')}/{BASE_PREFIX}{int(batch_id):012d}", bucket_key, buckets)

@@ -26,14 +26,15 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 from pyspark.sql.streaming import StreamingQuery
 
 from pitboss import config, schemas
 from pitboss.models import training
 from pitboss.operators import features as feat
-from pitboss.operators import floor, recommend, reports
+from pitboss.operators import floor, recommend
 from pitboss.operators import player_windows as pw
 from pitboss.sources import store
 from pitboss.streaming import windows as sw
@@ -78,30 +79,134 @@ def _radar_changes(scored: DataFrame, affected: DataFrame) -> DataFrame:
     return radar.withColumn("_present", F.lit(True)).unionByName(removed.withColumn("_present", F.lit(False)))
 
 
+_DEC = DecimalType(38, 10)
+ROLLUP_KEY = ["player_id", "tier"]
+
+
+def rollup_parts(features: DataFrame) -> DataFrame:
+    """Per (player, tier): exact partial sums of the feature columns the roll-ups use.
+
+    The roll-ups are sums and means over feature windows, so they can be
+    rebuilt from these players-sized partials instead of from every window.
+    """
+    def dsum(c: str):
+        return F.sum(F.col(c).cast(_DEC)).alias(f"{c}_sum")
+
+    def n(c: str):
+        return F.count(c).alias(f"{c}_n")
+
+    return features.groupBy(*ROLLUP_KEY).agg(
+        F.count(F.lit(1)).alias("windows"),
+        dsum("cumulative_theo_win"), n("cumulative_theo_win"),
+        dsum("effective_house_edge"), n("effective_house_edge"),
+        dsum("avg_bet"), n("avg_bet"),
+        dsum("spend_per_minute"), n("spend_per_minute"),
+        dsum("total_bet"), dsum("theo_win_window"),
+    )
+
+
+def _parts_changes(spark: SparkSession, scored: DataFrame, affected: DataFrame, paths: "PlayerViewPaths",
+                   buckets: list[int]) -> DataFrame:
+    fresh = rollup_parts(scored)
+    before = store.read_current(spark, paths.rollup_parts, ROLLUP_KEY, schema=fresh.schema,
+                                buckets=buckets).join(affected, "player_id", "left_semi")
+    same_key = (before["player_id"] == fresh["player_id"]) & before["tier"].eqNullSafe(fresh["tier"])
+    gone = before.join(fresh, same_key, "left_anti")
+    removed = gone.select(*ROLLUP_KEY, *[F.lit(None).cast(fresh.schema[c].dataType).alias(c)
+                                         for c in fresh.columns if c not in ROLLUP_KEY])
+    return fresh.withColumn("_present", F.lit(True)).unionByName(removed.withColumn("_present", F.lit(False)))
+
+
+def _mean(sum_col: str, n_col: str):
+    return F.try_divide(F.sum(sum_col).cast("double"), F.sum(n_col))
+
+
+def theo_by_tier_from_parts(parts: DataFrame) -> DataFrame:
+    """`reports.theo_by_tier` rebuilt from per-player partial sums."""
+    return parts.groupBy("tier").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.sum("cumulative_theo_win_sum").cast("double").alias("total_theo_win"),
+        _mean("cumulative_theo_win_sum", "cumulative_theo_win_n").alias("avg_theo_per_player"),
+        _mean("effective_house_edge_sum", "effective_house_edge_n").alias("avg_effective_house_edge"),
+    )
+
+
+def dashboard_stats_from_parts(parts: DataFrame) -> DataFrame:
+    """`reports.dashboard_stats` rebuilt from per-player partial sums."""
+    return parts.agg(
+        F.count_distinct("player_id").alias("active_players"),
+        _mean("avg_bet_sum", "avg_bet_n").alias("avg_bet_all"),
+        _mean("spend_per_minute_sum", "spend_per_minute_n").alias("avg_spend_per_min"),
+        F.sum("total_bet_sum").cast("double").alias("total_wagered"),
+        F.sum("theo_win_window_sum").cast("double").alias("theo_win_window"),
+        _mean("effective_house_edge_sum", "effective_house_edge_n").alias("avg_house_edge"),
+    )
+
+
+# Stores of the player side and their keys; all are bucketed by player.
+PLAYER_STORES = {
+    "windows": WINDOW_KEY,
+    "features": WINDOW_KEY,
+    "radar": ["player_id"],
+    "rollup_parts": ROLLUP_KEY,
+    "recommendations": WINDOW_KEY,
+}
+
+# Micro-batches between compactions of the versioned stores.
+COMPACT_EVERY = 20
+
+
+def _compact_due(batch_id: int, every: int | None) -> bool:
+    return bool(every) and batch_id % every == every - 1
+
+
 def player_views_batch(spark: SparkSession, changed: DataFrame, batch_id: int, paths: PlayerViewPaths,
-                       minutes: int = config.WINDOW_MINUTES) -> DataFrame | None:
+                       minutes: int = config.WINDOW_MINUTES,
+                       compact_every: int | None = None) -> tuple[DataFrame, list[int]] | None:
     """Apply one micro-batch of changed player windows to the player-side stores.
 
-    Returns the new feature rows of the touched players (None for an empty batch).
+    Only the buckets of the touched players are read. Returns the new feature
+    rows of the touched players and their buckets (None for an empty batch).
     """
     changed = changed.persist()
     try:
         if changed.isEmpty():
             return None
-        store.write_version(changed, paths.windows, batch_id)
+        store.write_version(changed, paths.windows, batch_id, bucket_key="player_id")
         affected = changed.select("player_id").distinct()
-        windows = store.read_current(spark, paths.windows, WINDOW_KEY).join(affected, "player_id", "left_semi")
+        buckets = [r[0] for r in affected.select(store.bucket_of("player_id")).distinct().collect()]
+        windows = store.read_current(spark, paths.windows, WINDOW_KEY, buckets=buckets).join(
+            affected, "player_id", "left_semi")
         scored = features_from_windows(windows, minutes).persist()
-        store.write_version(scored, paths.features, batch_id)
-        store.write_version(_radar_changes(scored, affected), paths.radar, batch_id)
-        current = store.read_current(spark, paths.features, WINDOW_KEY)
-        store.write_snapshot(reports.theo_by_tier(current), paths.theo_by_tier)
-        store.write_snapshot(reports.dashboard_stats(current), paths.dashboard_stats)
-        return scored
+        store.write_version(scored, paths.features, batch_id, bucket_key="player_id")
+        store.write_version(_radar_changes(scored, affected), paths.radar, batch_id, bucket_key="player_id")
+        store.write_version(_parts_changes(spark, scored, affected, paths, buckets), paths.rollup_parts, batch_id,
+                            bucket_key="player_id")
+        parts = store.read_current(spark, paths.rollup_parts, ROLLUP_KEY)
+        store.write_snapshot(theo_by_tier_from_parts(parts), paths.theo_by_tier)
+        store.write_snapshot(dashboard_stats_from_parts(parts), paths.dashboard_stats)
+        if _compact_due(batch_id, COMPACT_EVERY if compact_every is None else compact_every):
+            for name in ("windows", "features", "radar", "rollup_parts"):
+                store.compact(spark, getattr(paths, name), PLAYER_STORES[name], batch_id, bucket_key="player_id")
+        return scored, buckets
     finally:
         changed.unpersist()
 
 
+def _write_changes(batch: DataFrame, path: str, batch_id: int, key: list[str],
+                   bucket_key: str | None = None) -> None:
+    """Store a micro-batch's changed rows as a version; compact when due."""
+    batch = batch.persist()
+    try:
+        if batch.isEmpty():
+            return
+        store.write_version(batch, path, batch_id, bucket_key=bucket_key)
+        if _compact_due(batch_id, COMPACT_EVERY):
+            store.compact(batch.sparkSession, path, key, batch_id, bucket_key=bucket_key)
+    finally:
+        batch.unpersist()
+
+
 def _start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
            trigger: Mapping | None, output_mode: str = "update") -> StreamingQuery:
     writer = (stream.writeStream.outputMode(output_mode)
@@ -116,7 +221,7 @@ def run_player_windows(gaming: DataFrame, fnb: DataFrame, hotel: DataFrame, root
     paths = PlayerViewPaths(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write_version(batch, paths.windows, batch_id)
+        _write_changes(batch, paths.windows, batch_id, WINDOW_KEY, "player_id")
 
     stream = sw.stream_player_windows(gaming, fnb, hotel, minutes, watermark)
     return _start(stream, f"{root}/_checkpoint", handle, trigger)
@@ -130,9 +235,9 @@ def run_player_views(gaming: DataFrame, fnb: DataFrame, hotel: DataFrame, root:
     paths = PlayerViewPaths(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = player_views_batch(spark, batch, batch_id, paths, minutes)
-        if scored is not None:
-            scored.unpersist()
+        result = player_views_batch(spark, batch, batch_id, paths, minutes)
+        if result is not None:
+            result[0].unpersist()
 
     stream = sw.stream_player_windows(gaming, fnb, hotel, minutes, watermark)
     return _start(stream, f"{root}/_checkpoint", handle, trigger)
@@ -159,7 +264,7 @@ def run_table_activity(gaming: DataFrame, root: str, trigger: Mapping | None = N
                        watermark: str | None = None, minutes: int = config.WINDOW_MINUTES) -> StreamingQuery:
     """Keep the table window store under `root/activity` current."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write_version(batch, f"{root}/activity", batch_id)
+        _write_changes(batch, f"{root}/activity", batch_id, TABLE_WINDOW_KEY)
 
     stream = sw.stream_table_activity(gaming, minutes, watermark)
     return _start(stream, f"{root}/_checkpoint", handle, trigger)
@@ -179,11 +284,21 @@ def run_floor_views(gaming: DataFrame, dim: DataFrame, root: str, trigger: Mappi
         try:
             if batch.isEmpty():
                 return
-            store.write_version(batch, f"{root}/activity", batch_id)
-            affected = batch.select("table_id").distinct()
-            touched = store.read_current(spark, f"{root}/activity", TABLE_WINDOW_KEY).join(
-                affected, "table_id", "left_semi")
-            store.write_version(floor.table_latest(touched), f"{root}/table_latest", batch_id)
+            changed = batch.select(*floor.ACTIVITY_COLUMNS)
+            store.write_version(changed, f"{root}/activity", batch_id)
+            # A table's new latest window is the newest of its previous latest
+            # row and its changed windows, a changed row winning for the same
+            # window; the activity history itself is never read back.
+            previous = store.read_current(spark, f"{root}/table_latest", ["table_id"], schema=changed.schema)
+            candidates = changed.withColumn("_fresh", F.lit(1)).unionByName(
+                previous.join(changed.select("table_id").distinct(), "table_id", "left_semi")
+                .withColumn("_fresh", F.lit(0)))
+            order = Window.partitionBy("table_id").orderBy(F.col("window_start").desc(), F.col("_fresh").desc())
+            newest = candidates.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1)
+            store.write_version(newest.drop("_r", "_fresh"), f"{root}/table_latest", batch_id)
+            if _compact_due(batch_id, COMPACT_EVERY):
+                store.compact(spark, f"{root}/activity", TABLE_WINDOW_KEY, batch_id)
+                store.compact(spark, f"{root}/table_latest", ["table_id"], batch_id)
             latest = store.read_current(spark, f"{root}/table_latest", ["table_id"])
             store.write_snapshot(floor.table_recommendations(dim, latest), f"{root}/table_recommendations")
         finally:
@@ -196,7 +311,7 @@ def run_floor_views(gaming: DataFrame, dim: DataFrame, root: str, trigger: Mappi
 def run_theo_cumulative(gaming: DataFrame, root: str, trigger: Mapping | None = None) -> StreamingQuery:
     """Keep lifetime theo per player under `root/theo` current."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write_version(batch, f"{root}/theo", batch_id)
+        _write_changes(batch, f"{root}/theo", batch_id, ["player_id"], "player_id")
 
     return _start(sw.stream_theo_cumulative(gaming), f"{root}/_checkpoint", handle, trigger)
 
@@ -220,18 +335,22 @@ def run_scoring(gaming: DataFrame, fnb: DataFrame, hotel: DataFrame, models: dic
     paths = PlayerViewPaths(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = player_views_batch(spark, batch, batch_id, paths, minutes)
-        if scored is None:
+        result = player_views_batch(spark, batch, batch_id, paths, minutes)
+        if result is None:
             return
+        scored, buckets = result
         try:
             as_of = datetime.now(timezone.utc).replace(microsecond=0)
-            fresh = training.score_players(models, scored.select(*feat.MODEL_INPUT_COLUMNS), as_of)
+            fresh = training.score_players(models, scored.select(*feat.MODEL_INPUT_COLUMNS), as_of).persist()
             previous = store.read_predictions(spark, paths.predictions)
             carried = previous.join(fresh.select("player_id"), "player_id", "left_anti")
             store.replace_predictions(carried.unionByName(fresh), paths.predictions)
-            predictions = store.read_predictions(spark, paths.predictions)
-            current = store.read_current(spark, paths.features, WINDOW_KEY)
-            store.write_snapshot(recommend.actionable_recommendations(predictions, current), paths.recommendations)
+            # Only the touched players' recommendations change: new scores on new features.
+            recs = recommend.actionable_recommendations(fresh, scored)
+            store.write_version(recs, paths.recommendations, batch_id, bucket_key="player_id")
+            if _compact_due(batch_id, COMPACT_EVERY):
+                store.compact(spark, paths.recommendations, WINDOW_KEY, batch_id, bucket_key="player_id")
+            fresh.unpersist()
         finally:
             scored.unpersist()
 
@@ -239,6 +358,11 @@ def run_scoring(gaming: DataFrame, fnb: DataFrame, hotel: DataFrame, models: dic
     return _start(stream, f"{root}/_checkpoint", handle, trigger)
 
 
+def current_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return store.read_current(spark, PlayerViewPaths(root).recommendations, WINDOW_KEY).select(
+        *recommend.RECOMMENDATION_COLUMNS)
+
+
 def current_predictions(spark: SparkSession, root: str) -> DataFrame:
     return store.read_predictions(spark, PlayerViewPaths(root).predictions).select(
         *[f.name for f in schemas.PREDICTIONS.fields])

@@ -167,3 +167,23 @@ def test_late_event_after_restart_updates_its_old_window(spark, landing):
     _drain(sv.run_player_windows(_stream(spark, landing, "bets"), empty, empty_h, wroot))
     windows = {r["window_start"].hour: r["games_played"] for r in sv.current_player_windows(spark, wroot).collect()}
     assert windows == {0: 2, 5: 1}
+
+
+def test_compacted_stores_read_the_same(spark, small_dir, landing, monkeypatch):
+    monkeypatch.setattr(sv, "COMPACT_EVERY", 2)
+    root = tempfile.mkdtemp(prefix="pitboss-compact-")
+    for name in ("bets", "fnb_orders", "hotel_charges"):
+        _land_slices(small_dir, landing, name, SLICES)
+    _drain(sv.run_player_views(*_streams(spark, landing), root))
+    assert store._committed(spark, sv.PlayerViewPaths(root).features, store.BASE_PREFIX)
+    assert_same(sv.current_features(spark, root), small_dir, feat.SCORED_FEATURES_SQL)
+    assert_same(sv.current_radar(spark, root), small_dir, feat.HIGH_ROLLER_RADAR_SQL)
+    from pitboss.operators import reports
+    assert_same(sv.current_rollup(spark, root, "theo_by_tier"), small_dir, reports.THEO_BY_TIER_SQL)
+    assert_same(sv.current_rollup(spark, root, "dashboard_stats"), small_dir, reports.DASHBOARD_STATS_SQL)
+
+    floor_root = tempfile.mkdtemp(prefix="pitboss-compact-floor-")
+    _drain(sv.run_floor_views(_stream(spark, landing, "bets"), src.floor_tables(spark, small_dir), floor_root))
+    assert store._committed(spark, f"{floor_root}/table_latest", store.BASE_PREFIX)
+    assert_same(store.read_latest(spark, f"{floor_root}/table_recommendations"), small_dir,
+                floor.TABLE_RECOMMENDATIONS_SQL)
