@@ -1,0 +1 @@
+"""Column expressions: money, theo, rounding and business rules."""

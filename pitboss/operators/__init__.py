@@ -1,0 +1 @@
+"""DataFrame transformations: player windows, features, floor, offers, reports, chat log."""

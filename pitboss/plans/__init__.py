@@ -1,0 +1 @@
+"""Composite plans over several operators."""

@@ -1,0 +1 @@
+"""Readers, feed decoding and publishing, and stored tables."""

@@ -1,0 +1 @@
+"""Structured Streaming: window aggregates, live views and feed landing."""
