@@ -22,7 +22,7 @@ from pitboss.plans import dashboard
 from pitboss.operators import features as feat
 from pitboss.operators import floor
 from pitboss.operators import player_windows as pw
-from pitboss.operators import chat, recommend, reports, running
+from pitboss.operators import arrivals, chat, recommend, reports, running
 from pitboss.sources import feed, store
 from pitboss.sources import tables as src
 from pitboss.streaming import ingest
@@ -565,3 +565,9 @@ def register_report_views(spark: SparkSession, base_dir: str) -> DataFrame:
     relations = dashboard.report_relations(bets, orders, charges, src.floor_tables(spark, base_dir),
                                            src.predictions(spark, base_dir), src.chat_messages(spark, base_dir))
     return dashboard.register_report_views(spark, relations)
+
+
+def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per feed, arrival day and delay class: the input for a watermark choice."""
+    bets, orders, charges = _events(spark, base_dir)
+    return arrivals.late_arrival_report({"gaming": bets, "fnb": orders, "hotel": charges})

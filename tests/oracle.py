@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -34,12 +35,14 @@ def _normalise(value):
         if math.isnan(value):
             return None
         return value
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        return datetime.datetime(value.year, value.month, value.day)
     if isinstance(value, pd.Timestamp):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
         return value.to_pydatetime()
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
-        return value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and getattr(value, "ndim", 0) >= 1):
         return tuple(_normalise(v) for v in list(value))
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
