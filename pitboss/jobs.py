@@ -571,3 +571,9 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events per feed, arrival day and delay class: the input for a watermark choice."""
     bets, orders, charges = _events(spark, base_dir)
     return arrivals.late_arrival_report({"gaming": bets, "fnb": orders, "hotel": charges})
+
+
+def table_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per floor table: active windows, share of the span, bets and theo per active window."""
+    sess.prepare_session(spark)
+    return floor.table_utilization(src.floor_tables(spark, base_dir), floor.table_activity(src.bets(spark, base_dir)))

@@ -300,6 +300,36 @@ def assign_tables(bets: DataFrame, dim: DataFrame, broadcast_rows: int = DIMENSI
     return out.withColumn("fits", fits)
 
 
+def table_utilization(dim: DataFrame, windows: DataFrame, minutes: int = config.WINDOW_MINUTES,
+                      broadcast_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    """How much each floor table is used: active windows, their share and theo per window.
+
+    The span is every window from the first to the last active window on the
+    whole floor (one aggregate row); tables never used show zero.
+    """
+    per_table = windows.groupBy("table_id").agg(
+        F.count(F.lit(1)).alias("active_windows"),
+        F.sum("bets").alias("bets"),
+        money.exact_sum("theo_win_window").alias("theo_win"),
+    )
+    bounds = windows.agg(F.min("window_start").alias("first"), F.max("window_start").alias("last")).first()
+    span = 0
+    if bounds["first"] is not None:
+        span = int((bounds["last"] - bounds["first"]).total_seconds() // (int(minutes) * 60)) + 1
+    joined = small_side(dim, broadcast_rows).join(per_table, "table_id", "left")
+    active = F.coalesce(F.col("active_windows"), F.lit(0).cast("long"))
+    theo = F.coalesce(F.col("theo_win"), F.lit(0.0))
+    return joined.select(
+        "table_id", "game_type", "limit_min", "limit_max",
+        active.alias("active_windows"),
+        F.lit(span).cast("long").alias("span_windows"),
+        F.try_divide(active, F.lit(span)).alias("utilization"),
+        F.coalesce(F.col("bets"), F.lit(0).cast("long")).alias("bets"),
+        theo.alias("theo_win"),
+        F.try_divide(theo, active).alias("theo_per_active_window"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -380,3 +410,16 @@ SELECT game_type,
 FROM ta GROUP BY game_type ORDER BY avg_bet DESC NULLS FIRST, game_type NULLS LAST"""
 
 FLOOR_DIMENSION_SQL = "SELECT table_id, game_type, table_x, table_y, limit_min, limit_max FROM floor_tables"
+
+TABLE_UTILIZATION_SQL = f"""WITH {FLOOR_CTES_SQL},
+span AS (SELECT CAST((epoch_us(max(window_start)) - epoch_us(min(window_start))) // 300000000 + 1 AS BIGINT) AS n
+         FROM ta),
+pt AS (SELECT table_id, count(*) AS active_windows, sum(bets) AS bets,
+         CAST(sum(CAST(theo_win_window AS DECIMAL(38,10))) AS DOUBLE) AS theo_win FROM ta GROUP BY table_id)
+SELECT d.table_id, d.game_type, d.limit_min, d.limit_max, coalesce(pt.active_windows, 0) AS active_windows,
+  coalesce(span.n, 0) AS span_windows,
+  CASE WHEN coalesce(span.n, 0) > 0 THEN coalesce(pt.active_windows, 0) / span.n END AS utilization,
+  CAST(coalesce(pt.bets, 0) AS BIGINT) AS bets, coalesce(pt.theo_win, 0.0) AS theo_win,
+  CASE WHEN coalesce(pt.active_windows, 0) > 0 THEN coalesce(pt.theo_win, 0.0) / pt.active_windows END
+    AS theo_per_active_window
+FROM floor_tables d LEFT JOIN pt ON pt.table_id = d.table_id, span"""

@@ -21,6 +21,7 @@ ORACLES = [
     ("tables_needing_attention", floor.TABLES_NEEDING_ATTENTION_SQL),
     ("avg_bet_by_game", floor.AVG_BET_BY_GAME_SQL),
     ("floor_dimension", floor.FLOOR_DIMENSION_SQL),
+    ("table_utilization", floor.TABLE_UTILIZATION_SQL),
     ("actionable_recommendations", recommend.ACTIONABLE_RECOMMENDATIONS_SQL),
     ("actionable_recommendations_latest", recommend.ACTIONABLE_RECOMMENDATIONS_LATEST_SQL),
     ("action_counts", recommend.ACTION_COUNTS_SQL),
