@@ -75,21 +75,30 @@ def _reason(topic: str, parsed: Column) -> Column:
     )
 
 
-def decode_messages(messages: DataFrame, topic: str) -> DataFrame:
-    """Good messages of one topic as typed rows, with partition, offset and received_at.
+def parse_topic(messages: DataFrame, topic: str) -> DataFrame:
+    """Messages of one topic with their typed parse `_m` and `reason` (NULL when good).
 
     One JSON parse per message: a typed parse that also flags unreadable input.
+    The parse sits in a generator: a filter on a generator's output is not
+    pushed below it, so later filters on `reason` do not parse again.
     """
-    # The parse sits in a generator: a filter on a generator's output is not
-    # pushed below it, so the reason check does not parse the message again.
     parsed = messages.where(F.col("topic") == topic).select(
-        *POSITION, F.explode(F.array(_parse(topic))).alias("_m"))
-    good = parsed.where(_reason(topic, F.col("_m")).isNull())
+        "topic", *POSITION, "value", F.explode(F.array(_parse(topic))).alias("_m"))
+    return parsed.withColumn("reason", _reason(topic, F.col("_m")))
+
+
+def typed_rows(parsed: DataFrame, topic: str) -> DataFrame:
+    """The good rows of `parse_topic` output as typed events."""
     fields = [
         (_ts(F.col("_m")) if f.name == "ts" else F.col("_m")[f.name]).alias(f.name)
         for f in schemas.FEED_FIELDS[topic].fields
     ]
-    return good.select(*POSITION, *fields)
+    return parsed.where(F.col("reason").isNull()).select(*POSITION, *fields)
+
+
+def decode_messages(messages: DataFrame, topic: str) -> DataFrame:
+    """Good messages of one topic as typed rows, with partition, offset and received_at."""
+    return typed_rows(parse_topic(messages, topic), topic)
 
 
 def decode_gaming_messages(messages: DataFrame) -> DataFrame:

@@ -24,21 +24,30 @@ OUTPUTS = ("gaming", "fnb", "hotel", "quarantine", "ledger")
 
 
 def ingest_batch(messages: DataFrame, batch_id: int, root: str) -> None:
-    """Decode one micro-batch of feed messages into the typed and quarantine stores."""
+    """Decode one micro-batch of feed messages into the typed and quarantine stores.
+
+    Each message is parsed once, with its own topic's schema; the typed rows,
+    the quarantine and the ledger all come from that parse.
+    """
     messages = messages.persist()
+    parsed = {}
     try:
-        store.write_version(feed.decode_gaming_messages(messages), f"{root}/gaming", batch_id)
-        store.write_version(feed.decode_fnb_messages(messages), f"{root}/fnb", batch_id)
-        store.write_version(feed.decode_hotel_messages(messages), f"{root}/hotel", batch_id)
-        classified = feed.classify_messages(messages).persist()
-        try:
-            store.write_version(classified.where(F.col("reason").isNotNull()), f"{root}/quarantine", batch_id)
-            outcome = F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("quarantined"))
-            store.write_version(classified.select("topic", "partition", "offset", outcome.alias("outcome")),
-                                f"{root}/ledger", batch_id)
-        finally:
-            classified.unpersist()
+        bad = messages.where(F.col("topic").isNull() | ~F.col("topic").isin(*feed.TOPICS)).select(
+            "topic", *feed.POSITION, "value", F.lit("unknown topic").alias("reason"))
+        for topic in feed.TOPICS:
+            parsed[topic] = feed.parse_topic(messages, topic).persist()
+            store.write_version(feed.typed_rows(parsed[topic], topic), f"{root}/{topic}", batch_id)
+            bad = bad.unionByName(parsed[topic].where(F.col("reason").isNotNull()).drop("_m"))
+        store.write_version(bad, f"{root}/quarantine", batch_id)
+        ledger = messages.where(F.col("topic").isNull() | ~F.col("topic").isin(*feed.TOPICS)).select(
+            "topic", "partition", "offset", F.lit("quarantined").alias("outcome"))
+        outcome = F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("quarantined"))
+        for topic in feed.TOPICS:
+            ledger = ledger.unionByName(parsed[topic].select("topic", "partition", "offset", outcome.alias("outcome")))
+        store.write_version(ledger, f"{root}/ledger", batch_id)
     finally:
+        for df in parsed.values():
+            df.unpersist()
         messages.unpersist()
 
 
