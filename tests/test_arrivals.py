@@ -25,3 +25,13 @@ def test_delay_classes(spark):
            for r in arrivals.late_arrival_report({"gaming": df}).collect()}
     assert got == {"early": (1, -5.0), "on_time": (1, 59.0), "minutes": (1, 600.0), "hours": (1, 7200.0),
                    "days": (1, 259200.0), "no_ts": (1, None)}
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys, tmp_path):
+    from pitboss import cli
+    assert cli.main(["--list"]) == 0
+    names = capsys.readouterr().out.split()
+    assert "emerging_high_rollers" in names and "late_arrival_report" in names
+    out = str(tmp_path / "radar")
+    assert cli.main(["emerging_high_rollers", small_dir, out]) == 0
+    assert spark.read.parquet(out).count() == jobs.emerging_high_rollers(spark, small_dir).count()
