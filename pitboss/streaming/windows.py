@@ -8,7 +8,8 @@ The aggregate expressions are the batch ones with a mask per event kind.
 By default there is no watermark: a late event of any age updates its
 window, and state is kept for every window (RocksDB keeps it off-heap and
 checkpointed). Passing `watermark` bounds the state at the cost of ignoring
-events later than that delay.
+events later than that delay (Spark drops a late row against the watermark of
+the previous micro-batch and evicts windows against the current one).
 """
 
 from __future__ import annotations

@@ -187,3 +187,37 @@ def test_compacted_stores_read_the_same(spark, small_dir, landing, monkeypatch):
     assert store._committed(spark, f"{floor_root}/table_latest", store.BASE_PREFIX)
     assert_same(store.read_latest(spark, f"{floor_root}/table_recommendations"), small_dir,
                 floor.TABLE_RECOMMENDATIONS_SQL)
+
+
+def test_watermark_bounds_lateness(spark, landing):
+    from datetime import datetime, timezone
+
+    from cases import bet
+    os.makedirs(f"{landing}/bets")
+
+    def land(name, rows):
+        pdf = spark.createDataFrame(rows, schemas.BETS).toPandas()
+        for c in ("ts", "received_at"):
+            pdf[c] = pdf[c].dt.tz_localize("UTC").astype("datetime64[us, UTC]")
+        pdf.to_parquet(f"{landing}/bets/{name}.parquet", index=False)
+
+    def at(h, m):
+        return datetime(2026, 9, 1, h, m, tzinfo=timezone.utc)
+
+    # Made-up bets: the third file brings a bet six hours behind the newest event
+    # time. Spark drops late rows against the watermark of the previous
+    # micro-batch, so the late file comes after two others.
+    land("a", [bet("e1", "p1", "gold", "regular", "slots", "s1", 10.0, False, at(0, 1)),
+               bet("e2", "p1", "gold", "regular", "slots", "s1", 20.0, False, at(6, 0))])
+    land("b", [bet("e3", "p1", "gold", "regular", "slots", "s1", 5.0, False, at(6, 1))])
+    land("c", [bet("e4", "p1", "gold", "regular", "slots", "s1", 30.0, False, at(0, 2), received=at(6, 5))])
+
+    def run(watermark):
+        root = tempfile.mkdtemp(prefix="pitboss-watermark-")
+        none = [spark.readStream.schema(schemas.TABLE_SCHEMAS[n]).parquet(tempfile.mkdtemp(prefix="pitboss-none-"))
+                for n in ("fnb_orders", "hotel_charges")]
+        _drain(sv.run_player_windows(_stream(spark, landing, "bets"), *none, root, watermark=watermark))
+        return {r["window_start"].hour: r["games_played"] for r in sv.current_player_windows(spark, root).collect()}
+
+    assert run(None) == {0: 2, 6: 2}
+    assert run("1 hour") == {0: 1, 6: 2}
