@@ -46,8 +46,10 @@ def table_aggregates(mask: Column | None = None, edges: Mapping[str, float] | No
                      streaming: bool = False) -> list[Column]:
     """Aggregates of one table window: game, position, limits, players, bets, theo.
 
-    Batch plans count distinct players with Spark's distinct aggregation;
-    streams keep the window's player set, as streaming has no distinct count.
+    The single-level form used by the streaming job (batch windows use the
+    two-level form in `table_windows`). With `streaming` the window keeps its
+    player set, as streaming has no distinct count; otherwise Spark's distinct
+    aggregation counts players.
     """
     def only(c: Column) -> Column:
         return c if mask is None else F.when(mask, c)

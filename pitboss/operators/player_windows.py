@@ -5,8 +5,11 @@ the window start column (rather than the window struct) leaves the three
 results hash-partitioned on the same two keys, so the feature-store join
 that follows reuses that partitioning instead of shuffling again.
 
-The aggregate expressions are shared with the streaming jobs: pass `mask`
-to restrict an expression to one kind of event in a tagged union.
+The single-level aggregate expressions (`gaming_aggregates`,
+`fnb_aggregates`, `hotel_aggregates`) also drive the streaming jobs: pass
+`mask` to restrict an expression to one kind of event in a tagged union.
+Batch gaming windows use the two-level form in `gaming_windows`, which gives
+the same values; the tests hold the two to the same reference SQL.
 """
 
 from __future__ import annotations
