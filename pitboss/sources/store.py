@@ -131,7 +131,12 @@ def write_version(df: DataFrame, path: str, batch_id: int, bucket_key: str | Non
     _write_bucketed(df, f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id):012d}", bucket_key, buckets)
 
 
-def _committed(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
+def _committed(spark: SparkSession, path: str, prefix: str, with_data: bool = False) -> list[tuple[int, str]]:
+    """(id, path) of the committed folders under `path` named `prefix<id>`.
+
+    With `with_data`, folders that committed no data (an empty micro-batch)
+    are left out, so readers never have to infer a schema from nothing.
+    """
     fs, root = _fs(spark, path)
     if not fs.exists(root):
         return []
@@ -139,8 +144,14 @@ def _committed(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, s
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append((int(name[len(prefix):]), status.getPath().toString()))
+        if not name.startswith(prefix):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        if with_data and not any(not c.getPath().getName().startswith(("_", "."))
+                                 for c in fs.listStatus(status.getPath())):
+            continue
+        out.append((int(name[len(prefix):]), status.getPath().toString()))
     return sorted(out)
 
 
@@ -157,9 +168,9 @@ def read_current(spark: SparkSession, path: str, key: list[str], schema=None,
     """
     bases = _committed(spark, path, BASE_PREFIX)
     base_id = bases[-1][0] if bases else -1
-    versions = [p for i, p in _committed(spark, path, f"{BATCH_COLUMN}=") if i > base_id]
+    versions = [p for i, p in _committed(spark, path, f"{BATCH_COLUMN}=", with_data=True) if i > base_id]
     parts = []
-    if bases:
+    if bases and _committed(spark, path, BASE_PREFIX, with_data=True)[-1:] == bases[-1:]:
         base = spark.read.option("basePath", bases[-1][1]).parquet(bases[-1][1])
         parts.append(base.withColumn(BATCH_COLUMN, F.lit(base_id).cast("long")))
     if versions:

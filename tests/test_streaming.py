@@ -221,3 +221,16 @@ def test_watermark_bounds_lateness(spark, landing):
 
     assert run(None) == {0: 2, 6: 2}
     assert run("1 hour") == {0: 1, 6: 2}
+
+
+def test_empty_versions_are_skipped(spark):
+    root = tempfile.mkdtemp(prefix="pitboss-empty-")
+    rows = spark.createDataFrame([("p1", 1.0)], "player_id string, v double")
+    store.write_version(rows.limit(0), root, 0, bucket_key="player_id")
+    store.write_version(rows, root, 1, bucket_key="player_id")
+    store.write_version(rows.limit(0), root, 2, bucket_key="player_id")
+    got = store.read_current(spark, root, ["player_id"]).collect()
+    assert [(r["player_id"], r["v"]) for r in got] == [("p1", 1.0)]
+    empty = tempfile.mkdtemp(prefix="pitboss-empty-")
+    store.write_version(rows.limit(0), empty, 0, bucket_key="player_id")
+    assert store.read_current(spark, empty, ["player_id"], schema=rows.schema).count() == 0
