@@ -120,3 +120,12 @@ def test_feature_vector_zero_fills(spark):
     vec = labels.feature_vector(df).first()["features"]
     assert vec[0] == 0.0 and vec[5] == -12.5 and sum(abs(v) for v in vec) == 12.5
     assert feat.MODEL_INPUT_COLUMNS[2:] == tuple(config.MODEL_FEATURES)
+
+
+def test_training_frame_with_pinned_or_sketched_cutoffs(spark, model_input):
+    pinned = labels.Cutoffs(10.0, 5.0, 40.0, 60.0)
+    frame, cut = training.training_frame(model_input, pinned)
+    assert cut == pinned and frame.count() == model_input.count()
+    _, sketched = training.training_frame(model_input, approximate=True)
+    exact = labels.Cutoffs.from_row(labels.label_cutoffs(model_input).first().asDict())
+    assert sketched.q85_spend_per_minute > 0 and exact.q85_spend_per_minute > 0
