@@ -79,9 +79,11 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES,
         row = stop
 
 
-def split_words(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
-    for row, offsets, data in text_chunks(texts, chunk_bytes):
-        word_byte = ~IS_SPACE[data]
+def split_words(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES, breaks: np.ndarray = IS_SPACE,
+                max_rows: int = 1 << 20) -> Iterator[Words]:
+    """The words of whole texts. `breaks` tells for each byte value whether it parts words."""
+    for row, offsets, data in text_chunks(texts, chunk_bytes, max_rows):
+        word_byte = ~breaks[data]
         after_break = np.ones(len(data), bool)
         after_break[1:] = ~word_byte[:-1]
         after_break[offsets[offsets < len(data)]] = True
@@ -90,7 +92,7 @@ def split_words(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Wor
             place = np.arange(starts[0], len(data))
             place -= np.repeat(starts, np.diff(np.append(starts, len(data))))
             powers = np.cumprod(np.full(int(place.max()) + 1, POSITION_BASE))
-            values = BYTE_VALUES[data[starts[0]:]] * powers[place]
+            values = BYTE_VALUES[data[starts[0]:]] * powers[place] * word_byte[starts[0]:]
             hashes = mix(np.add.reduceat(values, starts - starts[0]))
             ends = starts + np.add.reduceat(word_byte[starts[0]:], starts - starts[0], dtype=np.int64)
         else:
