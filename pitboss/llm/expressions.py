@@ -32,7 +32,7 @@ def windows_of(hashes: Column, width: int) -> Column:
 
 def small(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
     """`df` marked for broadcast if it has at most `max_rows` rows; a larger one is joined by a shuffle."""
-    return F.broadcast(df) if len(df.take(max_rows + 1)) <= max_rows else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def total(values: Column, kind: str = "bigint") -> Column:

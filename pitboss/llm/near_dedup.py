@@ -1,8 +1,8 @@
 """Near-duplicate documents: HyperMinHash sketches, banding, exact confirmation.
 
 Each document becomes a set of distinct five-word shingles. The set is sketched
-in 128 buckets; a bucket keeps the leading-zero count and ten mantissa bits of
-its smallest hash in 16 bits. Documents that agree in a band of five registers
+in 256 buckets; a bucket keeps the leading-zero count and ten mantissa bits of
+its smallest hash in 16 bits. Documents that agree in a band of seven registers
 are candidates, a collision-corrected Jaccard estimate drops the hopeless ones,
 and the rest are compared on their full shingle sets.
 """
@@ -17,20 +17,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitboss.llm.expressions import small
 from pitboss.llm.graph import connected_components, saved
 from pitboss.llm.words import constants, distinct, mix, shingles, split_words
 
-BUCKET_BITS = 7
+BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS
 VALUE_BITS = 64 - BUCKET_BITS
 MANTISSA_BITS = 10
-BAND_ROWS = 5
+BAND_ROWS = 7
 BANDS = BUCKETS // BAND_ROWS
 SIMILARITY_PERCENT = 85
 # Width of the band below the threshold, in standard deviations of the estimate, that still gets the exact check.
-ESTIMATE_SLACK = 5.0
-# How many more documents of an undecided bucket are compared with the others in each further pass.
-HUB_GROWTH = 8
+ESTIMATE_SLACK = 4.5
+# How many documents of an undecided bucket are compared with the others in the second pass; each later pass takes as many times more.
+HUBS = 256
+# Members of a bucket that one task compares with the hubs at once.
+MEMBERS_AT_ONCE = 512
+# Up to so many document ids are broadcast to pick the texts that need comparing.
+MAX_BROADCAST_IDS = 1_000_000
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, digest binary, registers binary"
 
@@ -85,16 +90,21 @@ def register_matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, BUCKETS)
 
 
+def band_keys(registers: np.ndarray) -> np.ndarray:
+    """The hash of each band of registers, one row for each document."""
+    rows = registers[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
+    keys = mix(((rows + np.uint64(1)) * constants(BAND_ROWS, seed=3)).sum(axis=2, dtype=np.uint64) + constants(BANDS, seed=4))
+    return keys.view(np.int64)
+
+
 def band_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, registers to one (band, doc_id) row for each band."""
-    factors = constants(BAND_ROWS, seed=3)
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = register_matrix(batch.column(1))[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
-        keys = mix(((rows + np.uint64(1)) * factors).sum(axis=2, dtype=np.uint64) + constants(BANDS, seed=4))
-        yield pa.record_batch([pa.array(keys.ravel().view(np.int64)),
-                               batch.column(0).take(pa.array(np.repeat(np.arange(len(rows)), BANDS)))], names=["band", "doc_id"])
+        keys = band_keys(register_matrix(batch.column(1)))
+        yield pa.record_batch([pa.array(keys.ravel()), batch.column(0).take(pa.array(np.repeat(np.arange(len(keys)), BANDS)))],
+                              names=["band", "doc_id"])
 
 
 def estimate_jaccard(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -108,17 +118,21 @@ def estimate_jaccard(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b).mean(axis=1) - chance) / (1 - chance)
 
 
+def hopeful(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether set sizes and sketches leave the wanted similarity possible."""
+    wanted = percent / 100
+    smaller, larger = np.minimum(size_a, size_b), np.maximum(size_a, size_b)
+    slack = ESTIMATE_SLACK * np.sqrt(wanted * (1 - wanted) / np.minimum(smaller, BUCKETS))
+    return (100 * smaller >= percent * larger) & (estimate_jaccard(a, b) >= wanted - slack)
+
+
 def _promising(percent: int):
-    """Pairs whose set sizes and estimate leave the wanted similarity possible."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            a, b = (register_matrix(batch.column(c)) for c in ("registers", "hub_registers"))
-            smaller = np.minimum(batch.column("n_shingles").to_numpy(), batch.column("hub_shingles").to_numpy())
-            wanted = percent / 100
-            slack = ESTIMATE_SLACK * np.sqrt(wanted * (1 - wanted) / np.minimum(smaller, BUCKETS))
-            yield batch.select(["doc_id", "hub"]).filter(pa.array(estimate_jaccard(a, b) >= wanted - slack))
+            if batch.num_rows:
+                a, b = (register_matrix(batch.column(c)) for c in ("registers", "hub_registers"))
+                sizes = (batch.column(c).to_numpy() for c in ("n_shingles", "hub_shingles"))
+                yield batch.select(["doc_id", "hub"]).filter(pa.array(hopeful(a, b, *sizes, percent)))
     return keep
 
 
@@ -129,6 +143,51 @@ def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield distinct(values[first[i]:first[i + 1]])
 
 
+class _Sets:
+    """Shingle sets of the texts of a column, each built when first asked for."""
+
+    def __init__(self, texts: pa.Array):
+        self.texts, self.known = texts, {}
+
+    def __getitem__(self, i: int) -> np.ndarray:
+        if i not in self.known:
+            self.known[i] = next(_shingle_sets(self.texts.slice(i, 1)))
+        return self.known[i]
+
+
+def is_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def _links_in_bucket(percent: int):
+    """Links between a bucket's members and its later hubs of other components.
+
+    A pair is compared only in the first band it agrees in, so a pair that
+    shares many buckets costs one comparison.
+    """
+    def compare(members: pa.Table, hubs: pa.Table) -> pa.Table:
+        links: dict[str, list[int]] = {"a": [], "b": []}
+        if members.num_rows and hubs.num_rows:
+            members, hubs = members.combine_chunks(), hubs.combine_chunks()
+            a, b = (register_matrix(t["registers"].chunk(0)) for t in (members, hubs))
+            ids, component, size = (members[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
+            hub_ids, hub_component, hub_size = (hubs[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
+            keys, hub_keys, band = band_keys(a), band_keys(b), members["band"][0].as_py()
+            sets, hub_sets = _Sets(members["text"].chunk(0)), _Sets(hubs["text"].chunk(0))
+            for i, hub in enumerate(hub_ids):
+                rest = np.flatnonzero((ids > hub) & (component != hub_component[i]))
+                agree = keys[rest] == hub_keys[i]
+                rest = rest[hub_keys[i][agree.argmax(axis=1)] == band]
+                one = np.broadcast_to(b[i], (len(rest), BUCKETS))
+                for j in rest[hopeful(a[rest], one, size[rest], np.full(len(rest), hub_size[i]), percent)]:
+                    if is_similar(sets[j], hub_sets[i], percent):
+                        links["a"].append(int(ids[j]))
+                        links["b"].append(int(hub))
+        return pa.table({k: pa.array(v, pa.int64()) for k, v in links.items()})
+    return compare
+
+
 def _confirmed(percent: int):
     """Pairs whose full shingle sets reach the similarity. Rows come sorted by hub, whose set is kept while it repeats."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,20 +197,21 @@ def _confirmed(percent: int):
             for i, own in enumerate(_shingle_sets(batch.column("text"))):
                 if hubs[i] != hub:
                     hub, hub_set = hubs[i], next(_shingle_sets(batch.column("hub_text").slice(i, 1)))
-                both = len(np.intersect1d(own, hub_set, assume_unique=True))
-                found.append(100 * both >= percent * (len(own) + len(hub_set) - both))
+                found.append(is_similar(own, hub_set, percent))
             yield batch.select(["doc_id", "hub"]).filter(pa.array(found, pa.bool_()))
     return keep
 
 
-def _confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) among candidate pairs (doc_id, hub)."""
-    own = sketches.select("doc_id", "n_shingles", "registers")
-    close = (pairs.join(own, "doc_id").join(own.toDF("hub", "hub_shingles", "hub_registers"), "hub")
-             .where(100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles"))
-             .mapInArrow(_promising(percent), "doc_id long, hub long"))
-    return (saved(close).join(texts, "doc_id").join(texts.toDF("hub", "hub_text"), "hub")
-            .select("doc_id", "hub", "text", "hub_text").mapInArrow(_confirmed(percent), "a long, b long"))
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(small(ids.distinct(), MAX_BROADCAST_IDS), "doc_id", "left_semi")
+
+
+def _confirm(close: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) among promising pairs (doc_id, hub), by their full texts."""
+    close = saved(close.distinct())
+    texts = _texts_of(close.select("doc_id").union(close.select("hub")), texts)
+    return saved(close.join(texts, "doc_id").join(texts.toDF("hub", "hub_text"), "hub")
+                 .select("doc_id", "hub", "text", "hub_text").mapInArrow(_confirmed(percent), "a long, b long"))
 
 
 def similar_links(sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -161,31 +221,38 @@ def similar_links(sketches: DataFrame, texts: DataFrame, percent: int) -> DataFr
     Where a bucket still holds documents of different components, the next
     ones (ever more) are compared with those outside their own component,
     until each bucket is exhausted or connected. A large group of copies so
-    costs one comparison per document, and no bucket is capped.
+    costs one comparison per document, and no bucket is capped. Large buckets
+    are dealt to several tasks, each of which gets the hubs.
     """
     bands = sketches.select("doc_id", "registers").mapInArrow(band_batches, "band long, doc_id long")
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size")).where("size > 1")
     members = saved(bands.join(shared, "band").where("doc_id > hub"))
-    pairs = members.select("doc_id", "hub").distinct()
-    links = saved(_confirm(pairs, sketches, texts, percent))
-    members, hubs = members.where("size > 2").select("band", "doc_id"), 1
+    own = sketches.select("doc_id", "n_shingles", "registers")
+    close = (members.select("doc_id", "hub").distinct().join(own, "doc_id")
+             .join(own.toDF("hub", "hub_shingles", "hub_registers"), "hub").mapInArrow(_promising(percent), "doc_id long, hub long"))
+    links = _confirm(close, texts, percent)
+    members, hubs = members.where("size > 2").select("band", "doc_id"), HUBS
     while True:
-        hubs *= HUB_GROWTH
         components = connected_components(links)
         members = (members.join(components, F.col("doc_id") == F.col("node"), "left")
                    .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-        undecided = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = saved(members.join(undecided.select("band"), "band", "left_semi"))
+        undecided = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+                     .where("low < high").select("band", F.ceil(F.col("size") / MEMBERS_AT_ONCE).alias("parts")))
+        members = saved(members.join(undecided, "band"))
         if members.isEmpty():
             return links
         order = Window.partitionBy("band").orderBy("doc_id")
-        first = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs)
-        first = saved(first.select("band", F.col("doc_id").alias("hub"), F.col("component").alias("hub_component")))
-        pairs = (members.join(first, "band").where("doc_id > hub and component <> hub_component")
-                 .select("doc_id", "hub").distinct())
-        links = saved(links.unionAll(_confirm(pairs, sketches, texts, percent)))
-        last = first.groupBy("band").agg(F.max("hub").alias("last"))
+        first = saved(members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs).drop("place"))
+        known = own.join(_texts_of(members.select("doc_id"), texts), "doc_id")
+        dealt = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).join(known, "doc_id")
+        copies = first.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).join(known, "doc_id")
+        copies = copies.toDF(*copies.columns)  # columns of its own, though both sides come from the same rows
+        more = (dealt.groupBy("band", "part").cogroup(copies.groupBy("band", "part"))
+                .applyInArrow(_links_in_bucket(percent), "a long, b long"))
+        links = saved(links.unionAll(more))
+        last = first.groupBy("band").agg(F.max("doc_id").alias("last"))
         members = members.join(last, "band").where("doc_id > last").select("band", "doc_id")
+        hubs *= HUBS
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
