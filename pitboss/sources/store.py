@@ -14,7 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitboss import schemas
@@ -102,11 +102,17 @@ def register_views(spark: SparkSession, relations: dict[str, DataFrame]) -> list
 # cost does not grow with the number of micro-batches. Stores keyed by player
 # are also partitioned by a hash bucket of the player, so a micro-batch reads
 # only the buckets of the players it touched. BUCKETS is a tuning knob: raise
-# it with the size of the stores so each bucket stays a few hundred MB.
+# it with the size of the stores so each bucket stays a few hundred MB. Every
+# folder names the count it was written with, so older data stays readable.
+#
+# Micro-batch N reads only what was committed before it, and its own versions
+# where it says so. A retry therefore sees what its first attempt saw, and no
+# write replaces a folder that it reads.
 
 BATCH_COLUMN = "batch"
 BASE_PREFIX = "base="
 BUCKET_COLUMN = "bucket"
+BUCKETS_COLUMN = "buckets"
 BUCKETS = 16
 
 
@@ -119,10 +125,10 @@ def _write_bucketed(df: DataFrame, target: str, bucket_key: str | None, buckets:
     if bucket_key is None:
         df.write.mode("overwrite").parquet(target)
         return
-    # One task per bucket, so a write makes at most one file per bucket.
-    bucketed = df.withColumn(BUCKET_COLUMN, bucket_of(bucket_key, buckets))
-    (bucketed.repartition(BUCKET_COLUMN)
-     .write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(target))
+    # Rebalancing gathers small buckets into few files and splits large ones over several tasks.
+    bucketed = df.withColumn(BUCKETS_COLUMN, F.lit(buckets or BUCKETS)).withColumn(BUCKET_COLUMN, bucket_of(bucket_key, buckets))
+    (bucketed.hint("rebalance", BUCKET_COLUMN)
+     .write.mode("overwrite").partitionBy(BUCKETS_COLUMN, BUCKET_COLUMN).parquet(target))
 
 
 def write_version(df: DataFrame, path: str, batch_id: int, bucket_key: str | None = None,
@@ -160,17 +166,36 @@ def committed_versions(spark: SparkSession, path: str) -> list[str]:
     return [p for _, p in _committed(spark, path, f"{BATCH_COLUMN}=")]
 
 
-def read_current(spark: SparkSession, path: str, key: list[str], schema=None,
-                 buckets: list[int] | None = None) -> DataFrame:
+def _touched_buckets(spark: SparkSession, folders: list[str], touched: DataFrame) -> Column:
+    """Whether a row lies in a bucket of the `touched` keys, for every bucket count in use."""
+    fs, _ = _fs(spark, folders[0])
+    prefix, counts = f"{BUCKETS_COLUMN}=", set()
+    for folder in folders:
+        names = [s.getPath().getName() for s in fs.listStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder))]
+        counts |= {int(name[len(prefix):]) for name in names if name.startswith(prefix)}
+    within = F.lit(False)
+    for count in sorted(counts):
+        used = [row[0] for row in touched.select(bucket_of(touched.columns[0], count)).distinct().collect()]
+        within = within | ((F.col(BUCKETS_COLUMN) == count) & F.col(BUCKET_COLUMN).isin(used))
+    return within
+
+
+def read_current(spark: SparkSession, path: str, key: list[str], schema=None, touched: DataFrame | None = None,
+                 batch_id: int | None = None, with_own: bool = False) -> DataFrame:
     """The newest version of every key in a versioned store, tombstones removed.
 
-    `buckets` restricts the read to those player buckets (partition pruning).
+    `touched`, a table of bucketing keys, restricts the read to their buckets
+    (partition pruning). With `batch_id`, only what micro-batches before it
+    committed is read, and with `with_own` also its own version.
     """
-    bases = _committed(spark, path, BASE_PREFIX)
+    limit = float("inf") if batch_id is None else batch_id
+    bases = [x for x in _committed(spark, path, BASE_PREFIX) if x[0] < limit]
     base_id = bases[-1][0] if bases else -1
-    versions = [p for i, p in _committed(spark, path, f"{BATCH_COLUMN}=", with_data=True) if i > base_id]
-    parts = []
-    if bases and _committed(spark, path, BASE_PREFIX, with_data=True)[-1:] == bases[-1:]:
+    versions = [p for i, p in _committed(spark, path, f"{BATCH_COLUMN}=", with_data=True)
+                if i > base_id and (i < limit or with_own and i == limit)]
+    parts, folders = [], list(versions)
+    if bases and bases[-1] in _committed(spark, path, BASE_PREFIX, with_data=True):
+        folders.append(bases[-1][1])
         base = spark.read.option("basePath", bases[-1][1]).parquet(bases[-1][1])
         parts.append(base.withColumn(BATCH_COLUMN, F.lit(base_id).cast("long")))
     if versions:
@@ -181,14 +206,14 @@ def read_current(spark: SparkSession, path: str, key: list[str], schema=None,
             raise FileNotFoundError(f"no versions under {path}")
         return spark.createDataFrame([], schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
-    if buckets is not None and BUCKET_COLUMN in rows.columns:
-        rows = rows.where(F.col(BUCKET_COLUMN).isin(list(buckets)))
+    if touched is not None and BUCKET_COLUMN in rows.columns:
+        rows = rows.where(_touched_buckets(spark, folders, touched))
     newest = Window.partitionBy(*key).orderBy(F.col(BATCH_COLUMN).desc())
     current = rows.withColumn("_v", F.row_number().over(newest)).where(F.col("_v") == 1).drop("_v", BATCH_COLUMN)
     if "_present" in current.columns:
         # Rows of a compacted base carry no flag: they are all present.
         current = current.where(F.coalesce(F.col("_present"), F.lit(True))).drop("_present")
-    return current.drop(BUCKET_COLUMN)
+    return current.drop(BUCKET_COLUMN, BUCKETS_COLUMN)
 
 
 def compact(spark: SparkSession, path: str, key: list[str], batch_id: int, bucket_key: str | None = None,
@@ -198,5 +223,5 @@ def compact(spark: SparkSession, path: str, key: list[str], batch_id: int, bucke
     Safe to repeat: a retried compaction rewrites the same base folder, and
     readers use a base only once its write has committed.
     """
-    current = read_current(spark, path, key)
+    current = read_current(spark, path, key, batch_id=batch_id, with_own=True)
     _write_bucketed(current, f"{path.rstrip('/')}/{BASE_PREFIX}{int(batch_id):012d}", bucket_key, buckets)

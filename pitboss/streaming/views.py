@@ -106,10 +106,10 @@ def rollup_parts(features: DataFrame) -> DataFrame:
 
 
 def _parts_changes(spark: SparkSession, scored: DataFrame, affected: DataFrame, paths: "PlayerViewPaths",
-                   buckets: list[int]) -> DataFrame:
+                   batch_id: int) -> DataFrame:
     fresh = rollup_parts(scored)
     before = store.read_current(spark, paths.rollup_parts, ROLLUP_KEY, schema=fresh.schema,
-                                buckets=buckets).join(affected, "player_id", "left_semi")
+                                touched=affected, batch_id=batch_id).join(affected, "player_id", "left_semi")
     same_key = (before["player_id"] == fresh["player_id"]) & before["tier"].eqNullSafe(fresh["tier"])
     gone = before.join(fresh, same_key, "left_anti")
     removed = gone.select(*ROLLUP_KEY, *[F.lit(None).cast(fresh.schema[c].dataType).alias(c)
@@ -162,11 +162,11 @@ def _compact_due(batch_id: int, every: int | None) -> bool:
 
 def player_views_batch(spark: SparkSession, changed: DataFrame, batch_id: int, paths: PlayerViewPaths,
                        minutes: int = config.WINDOW_MINUTES,
-                       compact_every: int | None = None) -> tuple[DataFrame, list[int]] | None:
+                       compact_every: int | None = None) -> DataFrame | None:
     """Apply one micro-batch of changed player windows to the player-side stores.
 
     Only the buckets of the touched players are read. Returns the new feature
-    rows of the touched players and their buckets (None for an empty batch).
+    rows of the touched players (None for an empty batch).
     """
     changed = changed.persist()
     try:
@@ -174,21 +174,20 @@ def player_views_batch(spark: SparkSession, changed: DataFrame, batch_id: int, p
             return None
         store.write_version(changed, paths.windows, batch_id, bucket_key="player_id")
         affected = changed.select("player_id").distinct()
-        buckets = [r[0] for r in affected.select(store.bucket_of("player_id")).distinct().collect()]
-        windows = store.read_current(spark, paths.windows, WINDOW_KEY, buckets=buckets).join(
+        windows = store.read_current(spark, paths.windows, WINDOW_KEY, touched=affected, batch_id=batch_id, with_own=True).join(
             affected, "player_id", "left_semi")
         scored = features_from_windows(windows, minutes).persist()
         store.write_version(scored, paths.features, batch_id, bucket_key="player_id")
         store.write_version(_radar_changes(scored, affected), paths.radar, batch_id, bucket_key="player_id")
-        store.write_version(_parts_changes(spark, scored, affected, paths, buckets), paths.rollup_parts, batch_id,
+        store.write_version(_parts_changes(spark, scored, affected, paths, batch_id), paths.rollup_parts, batch_id,
                             bucket_key="player_id")
-        parts = store.read_current(spark, paths.rollup_parts, ROLLUP_KEY)
+        parts = store.read_current(spark, paths.rollup_parts, ROLLUP_KEY, batch_id=batch_id, with_own=True)
         store.write_snapshot(theo_by_tier_from_parts(parts), paths.theo_by_tier)
         store.write_snapshot(dashboard_stats_from_parts(parts), paths.dashboard_stats)
         if _compact_due(batch_id, COMPACT_EVERY if compact_every is None else compact_every):
             for name in ("windows", "features", "radar", "rollup_parts"):
                 store.compact(spark, getattr(paths, name), PLAYER_STORES[name], batch_id, bucket_key="player_id")
-        return scored, buckets
+        return scored
     finally:
         changed.unpersist()
 
@@ -237,7 +236,7 @@ def run_player_views(gaming: DataFrame, fnb: DataFrame, hotel: DataFrame, root:
     def handle(batch: DataFrame, batch_id: int) -> None:
         result = player_views_batch(spark, batch, batch_id, paths, minutes)
         if result is not None:
-            result[0].unpersist()
+            result.unpersist()
 
     stream = sw.stream_player_windows(gaming, fnb, hotel, minutes, watermark)
     return _start(stream, f"{root}/_checkpoint", handle, trigger)
@@ -289,7 +288,8 @@ def run_floor_views(gaming: DataFrame, dim: DataFrame, root: str, trigger: Mappi
             # A table's new latest window is the newest of its previous latest
             # row and its changed windows, a changed row winning for the same
             # window; the activity history itself is never read back.
-            previous = store.read_current(spark, f"{root}/table_latest", ["table_id"], schema=changed.schema)
+            previous = store.read_current(spark, f"{root}/table_latest", ["table_id"], schema=changed.schema,
+                                          batch_id=batch_id)
             candidates = changed.withColumn("_fresh", F.lit(1)).unionByName(
                 previous.join(changed.select("table_id").distinct(), "table_id", "left_semi")
                 .withColumn("_fresh", F.lit(0)))
@@ -299,7 +299,7 @@ def run_floor_views(gaming: DataFrame, dim: DataFrame, root: str, trigger: Mappi
             if _compact_due(batch_id, COMPACT_EVERY):
                 store.compact(spark, f"{root}/activity", TABLE_WINDOW_KEY, batch_id)
                 store.compact(spark, f"{root}/table_latest", ["table_id"], batch_id)
-            latest = store.read_current(spark, f"{root}/table_latest", ["table_id"])
+            latest = store.read_current(spark, f"{root}/table_latest", ["table_id"], batch_id=batch_id, with_own=True)
             store.write_snapshot(floor.table_recommendations(dim, latest), f"{root}/table_recommendations")
         finally:
             batch.unpersist()
@@ -335,10 +335,9 @@ def run_scoring(gaming: DataFrame, fnb: DataFrame, hotel: DataFrame, models: dic
     paths = PlayerViewPaths(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        result = player_views_batch(spark, batch, batch_id, paths, minutes)
-        if result is None:
+        scored = player_views_batch(spark, batch, batch_id, paths, minutes)
+        if scored is None:
             return
-        scored, buckets = result
         try:
             as_of = datetime.now(timezone.utc).replace(microsecond=0)
             fresh = training.score_players(models, scored.select(*feat.MODEL_INPUT_COLUMNS), as_of).persist()
