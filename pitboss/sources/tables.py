@@ -51,38 +51,12 @@ def feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "feed_messages")
 
 
-# The standard floor used when no table dimension is given: groups of tables as
-# (id prefix, first number, count, game, x0, y0, columns, limit_min, limit_max).
-# Table i of a group (from 0) stands at x0 + 1.2 * (i mod columns),
-# y0 + (i div columns), and ids are the prefix plus a 2-digit number.
-STANDARD_FLOOR = (
-    ("slots_", 1, 8, "slots", 0.6, 7.8, 4, 1.0, 10.0),
-    ("slots_", 9, 8, "slots", 0.6, 3.5, 4, 5.0, 25.0),
-    ("bac_", 1, 8, "baccarat", 5.8, 3.5, 4, 100.0, 500.0),
-    ("bac_vip_", 1, 8, "baccarat", 5.8, 7.5, 4, 500.0, 10000.0),
-    ("bj_", 1, 4, "blackjack", 11.2, 3.5, 2, 25.0, 500.0),
-)
-
-
-def standard_floor_rows() -> list[tuple]:
-    """Rows of the standard floor, built from its group layout."""
-    rows = []
-    for prefix, first, count, game, x0, y0, cols, low, high in STANDARD_FLOOR:
-        for i in range(count):
-            rows.append((f"{prefix}{first + i:02d}", game, round(x0 + 1.2 * (i % cols), 2),
-                         round(y0 + i // cols, 2), low, high))
-    return rows
-
-
-def floor_dimension(spark: SparkSession, path: str | None = None) -> DataFrame:
+def floor_dimension(spark: SparkSession, path: str) -> DataFrame:
     """The floor's table dimension: one row per physical table, keyed by table_id.
 
     `path` is a Parquet file or folder holding table_id, game_type, table_x,
-    table_y, limit_min and limit_max; rows are returned as stored. Without a
-    path, the standard floor is returned.
+    table_y, limit_min and limit_max; rows are returned as stored.
     """
-    if path is None:
-        return spark.createDataFrame(standard_floor_rows(), schemas.FLOOR_TABLES)
     df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.FLOOR_TABLES.fields])
 

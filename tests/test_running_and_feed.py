@@ -182,11 +182,3 @@ def test_read_events_from_published_text(spark, small_dir):
     assert back.count() == bets.count()
     landed = feed.read_events(spark, "gaming", f"{small_dir}/bets.parquet")
     assert landed.count() == bets.count()
-
-
-def test_standard_floor(spark):
-    floor = src.floor_dimension(spark)
-    rows = {r["table_id"]: r for r in floor.collect()}
-    assert len(rows) == 36
-    assert rows["slots_01"]["table_x"] == 0.6 and rows["slots_05"]["table_y"] == 8.8
-    assert rows["bj_04"]["table_x"] == 12.4 and rows["bac_vip_08"]["limit_max"] == 10000.0
