@@ -58,14 +58,18 @@ def feature_vector(model_input: DataFrame) -> DataFrame:
     return model_input.select("player_id", "window_start", F.array(*[filled(c) for c in FEATURES]).alias("features"))
 
 
+def _cutoff_columns(features: DataFrame) -> DataFrame:
+    return features.select(*[filled(c).alias(c) for c in dict.fromkeys(c for _, c, _ in CUTOFF_SPECS)])
+
+
 def label_cutoffs(features: DataFrame) -> DataFrame:
-    """Exact population percentiles the labels compare against, plus `rows`."""
-    return quantiles.exact_percentiles(features, CUTOFF_SPECS)
+    """Exact population percentiles the labels compare against, plus `rows`; NULL and NaN count as 0."""
+    return quantiles.exact_percentiles(_cutoff_columns(features), CUTOFF_SPECS)
 
 
 def approx_label_cutoffs(features: DataFrame, accuracy: int = quantiles.APPROX_ACCURACY) -> DataFrame:
     """Sketch-based label percentiles for very large feature stores; `rows` is exact."""
-    return quantiles.approx_percentiles(features, CUTOFF_SPECS, accuracy)
+    return quantiles.approx_percentiles(_cutoff_columns(features), CUTOFF_SPECS, accuracy)
 
 
 def unit_hash(*cols: Column, seed: int = config.LABEL_SEED, salt: str = "") -> Column:

@@ -81,13 +81,9 @@ def running_totals(rows: DataFrame, amount: str | None, total: str | None, count
     """
     spark = rows.sparkSession
     rows = rows.where(F.col(order[0]).isNotNull())
-    if not partitions:
-        # Scale with the input: a few ranges per input split, at most the
-        # session's shuffle partitions.
-        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(1, min(shuffle, 4 * rows.rdd.getNumPartitions()))
-    n_parts = partitions
-    ordered = rows.repartitionByRange(n_parts, key, *order).sortWithinPartitions(key, *order)
+    # Without a number, the session's shuffle partitions apply and adaptive execution joins small ranges.
+    ranges = [partitions] if partitions else []
+    ordered = rows.repartitionByRange(*ranges, key, *order).sortWithinPartitions(key, *order)
     extra = [StructField(_PART, IntegerType()), StructField(_N, LongType()),
              StructField(_NN, LongType()), StructField(_CENTS, LongType())]
     schema = StructType(list(ordered.schema.fields) + extra)
