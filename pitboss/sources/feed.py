@@ -44,7 +44,9 @@ def _schemas(topic: str) -> tuple[StructType, StructType]:
 
 def _parse(topic: str) -> Column:
     _, typed = _schemas(topic)
-    return F.from_json("value", typed, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    return F.from_json("value", typed, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+        "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
 
 
 def _ts(parsed: Column) -> Column:
@@ -57,7 +59,7 @@ def _detail(topic: str) -> Column:
     text, _ = _schemas(topic)
     raw = F.from_json("value", text)
     typed = _parse(topic)
-    detail = F.when(F.json_object_keys("value").isNull(), F.lit("value is not a JSON object"))
+    detail = F.when(F.json_object_keys("value").isNull(), F.lit("value is not one JSON object"))
     for field in schemas.FEED_FIELDS[topic].fields:
         if field.name != "ts" and not isinstance(field.dataType, StringType):
             wrong = raw[field.name].isNotNull() & typed[field.name].isNull()
@@ -68,8 +70,11 @@ def _detail(topic: str) -> Column:
 def _reason(topic: str, parsed: Column) -> Column:
     """Why a message of `topic` is bad; NULL when it is good."""
     bad_ts = parsed["ts"].isNotNull() & (~parsed["ts"].rlike(ISO_DATETIME) | _ts(parsed).isNull())
+    # More text after the object, or another object, makes the list invalid or longer.
+    objects = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]")))
     return (
         F.when(parsed.isNull(), F.lit("value is empty"))
+        .when(F.coalesce(objects, F.lit(0)) != 1, F.lit("value is not one JSON object"))
         .when(parsed[_CORRUPT].isNotNull(), _detail(topic))
         .when(bad_ts, F.lit("ts is not an ISO-8601 date and time"))
     )
