@@ -11,7 +11,6 @@ session's shared folder (see `pitboss.session.shared_dir`).
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -357,7 +356,9 @@ def _model_input(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _model_home(spark: SparkSession, base_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    """The folder for models of `base_dir` as its event files are now; new or changed files give another one."""
+    files = sess.file_versions(spark, [src.table_path(base_dir, name) for name in ("bets", "fnb_orders", "hotel_charges")])
+    digest = hashlib.sha1(repr((base_dir.rstrip("/"), files)).encode()).hexdigest()[:12]
     return f"{sess.shared_dir(spark)}/player_models-{digest}"
 
 

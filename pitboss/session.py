@@ -51,13 +51,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder jobs write tables and checkpoints under.
 
     It is the cluster's `spark.checkpoint.dir`. Only when the session names
-    none (a local run or a test) is a private folder made and registered.
+    none and runs on one machine is a private folder made and registered; a
+    cluster's machines would not see each other's files there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local[") and sc.master != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
             current = tempfile.mkdtemp(prefix="pitboss-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
@@ -76,3 +79,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
+
+def file_versions(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
+    """(path, size, time of change) of every file under `paths`, asked through Hadoop."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for path in paths:
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
