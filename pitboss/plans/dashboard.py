@@ -51,9 +51,12 @@ def dashboard_refresh(bets: DataFrame, orders: DataFrame, charges: DataFrame, di
     out = None
     for i, name in enumerate(REPORTS):
         df = panels[name]
-        packed = df.agg(
+        # Collected lists have no sure order, so each row carries its place in the sorted report.
+        placed = df.select(F.monotonically_increasing_id().alias("place"), F.struct(*df.columns).alias("row"))
+        ordered = F.sort_array(F.collect_list(F.struct("place", "row")))
+        packed = placed.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.to_json(F.collect_list(F.struct(*df.columns))).alias("result"),
+            F.to_json(F.transform(ordered, lambda r: r.row)).alias("result"),
         ).select(F.lit(i + 1).alias("panel"), F.lit(name).alias("report"), "rows", "result")
         out = packed if out is None else out.unionByName(packed)
     return out
