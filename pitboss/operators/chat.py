@@ -26,6 +26,11 @@ _STRIP = rf"(?U)^{_SPACE}+|{_SPACE}+$"
 _RSTRIP = rf"(?U){_SPACE}+$"
 ELLIPSIS = "…"
 
+# A number outside the strings of a JSON text, with what stands before it.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Private-use character that marks a number kept as text while the JSON around it is parsed.
+_MARK = "\ue000"
+
 
 def compact_chat_log(log: DataFrame) -> DataFrame:
     """The last write of every (session_id, message_index), all columns unchanged.
@@ -91,13 +96,23 @@ def memory_text(content: Column, limit: int = config.MEMORY_CHARS) -> Column:
     return F.when(F.length(text) > limit, cut).otherwise(text)
 
 
+def _keep_numbers(text: Column) -> Column:
+    """JSON with its numbers as marked strings, so that parsing does not rewrite them (12345678.9 as 1.23456789E7)."""
+    return F.regexp_replace(text, _NUMBER, f'$1"{_MARK}$2"')
+
+
+def _as_written(text: Column) -> Column:
+    """Parsed text with the marked numbers as they were."""
+    return F.regexp_replace(text, f'"{_MARK}([^"]*)"|{_MARK}', "$1")
+
+
 def result_preview(result_json: Column, rows: int = config.MEMORY_RESULT_ROWS) -> Column:
     """The first `rows` records of a valid, non-empty JSON array, as compact JSON.
 
     Each record is re-emitted from the parser as it was written (key order and
     values kept); NULL when the text is not a non-empty array.
     """
-    records = F.from_json(result_json, ArrayType(StringType()))
+    records = F.transform(F.from_json(_keep_numbers(result_json), ArrayType(StringType())), _as_written)
     valid = F.try_parse_json(result_json).isNotNull() & (F.json_array_length(result_json) > 0)
     preview = F.concat(F.lit("["), F.array_join(F.slice(records, 1, rows), ","), F.lit("]"))
     return F.when(valid & records.isNotNull(), preview)
@@ -146,7 +161,8 @@ def unpack_results(store: DataFrame) -> DataFrame:
     booleans as written, null as NULL). NULL, empty and malformed results give
     no rows and no error.
     """
-    records = F.from_json(F.col("result_json"), ArrayType(MapType(StringType(), StringType())))
+    parsed = F.from_json(_keep_numbers(F.col("result_json")), ArrayType(MapType(StringType(), StringType())))
+    records = F.transform(parsed, lambda r: F.transform_values(r, lambda _, value: _as_written(value)))
     valid = F.try_parse_json(F.col("result_json")).isNotNull()
     parsed = store.select("session_id", "message_index", F.when(valid, records).alias("_records"))
     return parsed.select(

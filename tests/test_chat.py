@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime, timezone
 
 import pytest
@@ -49,7 +50,9 @@ def _memory(rows: list[dict]) -> str:
                 records = None
             if isinstance(records, list) and records:
                 lines.append("Result rows:")
-                lines.append(json.dumps(records[:8], separators=(",", ":"), ensure_ascii=False))
+                # Numbers stay as written: they pass through as marked strings whose quotes then go.
+                kept = json.loads(m["result_json"], parse_float=lambda x: f"#{x}#")[:8]
+                lines.append(re.sub('"#([^"#]*)#"', r"\1", json.dumps(kept, separators=(",", ":"), ensure_ascii=False)))
         blocks.append("\n".join(lines))
     return "\n\n".join(blocks)
 
@@ -65,12 +68,8 @@ def test_recent_context_against_plain_python(spark, odd_dir):
         want = _memory(rows)
         messages, context = got[session]
         assert messages == min(6, len(rows))
-        # Floats in result rows may be re-emitted differently; compare text outside them exactly.
-        if "Result rows" not in want:
-            assert context == want, session
-            checked += 1
-        else:
-            assert context.split("Result rows:")[0] == want.split("Result rows:")[0]
+        assert context == want, session
+        checked += "Result rows" in want
     assert checked > 0
 
 
@@ -94,6 +93,15 @@ def test_memory_limits(spark):
     assert blocks[5] == "Memory item 6 (ASSISTANT)"
 
 
+def test_numbers_of_results_stay_as_written(spark):
+    # Made-up result: numbers that a parser would rewrite, beside a text that looks like one.
+    text = '[{"a": 12345678.9, "b":0.0001,"c" : 4319.0, "d": -1.50e3, "e": "x: 7.10, \\"8.0", "f": [1.0, {"g": 2.50}], "h": null}]'
+    store = spark.createDataFrame([("s", 0, "user", "", None, text, None), ("s", 1, "user", "", None, "[1.", None)], schemas.CHAT_MESSAGES)
+    records = [r.record for r in chat.unpack_results(store).collect()]
+    assert records == [{"a": "12345678.9", "b": "0.0001", "c": "4319.0", "d": "-1.50e3", "e": 'x: 7.10, "8.0',
+                        "f": '[1.0,{"g":2.50}]', "h": None}]
+
+
 def test_unpack_then_pack_round_trip(spark, odd_dir):
     store = chat.compact_chat_log(src.chat_messages(spark, odd_dir))
     records = chat.unpack_results(store)
