@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitboss import session as sess
 from pitboss.models import labels, training
-from pitboss.operators import arrivals, chat, floor, recommend, reports, running
+from pitboss.operators import arrivals, chat, floor, history, outcomes, recommend, reports, running
 from pitboss.operators import features as feat
 from pitboss.operators import player_windows as pw
 from pitboss.plans import dashboard
@@ -212,11 +212,11 @@ def dashboard_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.current_kpis(_features(spark, base_dir))
+    return reports.current_kpis(feat.newest_features(*_events(spark, base_dir)))
 
 
 def kpi_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.kpi_deltas(reports.current_kpis(_features(spark, base_dir)))
+    return reports.kpi_deltas(current_kpis(spark, base_dir))
 
 
 def tier_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -475,8 +475,8 @@ def score_players(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current predictions per player, stamped with the end of the newest window."""
     models, _ = _trained(spark, base_dir)
     mi = _model_input(spark, base_dir)
-    as_of = _features(spark, base_dir).agg(F.max("window_end")).first()[0]
-    return training.score_players(models, mi, as_of)
+    newest = pw.newest_window(src.bets(spark, base_dir))
+    return training.score_players(models, mi, newest and newest.window_end)
 
 
 # --- streaming ---------------------------------------------------------------------
@@ -577,3 +577,27 @@ def table_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per floor table: active windows, share of the span, bets and theo per active window."""
     sess.prepare_session(spark)
     return floor.table_utilization(src.floor_tables(spark, base_dir), floor.table_activity(src.bets(spark, base_dir)))
+
+
+# --- histories and outcomes --------------------------------------------------------------
+
+def player_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each player's visits to the floor, the unit for host comps."""
+    sess.prepare_session(spark)
+    return history.player_visits(src.bets(spark, base_dir))
+
+
+def player_tier_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tier each player held from when to when."""
+    return history.player_tier_history(*_events(spark, base_dir))
+
+
+def offer_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend and theo of every offer's player before and after it."""
+    return outcomes.offer_outcomes(src.offer_log(spark, base_dir), *_events(spark, base_dir))
+
+
+def win_versus_theo(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Real against expected house win for each table and day."""
+    sess.prepare_session(spark)
+    return outcomes.win_versus_theo(src.bets(spark, base_dir))

@@ -132,6 +132,28 @@ def features_as_of(bets: DataFrame, orders: DataFrame, charges: DataFrame,
     return player_features(before(bets), before(orders), before(charges), minutes, edges)
 
 
+def newest_features(bets: DataFrame, orders: DataFrame, charges: DataFrame,
+                    minutes: int = config.WINDOW_MINUTES,
+                    edges: Mapping[str, float] | None = None) -> DataFrame:
+    """The feature-store rows of the newest window on the floor.
+
+    The newest bet is looked up first, so the scans that feed the window
+    aggregates read that window only, and lifetime totals are summed for its
+    players alone.
+    """
+    newest = pw.newest_window(bets, minutes)
+
+    def inside(df: DataFrame) -> DataFrame:
+        if newest is None:
+            return df.limit(0)
+        return df.where((F.col("ts") >= F.lit(newest.window_start)) & (F.col("ts") < F.lit(newest.window_end)))
+
+    gaming = pw.gaming_windows(inside(bets), minutes, edges).drop(pw.BET_CENTS, pw.THEO_MICROS)
+    lifetime = pw.player_theo_cumulative(bets.join(inside(bets).select("player_id").distinct(), "player_id", "left_semi"), edges)
+    return assemble_features(gaming, pw.player_fnb_features(inside(orders), minutes),
+                             pw.player_hotel_features(inside(charges), minutes), lifetime, minutes)
+
+
 def feature_row_count(bets: DataFrame, minutes: int = config.WINDOW_MINUTES) -> DataFrame:
     """Number of feature-store rows: distinct (player, window) pairs among bets.
 

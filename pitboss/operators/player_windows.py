@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitboss import config
@@ -53,6 +53,12 @@ def with_window_end(df: DataFrame, minutes: int = config.WINDOW_MINUTES) -> Data
     return df.withColumn("window_end", F.col("window_start") + F.make_dt_interval(mins=F.lit(int(minutes))))
 
 
+def newest_window(bets: DataFrame, minutes: int = config.WINDOW_MINUTES) -> Row | None:
+    """window_start and window_end of the newest window with a bet; None without one."""
+    newest = with_window_start(bets.agg(F.max("ts").alias("ts")), minutes)
+    return with_window_end(newest, minutes).select("window_start", "window_end").first()
+
+
 def _only(mask: Column | None, value: Column) -> Column:
     return value if mask is None else F.when(mask, value)
 

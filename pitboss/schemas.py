@@ -95,6 +95,15 @@ PREDICTIONS = _struct(
     ("ts", TimestampType()),
 )
 
+OFFER_LOG = _struct(
+    ("offer_id", StringType()),
+    ("player_id", StringType()),
+    ("action_type", StringType()),
+    ("offer_type", StringType()),
+    ("offer_value", DoubleType()),
+    ("sent_at", TimestampType()),
+)
+
 CHAT_MESSAGES = _struct(
     ("session_id", StringType()),
     ("message_index", IntegerType()),
@@ -119,6 +128,7 @@ TABLE_SCHEMAS = {
     "hotel_charges": HOTEL_CHARGES,
     "floor_tables": FLOOR_TABLES,
     "predictions": PREDICTIONS,
+    "offer_log": OFFER_LOG,
     "chat_messages": CHAT_MESSAGES,
     "feed_messages": FEED_MESSAGES,
 }

@@ -43,6 +43,10 @@ def predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "predictions")
 
 
+def offer_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "offer_log")
+
+
 def chat_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "chat_messages")
 

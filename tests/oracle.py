@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("bets", "fnb_orders", "hotel_charges", "floor_tables", "predictions",
-          "chat_messages", "feed_messages")
+          "chat_messages", "feed_messages", "offer_log")
 
 
 def data_dir(name: str) -> str:
