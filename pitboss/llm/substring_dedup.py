@@ -7,6 +7,11 @@ Cartesian tree of the hashes). Intersecting the intervals of all three hashes
 leaves a few cells per text; cells of different documents with equal picks
 point to the same passage. The texts are then laid over each other at the
 picked place and compared shingle by shingle.
+
+A line that very many texts share fills the picks of some runs, though what
+surrounds it differs. Where a cell so brings together texts that don't match its
+first one, the next passes look at these places again with more hashes, and at
+last with the whole run as the key, instead of comparing all texts of the cell.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboss.llm.expressions import small
@@ -25,11 +30,11 @@ from pitboss.llm.words import SHINGLE_WORDS, Words, constants, mix, shingles, sp
 
 PASSAGE_WORDS = 50
 RUN = PASSAGE_WORDS - SHINGLE_WORDS + 1
-HASHES = 3
+# Hashes of each pass; in the last one, a key covers a whole run.
+PASSES = (3, 12, None)
 # In each run of 46 aligned shingles so many must agree: 41 are a Jaccard similarity of 0.8.
 RUN_AGREE = 41
 PLACE_BITS = np.uint64(28)
-HUB_GROWTH = 16
 
 
 def window_minima(values: np.ndarray, width: int = RUN) -> np.ndarray:
@@ -42,14 +47,14 @@ def window_minima(values: np.ndarray, width: int = RUN) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def cells(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cells(words: Words, hashes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, key, place) for each cell: the joint hash of its picks and where the first of them lies, in words."""
     values, first = shingles(words)
     if len(values) < RUN:
         return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.int64))
     place = np.arange(len(values), dtype=np.uint64)
     key, picked = np.zeros(len(values) - RUN + 1, np.uint64), None
-    for factor in constants(HASHES, seed=5):
+    for factor in constants(hashes, seed=5):
         order = (mix(values ^ factor) >> PLACE_BITS) << PLACE_BITS | place
         at = (window_minima(order) & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
         picked = at if picked is None else picked
@@ -61,12 +66,34 @@ def cells(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[chosen], mix(key[chosen]), picked[chosen] - first[text[chosen]]
 
 
-def cell_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words in split_words(batch.column(1)):
-            text, key, place = cells(words)
-            yield pa.record_batch([pa.array(key.view(np.int64)), batch.column(0).take(pa.array(words.row + text)), pa.array(place)],
-                                  names=["cell", "doc_id", "place"])
+def whole_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, key, place) for each run: the hash of all its shingles in order and where it begins."""
+    values, first = shingles(words)
+    start = np.arange(max(len(values) - RUN + 1, 0))
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))[:len(start)]
+    key = np.zeros(len(start), np.uint64)
+    for i, factor in enumerate(constants(RUN, seed=7)):
+        key += values[i:i + len(start)] * factor
+    inside = start + RUN <= first[text + 1]
+    return text[inside], mix(key[inside]), start[inside] - first[text[inside]]
+
+
+def _cells_near(hashes: int | None):
+    """Cells of doc_id, text; where a row names places (near), only those that may hold one."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = batch.column("near")
+            for words in split_words(batch.column("text")):
+                text, key, place = cells(words, hashes) if hashes else whole_runs(words)
+                keep = np.ones(len(text), bool)
+                for i in range(len(words.offsets) - 1):
+                    if near[words.row + i].is_valid:
+                        known = np.append(np.sort(near[words.row + i].values.to_numpy()), np.iinfo(np.int64).max)
+                        own = slice(*np.searchsorted(text, [i, i + 1]))
+                        keep[own] = known[np.searchsorted(known, place[own])] < place[own] + RUN
+                yield pa.record_batch([pa.array(key[keep].view(np.int64)), batch.column("doc_id").take(pa.array(words.row + text[keep])),
+                                       pa.array(place[keep])], names=["cell", "doc_id", "place"])
+    return find
 
 
 def aligned_spans(a: np.ndarray, b: np.ndarray, shift: int) -> list[tuple[int, int, float]]:
@@ -118,40 +145,39 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     source_id and source_word (where the earlier one has it) and agreement (the
     share of equal shingles), one row for each passage and source found.
 
-    A cell's documents are compared with the first that has it; those without
-    a match there with the next ones, ever more at once, until none is left. So
-    a passage in very many documents costs one comparison for each of them.
+    A cell's documents are compared with the first that has it, so a passage in
+    very many documents costs one comparison for each of them. Documents
+    without a match there go on to the next pass.
     Texts that are null, empty or shorter than 50 words have no passages. Rows
     without doc_id are passed over; rows that share one are the same document,
     and repeats within a document don't count. Other columns are ignored.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    places = texts.mapInArrow(cell_batches, "cell long, doc_id long, place long")
-    shared = places.groupBy("cell").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("cell")
-    members = saved(places.join(shared, "cell"))
-    compared, hubs, found = 0, 1, None
-    order = Window.partitionBy("cell").orderBy("doc_id", "place")
-    every = members
-    while True:
-        first = (every.withColumn("turn", F.row_number().over(order)).where((F.col("turn") <= hubs) & (F.col("turn") > compared))
-                 .select("cell", F.col("doc_id").alias("source_id"), F.col("place").alias("source_place")))
-        pairs = (members.join(first, "cell").where("doc_id > source_id").groupBy("doc_id", "source_id")
-                 .agg(F.collect_set(F.col("place") - F.col("source_place")).alias("shifts")))
-        pairs = saved(pairs)
+    looked_at, found = texts.withColumn("near", F.lit(None).cast("array<bigint>")), None
+    for hashes in PASSES:
+        places = looked_at.mapInArrow(_cells_near(hashes), "cell long, doc_id long, place long")
+        shared = (places.groupBy("cell").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("high"))
+                  .where("source_id < high").drop("high"))
+        members = saved(places.join(shared, "cell"))
+        first = members.where("doc_id = source_id").groupBy("cell").agg(F.min("place").alias("source_place"))
+        members = members.where("doc_id > source_id")
+        pairs = saved(members.join(first, "cell").groupBy("doc_id", "source_id")
+                      .agg(F.collect_set(F.col("place") - F.col("source_place")).alias("shifts")))
         ids = small(pairs.select("doc_id").union(pairs.select("source_id")).distinct(), MAX_BROADCAST_IDS)
         known = texts.join(ids, "doc_id", "left_semi")
         spans = saved(pairs.join(known, "doc_id").join(known.toDF("source_id", "source_text"), "source_id")
                       .select("doc_id", "source_id", "shifts", "text", "source_text")
                       .mapInArrow(span_batches, "doc_id long, first_word long, end_word long, source_id long, source_word long, agreement double"))
         found = spans if found is None else found.unionAll(spans)
-        covered = spans.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("spans"))
-        open_ = (members.join(covered, "doc_id", "left")
-                 .where(~F.coalesce(F.exists("spans", lambda s: (s.first_word <= F.col("place")) & (F.col("place") < s.end_word)), F.lit(False))))
-        later = every.withColumn("turn", F.row_number().over(order)).where(F.col("turn") == hubs + 1).select("cell", F.col("doc_id").alias("next_id"))
-        members = saved(open_.select("cell", "doc_id", "place").join(later, "cell").where("doc_id > next_id").select("cell", "doc_id", "place"))
-        if members.isEmpty():
-            return found.distinct()
-        compared, hubs = hubs, hubs * HUB_GROWTH
+        covered = found.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("spans"))
+        open_cells = (members.join(covered, "doc_id", "left")
+                      .where(~F.coalesce(F.exists("spans", lambda s: (s.first_word <= F.col("place")) & (F.col("place") < s.end_word)), F.lit(False)))
+                      .select("cell").distinct())
+        near = saved(members.join(open_cells, "cell", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("near")))
+        if hashes is None or near.isEmpty():
+            break
+        looked_at = texts.join(near, "doc_id")
+    return found.distinct()
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
