@@ -156,10 +156,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     looked_at, found = texts.withColumn("near", F.lit(None).cast("array<bigint>")), None
     for hashes in PASSES:
         places = looked_at.mapInArrow(_cells_near(hashes), "cell long, doc_id long, place long")
-        shared = (places.groupBy("cell").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("high"))
-                  .where("source_id < high").drop("high"))
+        # What is joined by cell is saved first: Spark splits a common cell over tasks only if both sides are plainly shuffled.
+        shared = saved(places.groupBy("cell").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("high"))
+                       .where("source_id < high").drop("high"))
         members = saved(places.join(shared, "cell"))
-        first = members.where("doc_id = source_id").groupBy("cell").agg(F.min("place").alias("source_place"))
+        first = saved(members.where("doc_id = source_id").groupBy("cell").agg(F.min("place").alias("source_place")))
         members = members.where("doc_id > source_id")
         pairs = saved(members.join(first, "cell").groupBy("doc_id", "source_id")
                       .agg(F.collect_set(F.col("place") - F.col("source_place")).alias("shifts")))
@@ -170,13 +171,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                       .mapInArrow(span_batches, "doc_id long, first_word long, end_word long, source_id long, source_word long, agreement double"))
         found = spans if found is None else found.unionAll(spans)
         covered = found.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("spans"))
-        open_cells = (members.join(covered, "doc_id", "left")
-                      .where(~F.coalesce(F.exists("spans", lambda s: (s.first_word <= F.col("place")) & (F.col("place") < s.end_word)), F.lit(False)))
-                      .select("cell").distinct())
+        open_cells = saved(members.join(covered, "doc_id", "left")
+                           .where(~F.coalesce(F.exists("spans", lambda s: (s.first_word <= F.col("place")) & (F.col("place") < s.end_word)), F.lit(False)))
+                           .select("cell").distinct())
         near = saved(members.join(open_cells, "cell", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("near")))
         if hashes is None or near.isEmpty():
             break
-        looked_at = texts.join(near, "doc_id")
+        looked_at = texts.join(small(near.select("doc_id"), MAX_BROADCAST_IDS), "doc_id", "left_semi").join(near, "doc_id")
     return found.distinct()
 
 
