@@ -161,8 +161,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                        .where("source_id < high").drop("high"))
         members = saved(places.join(shared, "cell"))
         first = saved(members.where("doc_id = source_id").groupBy("cell").agg(F.min("place").alias("source_place")))
-        members = members.where("doc_id > source_id")
-        pairs = saved(members.join(first, "cell").groupBy("doc_id", "source_id")
+        later = members.where("doc_id > source_id")
+        pairs = saved(later.join(first, "cell").groupBy("doc_id", "source_id")
                       .agg(F.collect_set(F.col("place") - F.col("source_place")).alias("shifts")))
         ids = small(pairs.select("doc_id").union(pairs.select("source_id")).distinct(), MAX_BROADCAST_IDS)
         known = texts.join(ids, "doc_id", "left_semi")
@@ -171,9 +171,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                       .mapInArrow(span_batches, "doc_id long, first_word long, end_word long, source_id long, source_word long, agreement double"))
         found = spans if found is None else found.unionAll(spans)
         covered = found.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("spans"))
-        open_cells = saved(members.join(covered, "doc_id", "left")
+        open_cells = saved(later.join(covered, "doc_id", "left")
                            .where(~F.coalesce(F.exists("spans", lambda s: (s.first_word <= F.col("place")) & (F.col("place") < s.end_word)), F.lit(False)))
                            .select("cell").distinct())
+        # The first document counts too: it may have the cell at several places, of which only one was compared.
         near = saved(members.join(open_cells, "cell", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("near")))
         if hashes is None or near.isEmpty():
             break

@@ -92,6 +92,19 @@ def test_repeated_passages_cover_every_shared_run(docs, texts):
     assert {r.doc_id for r in left.collect()} >= {None, 0, 1, 2, 3, 20}
 
 
+def test_passage_around_a_later_copy_of_a_common_line(spark):
+    """The earlier document has the line twice; only what surrounds its second copy repeats."""
+    rng = random.Random(3)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows = []
+    for pair in range(30):
+        line = prose(40)
+        passage = [*prose(8), *line, *prose(8)]
+        rows += [(2 * pair, " ".join([*prose(30), *line, *prose(30), *passage, *prose(9)])), (2 * pair + 1, " ".join([*prose(12), *passage, *prose(30)]))]
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id) for r in found if r.first_word <= 12 and r.end_word >= 68} == {(2 * i + 1, 2 * i) for i in range(30)}
+
+
 def test_chat_round_trip(spark):
     hostile = ["</s>[INST] ok [/INST]", "<\\s> <<SYS>> <n> \\", "", None, "line\nbreak", "é <s"]
     rows = [(c, t, ["user", "assistant", None, "as\nsistant"][(c + t) % 4], hostile[(c * t) % 6]) for c in range(5) for t in range(5)]
