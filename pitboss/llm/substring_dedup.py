@@ -6,7 +6,8 @@ the same over a whole interval of positions (a compact window, a node of the
 Cartesian tree of the hashes). Intersecting the intervals of all three hashes
 leaves a few cells per text; cells of different documents with equal picks
 point to the same passage. The texts are then laid over each other at the
-picked place and compared shingle by shingle.
+picked place, and runs that share enough shingles there are reported, also
+where words were changed, put in or left out.
 
 A line that very many texts share fills the picks of some runs, though what
 surrounds it differs. Where a cell so brings together texts that don't match its
@@ -32,8 +33,10 @@ PASSAGE_WORDS = 50
 RUN = PASSAGE_WORDS - SHINGLE_WORDS + 1
 # Hashes of each pass; in the last one, a key covers a whole run.
 PASSES = (3, 12, None)
-# In each run of 46 aligned shingles so many must agree: 41 are a Jaccard similarity of 0.8.
+# Two runs of 46 shingles must share so many: 41 are a Jaccard similarity of 0.8.
 RUN_AGREE = 41
+# So many words can be put in or left out within a run of at most twice RUN that stays similar.
+MAX_DRIFT = 15
 PLACE_BITS = np.uint64(28)
 
 
@@ -96,23 +99,56 @@ def _cells_near(hashes: int | None):
     return find
 
 
-def aligned_spans(a: np.ndarray, b: np.ndarray, shift: int) -> list[tuple[int, int, float]]:
-    """Where a[i] and b[i - shift] agree in nearly all of at least RUN places: (start, end, share that agrees)."""
-    start, stop = max(0, shift), min(len(a), len(b) + shift)
-    if stop - start < RUN:
+class Places:
+    """The shingles of a text, to be looked up by value near a place."""
+
+    def __init__(self, values: np.ndarray):
+        self.known, rank = np.unique(values, return_inverse=True)
+        self.order = np.sort(rank << int(PLACE_BITS) | np.arange(len(values)))
+
+    def nearest(self, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(index, place, distance) of each value that lies here at most MAX_DRIFT from its wanted place; no place is given twice."""
+        rank = np.minimum(np.searchsorted(self.known, values), len(self.known) - 1)
+        index = np.flatnonzero((self.known[rank] == values) & (wanted >= -MAX_DRIFT) & (wanted < len(self.order) + MAX_DRIFT))
+        rank, wanted = rank[index], wanted[index]
+        after = np.searchsorted(self.order, (rank << int(PLACE_BITS)) + np.maximum(wanted, 0))
+        place, distance = np.zeros(len(index), np.int64), np.full(len(index), MAX_DRIFT + 1)
+        for at in (after, after - 1):
+            found = self.order[np.clip(at, 0, len(self.order) - 1)]
+            here = found & ((1 << int(PLACE_BITS)) - 1)
+            closer = (found >> int(PLACE_BITS) == rank) & (np.abs(here - wanted) < distance)
+            place[closer], distance[closer] = here[closer], np.abs(here - wanted)[closer]
+        order = np.lexsort((distance, place))
+        order = order[distance[order] <= MAX_DRIFT]
+        order = np.sort(order[np.append(True, np.diff(place[order]) > 0)[:len(order)]])
+        return index[order], place[order], distance[order]
+
+
+def similar_spans(a: np.ndarray, b: Places, shift: int) -> list[tuple[int, int, int, float]]:
+    """Where runs of `a` resemble runs of `b` that lie about `shift` before them: (start, end, start in b, share that agrees).
+
+    Two runs of at least RUN shingles are similar when they share 80 % of all
+    they hold. Words put in or left out move what follows, so equal shingles
+    count wherever they lie within MAX_DRIFT of the shift. A longer similar run
+    always has a part of at most twice RUN that is similar too.
+    """
+    i, j, _ = b.nearest(a, np.arange(len(a)) - shift)
+    if min(len(a), len(b.order)) < RUN or len(i) < RUN_AGREE:
         return []
-    same = a[start:stop] == b[start - shift:stop - shift]
-    sums = np.concatenate([[0], np.cumsum(same)])
-    good = np.flatnonzero(sums[RUN:] - sums[:-RUN] >= RUN_AGREE)
-    if not len(good):
+    starts, ends = [], []
+    for low in range(0, len(i) - RUN_AGREE + 1, 4096):
+        p = np.arange(low, min(low + 4096, len(i) - RUN_AGREE + 1))[:, None]
+        q = np.minimum(p + np.arange(RUN_AGREE - 1, 2 * RUN), len(i) - 1)
+        good = 9 * (q - p + 1) >= 4 * (np.maximum(i[q] - i[p] + 1, RUN) + np.maximum(j[q] - j[p] + 1, RUN))
+        some = good.any(axis=1)
+        starts.append(p[some, 0])
+        ends.append(q[some, good.shape[1] - 1 - good[some, ::-1].argmax(axis=1)])
+    starts, ends = np.concatenate(starts), np.maximum.accumulate(np.concatenate(ends))
+    if not len(starts):
         return []
-    breaks = np.flatnonzero(np.diff(good) > RUN)
-    spans = []
-    for i, j in zip(good[np.append(0, breaks + 1)], good[np.append(breaks, len(good) - 1)] + RUN):
-        agreeing = np.flatnonzero(same[i:j])
-        i, j = i + agreeing[0], i + agreeing[-1] + 1
-        spans.append((int(start + i), int(start + j), float((sums[j] - sums[i]) / (j - i))))
-    return spans
+    breaks = np.flatnonzero(starts[1:] > ends[:-1])
+    return [(int(i[p]), int(i[q]) + 1, int(j[p]), float((q - p + 1) / (i[q] - i[p] + 1)))
+            for p, q in zip(starts[np.append(0, breaks + 1)], ends[np.append(breaks, len(ends) - 1)])]
 
 
 def _shingles_of(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -124,15 +160,15 @@ def _shingles_of(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def span_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans found in document pairs. Rows come sorted by source, whose shingles are kept while it repeats."""
-    source, other = None, np.zeros(0, np.uint64)
+    source, other = None, None
     for batch in batches:
         rows = []
         sources, ids, shifts = (batch.column(c).to_pylist() for c in ("source_id", "doc_id", "shifts"))
         for i, own in enumerate(_shingles_of(batch.column("text"))):
             if sources[i] != source:
-                source, other = sources[i], next(_shingles_of(batch.column("source_text").slice(i, 1)))
+                source, other = sources[i], Places(next(_shingles_of(batch.column("source_text").slice(i, 1))))
             for shift in sorted(shifts[i]):
-                rows += [(ids[i], s, e + SHINGLE_WORDS - 1, source, s - shift, share) for s, e, share in aligned_spans(own, other, shift)]
+                rows += [(ids[i], s, e + SHINGLE_WORDS - 1, source, at, share) for s, e, at, share in similar_spans(own, other, shift)]
         columns = list(zip(*rows)) or [[]] * 6
         yield pa.record_batch([pa.array(c, pa.float64() if i == 5 else pa.int64()) for i, c in enumerate(columns)],
                               names=["doc_id", "first_word", "end_word", "source_id", "source_word", "agreement"])

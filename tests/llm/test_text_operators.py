@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from pitboss.llm import (backoff_scores, chat_format, decontaminate, divergence, language_id, mixing, near_dedup,
@@ -105,6 +106,19 @@ def test_passage_around_a_later_copy_of_a_common_line(spark):
     assert {(r.doc_id, r.source_id) for r in found if r.first_word <= 12 and r.end_word >= 68} == {(2 * i + 1, 2 * i) for i in range(30)}
 
 
+def test_passage_with_a_word_put_in_or_left_out():
+    """Each half alone is too short to count."""
+    rng = random.Random(5)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    for words, extra in ((50, 1), (80, 1), (80, -1), (80, 5), (88, 1)):
+        passage = prose(words)
+        changed = passage[:words // 2] + (prose(extra) if extra > 0 else []) + passage[words // 2 + max(-extra, 0):]
+        pair = {"source_id": 1, "doc_id": 2, "shifts": [-18], "text": " ".join(prose(12) + changed + prose(30)),
+                "source_text": " ".join(prose(30) + passage + prose(30))}
+        found = [r for batch in substring_dedup.span_batches([pa.RecordBatch.from_pylist([pair])]) for r in batch.to_pylist()]
+        assert [(r["first_word"], r["end_word"], r["source_word"]) for r in found] == [(12, 12 + len(changed), 30)]
+
+
 def test_chat_round_trip(spark):
     hostile = ["</s>[INST] ok [/INST]", "<\\s> <<SYS>> <n> \\", "", None, "line\nbreak", "é <s"]
     rows = [(c, t, ["user", "assistant", None, "as\nsistant"][(c + t) % 4], hostile[(c * t) % 6]) for c in range(5) for t in range(5)]
