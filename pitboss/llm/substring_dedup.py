@@ -1,11 +1,12 @@
 """Passages of 50 words or more that repeat across documents.
 
-Every run of 50 words has 46 five-word shingles, and each of three hash
+Every run of 50 words has 46 five-word shingles, and each of several hash
 functions picks the smallest of them. As a run slides over a text, a pick stays
 the same over a whole interval of positions (a compact window, a node of the
-Cartesian tree of the hashes). Intersecting the intervals of all three hashes
-leaves a few cells per text; cells of different documents with equal picks
-point to the same passage. The texts are then laid over each other at the
+Cartesian tree of the hashes). Two hashes make a key, and intersecting their
+intervals leaves a few cells per text; cells of different documents with equal
+picks point to the same passage. Each run has several such keys of hashes of
+their own, and one that agrees is enough, so that changed words don't hide it. The texts are then laid over each other at the
 picked place, and runs that share enough shingles there are reported, also
 where words were changed, put in or left out.
 
@@ -18,6 +19,7 @@ last with the whole run as the key, instead of comparing all texts of the cell.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,9 @@ from pitboss.llm.words import SHINGLE_WORDS, Words, constants, mix, shingles, sp
 
 PASSAGE_WORDS = 50
 RUN = PASSAGE_WORDS - SHINGLE_WORDS + 1
-# Hashes of each pass; in the last one, a key covers a whole run.
-PASSES = (3, 12, None)
+# Keys of each run and hashes of each key in each pass; in the last one, a single key covers a whole run.
+# Two runs with a similarity of 0.8 agree in none of the first pass's keys in 0.2 % of all cases, in the second's in 0.4 %.
+PASSES = ((6, 2), (14, 5), None)
 # Two runs of 46 shingles must share so many: 41 are a Jaccard similarity of 0.8.
 RUN_AGREE = 41
 # So many words can be put in or left out within a run of at most twice RUN that stays similar.
@@ -50,14 +53,17 @@ def window_minima(values: np.ndarray, width: int = RUN) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def cells(words: Words, hashes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, key, place) for each cell: the joint hash of its picks and where the first of them lies, in words."""
+def cells(words: Words, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, key, place) for each cell of one key: the joint hash of its picks and where the first of them lies, in words.
+
+    factors: one constant for each hash of the key.
+    """
     values, first = shingles(words)
     if len(values) < RUN:
         return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.int64))
     place = np.arange(len(values), dtype=np.uint64)
     key, picked = np.zeros(len(values) - RUN + 1, np.uint64), None
-    for factor in constants(hashes, seed=5):
+    for factor in factors:
         order = (mix(values ^ factor) >> PLACE_BITS) << PLACE_BITS | place
         at = (window_minima(order) & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
         picked = at if picked is None else picked
@@ -81,21 +87,24 @@ def whole_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[inside], mix(key[inside]), start[inside] - first[text[inside]]
 
 
-def _cells_near(hashes: int | None):
+def _cells_near(keys: tuple[int, int] | None):
     """Cells of doc_id, text; where a row names places (near), only those that may hold one."""
+    finders = [partial(cells, factors=x) for x in constants(keys[0] * keys[1], seed=5).reshape(keys)] if keys else [whole_runs]
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = batch.column("near")
             for words in split_words(batch.column("text")):
-                text, key, place = cells(words, hashes) if hashes else whole_runs(words)
-                keep = np.ones(len(text), bool)
-                for i in range(len(words.offsets) - 1):
-                    if near[words.row + i].is_valid:
-                        known = np.append(np.sort(near[words.row + i].values.to_numpy()), np.iinfo(np.int64).max)
+                known = {i: np.append(np.sort(near[words.row + i].values.to_numpy()), np.iinfo(np.int64).max)
+                         for i in range(len(words.offsets) - 1) if near[words.row + i].is_valid}
+                for finder in finders:
+                    text, key, place = finder(words)
+                    keep = np.ones(len(text), bool)
+                    for i, places in known.items():
                         own = slice(*np.searchsorted(text, [i, i + 1]))
-                        keep[own] = known[np.searchsorted(known, place[own])] < place[own] + RUN
-                yield pa.record_batch([pa.array(key[keep].view(np.int64)), batch.column("doc_id").take(pa.array(words.row + text[keep])),
-                                       pa.array(place[keep])], names=["cell", "doc_id", "place"])
+                        keep[own] = places[np.searchsorted(places, place[own])] < place[own] + RUN
+                    yield pa.record_batch([pa.array(key[keep].view(np.int64)), batch.column("doc_id").take(pa.array(words.row + text[keep])),
+                                           pa.array(place[keep])], names=["cell", "doc_id", "place"])
     return find
 
 
@@ -190,8 +199,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     looked_at, found = texts.withColumn("near", F.lit(None).cast("array<bigint>")), None
-    for hashes in PASSES:
-        places = looked_at.mapInArrow(_cells_near(hashes), "cell long, doc_id long, place long")
+    for keys in PASSES:
+        places = looked_at.mapInArrow(_cells_near(keys), "cell long, doc_id long, place long")
         # What is joined by cell is saved first: Spark splits a common cell over tasks only if both sides are plainly shuffled.
         shared = saved(places.groupBy("cell").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("high"))
                        .where("source_id < high").drop("high"))
@@ -212,7 +221,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                            .select("cell").distinct())
         # The first document counts too: it may have the cell at several places, of which only one was compared.
         near = saved(members.join(open_cells, "cell", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("near")))
-        if hashes is None or near.isEmpty():
+        if keys is None or near.isEmpty():
             break
         looked_at = texts.join(small(near.select("doc_id"), MAX_BROADCAST_IDS), "doc_id", "left_semi").join(near, "doc_id")
     return found.distinct()

@@ -119,6 +119,19 @@ def test_passage_with_a_word_put_in_or_left_out():
         assert [(r["first_word"], r["end_word"], r["source_word"]) for r in found] == [(12, 12 + len(changed), 30)]
 
 
+def test_short_passages_with_changed_words(spark):
+    """Passages of 50 words that resemble each other just enough; a single key for each run would miss many."""
+    rng = random.Random(5)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows = []
+    for pair in range(100):
+        passage = prose(50)
+        changed = [*passage[:25], "new", *passage[26:]]
+        rows += [(2 * pair, " ".join([*prose(30), *passage, *prose(30)])), (2 * pair + 1, " ".join([*prose(12), *changed, *prose(30)]))]
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id, r.first_word, r.end_word) for r in found} == {(2 * i + 1, 2 * i, 12, 62) for i in range(100)}
+
+
 def test_chat_round_trip(spark):
     hostile = ["</s>[INST] ok [/INST]", "<\\s> <<SYS>> <n> \\", "", None, "line\nbreak", "é <s"]
     rows = [(c, t, ["user", "assistant", None, "as\nsistant"][(c + t) % 4], hostile[(c * t) % 6]) for c in range(5) for t in range(5)]
