@@ -17,6 +17,10 @@ from pitboss.llm.substring_dedup import without_repeats
 from pitboss.session import job_dir
 
 
+# Documents that share so much of their shingles count as near-duplicates in the corpus.
+SIMILARITY_PERCENT = 80
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(small(ids.distinct(), MAX_BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
 
@@ -28,7 +32,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept").select("doc_id"))
+    return _without(docs, near_duplicates(docs, SIMILARITY_PERCENT).where("not kept").select("doc_id"))
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
