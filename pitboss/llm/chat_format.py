@@ -7,10 +7,10 @@ read as one; taking one backslash out again restores the text exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitboss.llm.expressions import bind, total
+from pitboss.llm.expressions import total
 
 TURN_START, TURN_END, LINE_BREAK = "<s>", "</s>", "<n>"
 ANSWERING_ROLE = "assistant"
@@ -33,34 +33,36 @@ def _header(role: Column) -> Column:
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """(conv_id, text, examples) for each conversation of (conv_id, turn, role, text).
 
-    text: all turns, formatted. examples: for each assistant turn its place,
-    the text of all turns up to it, and where its own words begin and end in
-    that text (characters from 0): only they are to be learned.
+    text: all turns, formatted. examples: for each assistant turn its place and
+    where its own words begin and end in the text (characters from 0): only they
+    are to be learned. `training_examples` writes the examples out.
 
     Turns are ordered by turn, then role and text; null comes first and null
     roles and texts count as empty. Repeated rows stay. A conversation without
     an assistant turn has no examples. Other columns are ignored. A conversation
     is one row of the result and so has to fit into a task.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    grouped = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    parts = grouped.select("conv_id", F.transform("turns", lambda t: F.struct(
-        (t.role == ANSWERING_ROLE).alias("answers"), _header(t.role).alias("header"), escape(t.text).alias("body"))).alias("parts"))
-    pieces = F.transform("parts", lambda p: F.concat(p.header, p.body, F.lit(TURN_END)))
-    written = parts.select("conv_id", "parts", pieces.alias("pieces"))
-
-    def example(part: Column, place: Column) -> Column:
-        before = F.array_join(F.slice("pieces", F.lit(1), place), "")
-        return F.when(part.answers, bind(F.concat(before, part.header), lambda context: F.struct(
-            place.alias("place"), F.concat(context, part.body, F.lit(TURN_END)).alias("text"),
-            F.char_length(context).alias("loss_start"), (F.char_length(context) + F.char_length(part.body)).alias("loss_end"))))
-    return written.select("conv_id", F.array_join("pieces", "").alias("text"),
-                          F.filter(F.transform("parts", example), F.isnotnull).alias("examples"))
+    turns = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("body"))
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "body")
+    before = F.coalesce(F.sum(F.char_length("piece")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    pieces = (turns.withColumn("header", _header(F.col("role"))).withColumn("piece", F.concat("header", escape(F.col("body")), F.lit(TURN_END)))
+              .withColumn("place", F.row_number().over(order) - 1).withColumn("loss_start", (before + F.char_length("header")).cast("int"))
+              .withColumn("loss_end", (before + F.char_length("piece") - len(TURN_END)).cast("int")))
+    example = F.when(F.col("role") == ANSWERING_ROLE, F.struct("place", "loss_start", "loss_end"))
+    grouped = pieces.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("place", "piece"))).alias("pieces"),
+                                            F.sort_array(F.collect_list(example)).alias("examples"))
+    return grouped.select("conv_id", F.array_join("pieces.piece", "").alias("text"), "examples")
+
+
+def _example_chars(example: Column) -> Column:
+    return example.loss_end + len(TURN_END)
 
 
 def training_examples(formatted: DataFrame) -> DataFrame:
-    """One row for each example: conv_id, place, text, loss_start, loss_end."""
-    return formatted.select("conv_id", F.inline("examples"))
+    """One row for each example: conv_id, place, text (of all turns up to it), loss_start, loss_end."""
+    each = formatted.select("conv_id", "text", F.explode("examples").alias("example"))
+    return each.select("conv_id", "example.place", F.substring("text", F.lit(1), _example_chars(F.col("example"))).alias("text"),
+                       "example.loss_start", "example.loss_end")
 
 
 def read_turns(text: Column) -> Column:
@@ -78,10 +80,10 @@ def format_digest(formatted: DataFrame) -> DataFrame:
     turns_sha256 covers role and text of every turn, each followed by a line
     break; loss_sha256 covers the words to be learned, in order.
     """
-    learned = F.transform("examples", lambda e: unescape(F.substring(e.text, e.loss_start + 1, e.loss_end - e.loss_start)))
+    learned = F.transform("examples", lambda e: unescape(F.substring(F.col("text"), e.loss_start + 1, e.loss_end - e.loss_start)))
     read = formatted.select("conv_id", "text", read_turns(F.col("text")).alias("turns"), F.array_join(learned, "").alias("learned"),
                             F.size("examples").cast("bigint").alias("n_examples"),
-                            total(F.transform("examples", lambda e: F.char_length(e.text))).alias("example_chars"))
+                            total(F.transform("examples", lambda e: _example_chars(e).cast("bigint"))).alias("example_chars"))
     turns = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     return read.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
                        F.char_length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),

@@ -146,6 +146,16 @@ def test_chat_round_trip(spark):
     assert chat_format.training_examples(formatted).count() == sum(r == "assistant" for _, _, r, _ in rows + rows[:2])
 
 
+def test_conversation_whose_examples_together_exceed_a_row(spark):
+    """Made-up turns; all prefixes of the conversation together have more than 2 GB."""
+    turns = spark.range(3000).selectExpr("1L conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "repeat('x', 1000) text")
+    formatted = chat_format.format_conversations(turns)
+    found = chat_format.format_digest(formatted).first()
+    assert (found.n_examples, found.loss_chars) == (1500, 1_500_000) and found.example_chars > 2 << 30
+    last = chat_format.training_examples(formatted.where("conv_id = 1")).where("place = 3").first()
+    assert last.text.count("</s>") == 4 and last.text[last.loss_start:last.loss_end] == "x" * 1000
+
+
 def test_reparameterised_question_is_found_only_with_consistent_slots(spark):
     item = "In the morning Mary bought 12 apples for 30 dollars and gave Mary back 12 of them to the shop"
     other = "So in the morning Peter bought 7 apples for 45 euros and gave {} back {} of them to the shop again"
