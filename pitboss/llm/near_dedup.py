@@ -32,7 +32,7 @@ SIMILARITY_PERCENT = 85
 ESTIMATE_SLACK = 4.5
 # How many documents of an undecided bucket are compared with the others in the second pass; each later pass takes as many times more.
 HUBS = 256
-# Members of a bucket that one task compares with the hubs at once.
+# Members of a bucket that one task compares with up to HUBS hubs at once.
 MEMBERS_AT_ONCE = 512
 # Up to so many document ids are broadcast to pick the texts that need comparing.
 MAX_BROADCAST_IDS = 1_000_000
@@ -222,7 +222,8 @@ def similar_links(sketches: DataFrame, texts: DataFrame, percent: int) -> DataFr
     ones (ever more) are compared with those outside their own component,
     until each bucket is exhausted or connected. A large group of copies so
     costs one comparison per document, and no bucket is capped. Large buckets
-    are dealt to several tasks, each of which gets the hubs.
+    are dealt to several tasks, each of which gets one block of members and one
+    block of hubs, however many there are.
     """
     bands = sketches.select("doc_id", "registers").mapInArrow(band_batches, "band long, doc_id long")
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size")).where("size > 1")
@@ -237,21 +238,26 @@ def similar_links(sketches: DataFrame, texts: DataFrame, percent: int) -> DataFr
         members = (members.join(components, F.col("doc_id") == F.col("node"), "left")
                    .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
         undecided = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-                     .where("low < high").select("band", F.ceil(F.col("size") / MEMBERS_AT_ONCE).alias("parts")))
-        members = saved(members.join(undecided, "band"))
+                     .where("low < high").select("band", "size"))
+        order = Window.partitionBy("band").orderBy("doc_id")
+        members = saved(members.join(undecided, "band").withColumn("place", F.row_number().over(order) - 1))
         if members.isEmpty():
             return links
-        order = Window.partitionBy("band").orderBy("doc_id")
-        first = saved(members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs).drop("place"))
+        first = members.where(F.col("place") < hubs)
         known = own.join(_texts_of(members.select("doc_id"), texts), "doc_id")
-        dealt = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).join(known, "doc_id")
-        copies = first.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).join(known, "doc_id")
+        # Members are compared with hubs before them only, so a block of members needs no later hubs.
+        part, block = F.expr(f"place div {MEMBERS_AT_ONCE}"), F.expr(f"place div {HUBS}")
+        last_block = F.expr(f"least((part + 1) * {MEMBERS_AT_ONCE}, size, {hubs}) - 1") / HUBS
+        dealt = (members.withColumn("part", part).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(last_block))))
+                 .join(known, "doc_id"))
+        copies = (first.withColumn("block", block)
+                  .withColumn("part", F.explode(F.expr(f"sequence(block * {HUBS} div {MEMBERS_AT_ONCE}, (size - 1) div {MEMBERS_AT_ONCE})")))
+                  .join(known, "doc_id"))
         copies = copies.toDF(*copies.columns)  # columns of its own, though both sides come from the same rows
-        more = (dealt.groupBy("band", "part").cogroup(copies.groupBy("band", "part"))
+        more = (dealt.groupBy("band", "part", "block").cogroup(copies.groupBy("band", "part", "block"))
                 .applyInArrow(_links_in_bucket(percent), "a long, b long"))
         links = saved(links.unionAll(more))
-        last = first.groupBy("band").agg(F.max("doc_id").alias("last"))
-        members = members.join(last, "band").where("doc_id > last").select("band", "doc_id")
+        members = members.where(F.col("place") >= hubs).select("band", "doc_id")
         hubs *= HUBS
 
 

@@ -78,6 +78,25 @@ def test_later_hubs_find_links_that_the_first_misses(spark, monkeypatch):
     assert all(found[100 + i] == found[i] for i in range(12))
 
 
+def test_no_group_holds_more_than_one_block_of_hubs(spark, monkeypatch):
+    """Pages that share much of their text, but too little to be linked, stay in their buckets until all are compared."""
+    rng, compare = random.Random(3), near_dedup._links_in_bucket
+    rows = [(i, " ".join(f"w{k}" if rng.random() > 0.015 else f"v{rng.random()}" for k in range(400))) for i in range(30)]
+
+    def bounded(percent):
+        inner = compare(percent)
+
+        def checked(members, hubs):
+            assert members.num_rows <= 6 and hubs.num_rows <= 4
+            return inner(members, hubs)
+        return checked
+    table = spark.createDataFrame(rows + [(100, rows[29][1] + " end")], "doc_id long, text string")
+    expected = {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(table).collect()}
+    for name, value in (("HUBS", 4), ("MEMBERS_AT_ONCE", 6), ("_links_in_bucket", bounded)):
+        monkeypatch.setattr(near_dedup, name, value)
+    assert {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(table).collect()} == expected
+
+
 def test_repeated_passages_cover_every_shared_run(docs, texts):
     found, first, spans = substring_dedup.repeated_passages(docs).collect(), {}, {}
     for r in found:
