@@ -1,11 +1,11 @@
-"""Connected components of a link table, by repeated contraction."""
+"""Keeping tables in the shared folder, and the connected components of a link table."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitboss.session import shared_dir
+from pitboss.session import job_dir, shared_dir
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -14,6 +14,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows written as Parquet to the shared folder: smaller than `saved` ones, and read by column."""
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _hash_order(column: str) -> Column:
     return F.struct(F.xxhash64(column).alias("hash"), F.col(column).alias("node"))
 
