@@ -28,9 +28,8 @@ RUN = 3
 # Levels that one slot array covers; it has RUN ** LEVELS slots at most.
 LEVELS = 7
 SLOTS = RUN ** LEVELS
-# The directory's windows hold at most 2^15 rows: words are counted within these leading bits of an id, then those within the next.
-WORD_BITS = 6
-DIRECTORY_BITS = (20, 35, 50, 63)
+# Bits of an id that a word covers, then those that each level of the directory does: no window has more than about 2^15 rows.
+DIRECTORY_BITS = (6, 20, 35, 50)
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 PROOF = "array<struct<before:string,after:string>>"
 
@@ -51,29 +50,27 @@ def proof_digest(proof: Column) -> Column:
     return F.sha2(F.array_join(F.transform(proof, lambda run: F.concat(run.before, run.after)), ""), 256)
 
 
-def _before(counts: DataFrame, within: int) -> DataFrame:
-    """`counts` (tree, at, rows) with the rows before each in its tree; `within` numbers the directory's level."""
-    if within == len(DIRECTORY_BITS):
-        return counts.withColumn("ahead", F.lit(0).cast("long"))
-    width = DIRECTORY_BITS[within] - (DIRECTORY_BITS[within - 1] if within else WORD_BITS)
-    # The last level has a few counts on either side of 0.
-    counts = counts.withColumn("block", F.shiftright("at", width))
-    order = Window.partitionBy("tree", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    own = counts.withColumn("near", F.coalesce(F.sum("rows").over(order), F.lit(0)))
-    blocks = counts.groupBy("tree", F.col("block").alias("at")).agg(F.sum("rows").alias("rows"))
-    ahead = _before(blocks, within + 1).select("tree", F.col("at").alias("block"), "ahead")
-    return own.join(ahead, ["tree", "block"]).withColumn("ahead", F.col("near") + F.col("ahead")).drop("block", "near")
+def _before(counts: DataFrame, level: int = 0) -> DataFrame:
+    """`counts` (tree, at, rows) with `ahead`, the rows before each in its tree. at: an id without its last DIRECTORY_BITS[level] bits."""
+    order = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    if level == len(DIRECTORY_BITS) - 1:
+        return counts.withColumn("ahead", F.coalesce(F.sum("rows").over(order.partitionBy("tree")), F.lit(0)))
+    counts = counts.withColumn("block", F.shiftright("at", DIRECTORY_BITS[level + 1] - DIRECTORY_BITS[level]))
+    near = counts.withColumn("near", F.coalesce(F.sum("rows").over(order.partitionBy("tree", "block")), F.lit(0)))
+    blocks = _before(counts.groupBy("tree", F.col("block").alias("at")).agg(F.sum("rows").alias("rows")), level + 1)
+    return (near.join(blocks.select("tree", F.col("at").alias("block"), "ahead"), ["tree", "block"])
+            .withColumn("ahead", F.col("near") + F.col("ahead")).drop("block", "near"))
 
 
 def _placed(leaves: DataFrame) -> DataFrame:
     """Leaves (tree, id, digest, ...) with their place in the tree, from 0, and `total`, the tree's leaves."""
     # Null ids come first, in a word of their own.
-    at = F.coalesce(F.shiftright("id", WORD_BITS), F.lit(-(1 << 58)))
+    at = F.coalesce(F.shiftright("id", DIRECTORY_BITS[0]), F.lit(-(1 << 58)))
     leaves = leaves.withColumn("at", at).withColumn("bit", F.coalesce(F.col("id").bitwiseAND(63), F.lit(0)).cast("int"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
     words = stored(leaves.groupBy("tree", "at").agg(F.bit_or(bit).alias("bits"), F.count("*").alias("rows")), "id_bitmap")
     totals = words.groupBy("tree").agg(F.sum("rows").alias("total"))
-    directory = _before(words.select("tree", "at", "rows"), 0).drop("rows").join(totals, "tree")
+    directory = _before(words.select("tree", "at", "rows")).drop("rows").join(totals, "tree")
     found = leaves.join(words.join(directory, ["tree", "at"]), ["tree", "at"])
     # The bits below an id are the ids before it, unless some of the word's ids repeat: those few words are counted row by row.
     single = F.bit_count("bits") == F.col("rows")
