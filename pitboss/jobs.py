@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboss import session as sess
-from pitboss.models import labels, training
-from pitboss.operators import arrivals, chat, floor, history, outcomes, recommend, reports, running
+from pitboss.models import labels, observed_churn, training
+from pitboss.operators import arrivals, chat, drift, event_history, floor, history, outcomes, recommend, reports, running
 from pitboss.operators import features as feat
 from pitboss.operators import player_windows as pw
 from pitboss.plans import dashboard
@@ -307,6 +307,14 @@ def publish_event_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return messages
 
 
+def merge_event_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the landed tables and the raw feed into one history that holds every event once."""
+    bets, orders, charges = _events(spark, base_dir)
+    root = sess.job_dir(spark, "event_history")
+    event_history.merge_events(spark, root, {"gaming": bets, "fnb": orders, "hotel": charges}, src.feed_messages(spark, base_dir))
+    return event_history.event_history(spark, root)
+
+
 # --- stored predictions ----------------------------------------------------------
 
 def replace_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -479,6 +487,18 @@ def score_players(spark: SparkSession, base_dir: str) -> DataFrame:
     return training.score_players(models, mi, newest and newest.window_end)
 
 
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each day's model features have moved from those of the training period."""
+    sess.shared_dir(spark)
+    return drift.feature_drift(_model_input(spark, base_dir))
+
+
+def train_observed_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learn who really stops playing, and score the players of a later week."""
+    sess.shared_dir(spark)
+    return observed_churn.train_observed_churn(*_events(spark, base_dir), sess.job_dir(spark, "observed_churn"))
+
+
 # --- streaming ---------------------------------------------------------------------
 #
 # These jobs read the landed tables as file streams, drain them with an

@@ -3,8 +3,8 @@
 Each feed message carries one JSON object in `value`. Decoding uses a fixed
 schema per topic. A message is bad when `value` is not one complete JSON
 object, when a present, non-null field cannot be read as its declared type
-(text where a number or boolean belongs, a fractional counter), or when `ts`
-is not an ISO-8601 date and time. Missing fields and JSON nulls give NULL;
+(text where a number or boolean belongs, a fractional counter, a number too
+large for a double), or when `ts` is not an ISO-8601 date and time. Missing fields and JSON nulls give NULL;
 unknown fields are ignored. Redeliveries are not merged.
 
 Bad messages are never dropped silently: `quarantine_bad_messages` returns
@@ -14,9 +14,12 @@ exactly one decoded output or the quarantine.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from pitboss import schemas
 
@@ -63,6 +66,8 @@ def _detail(topic: str) -> Column:
     for field in schemas.FEED_FIELDS[topic].fields:
         if field.name != "ts" and not isinstance(field.dataType, StringType):
             wrong = raw[field.name].isNotNull() & typed[field.name].isNull()
+            if isinstance(field.dataType, DoubleType):
+                wrong = wrong | (F.abs(typed[field.name]) == float("inf"))
             detail = detail.when(wrong, F.lit(f"{field.name} is not a {field.dataType.simpleString()}"))
     return detail.otherwise(F.lit("a field cannot be read as its declared type"))
 
@@ -70,12 +75,19 @@ def _detail(topic: str) -> Column:
 def _reason(topic: str, parsed: Column) -> Column:
     """Why a message of `topic` is bad; NULL when it is good."""
     bad_ts = parsed["ts"].isNotNull() & (~parsed["ts"].rlike(ISO_DATETIME) | _ts(parsed).isNull())
-    # More text after the object, or another object, makes the list invalid or longer.
-    objects = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+
+    def length(end: str) -> Column:
+        return F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit(end))), F.lit(0))
+
+    # More text after the object, or another object, makes the list invalid or longer. Where that text closes
+    # the list itself, nothing behind it is read, and one more entry doesn't count.
+    one_object = (length("]") == 1) & (length(",0]") == 2)
+    infinite = reduce(or_, (F.coalesce(F.abs(parsed[f.name]) == float("inf"), F.lit(False))
+                            for f in schemas.FEED_FIELDS[topic].fields if isinstance(f.dataType, DoubleType)))
     return (
         F.when(parsed.isNull(), F.lit("value is empty"))
-        .when(F.coalesce(objects, F.lit(0)) != 1, F.lit("value is not one JSON object"))
-        .when(parsed[_CORRUPT].isNotNull(), _detail(topic))
+        .when(~one_object, F.lit("value is not one JSON object"))
+        .when(parsed[_CORRUPT].isNotNull() | infinite, _detail(topic))
         .when(bad_ts, F.lit("ts is not an ISO-8601 date and time"))
     )
 

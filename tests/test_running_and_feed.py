@@ -129,14 +129,23 @@ def test_bad_messages_are_explained(spark):
         ("gaming", 0, 7, '{"event_id": "f", "session_count": 3.5}'),
         ("gaming", 0, 8, '{"event_id": "g", "won": "true", "ts": "2026-09-02T08:32:49Z"}'),
         ("gaming", 0, 9, '{"event_id": "ok", "ts": "2026-09-02T08:32:49.5-05:00", "extra": "xxxx"}'),
+        ("gaming", 0, 10, '{"event_id": "h"}] trailing'),
+        ("gaming", 0, 11, '{"event_id": "i"}],[{"event_id": "j"}'),
+        ("gaming", 0, 12, '{"event_id": "k"},{"event_id": "l"}'),
+        ("gaming", 0, 13, '{"event_id": "m"},'),
+        ("gaming", 0, 14, '[{"event_id": "n"}]'),
+        ("gaming", 0, 15, '{"event_id": "o", "bet_amount": 1e999}'),
+        ("fnb", 0, 16, '{"event_id": "p", "spend_amount": -1e999}'),
+        ("gaming", 0, 17, ' {"event_id": "ok too, with ] and ,[ in text", "table_id": "]"} '),
     ]
     base = datetime(2026, 9, 2, tzinfo=timezone.utc)
     df = spark.createDataFrame([(t, p, o, base, v) for t, p, o, v in rows], schemas.FEED_MESSAGES)
     reasons = {r["offset"]: r["reason"] for r in feed.quarantine_bad_messages(df).collect()}
-    assert set(reasons) == {1, 2, 3, 4, 5, 6, 7, 8}
+    assert set(reasons) == {*range(1, 9), *range(10, 17)}
+    assert "bet_amount" in reasons[15] and "spend_amount" in reasons[16]
     assert "bet_amount" in reasons[1] and "ts" in reasons[2] and reasons[6] == "unknown topic"
     ok = feed.decode_gaming_messages(df).collect()
-    assert len(ok) == 1 and ok[0]["ts"] == datetime(2026, 9, 2, 13, 32, 49, 500000)
+    assert [r["offset"] for r in ok] == [9, 17] and ok[0]["ts"] == datetime(2026, 9, 2, 13, 32, 49, 500000)
 
 
 def test_publish_then_decode_round_trip(spark, odd_dir):
