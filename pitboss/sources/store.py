@@ -5,14 +5,21 @@ replaced as a whole (predictions, the chat message store) is written as a
 new snapshot folder `snapshot=<sortable id>` beside the earlier ones. Spark
 writes a `_SUCCESS` marker when a snapshot's write commits; readers take the
 newest committed snapshot, so a failed or half-written replacement never
-hides the previous rows. Old snapshots stay for audit and are removed by an
-ordinary retention job.
+hides the previous rows.
+
+Readers look for the newest committed folder first and never at what it
+replaces, so they don't slow down as a live store ages. A live process also
+removes what it wrote itself and has since replaced, except for the newest few
+folders, which may still be being read. What other runs wrote stays for a
+retention job.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,19 +35,38 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_snapshots(spark: SparkSession, path: str) -> list[str]:
-    """Paths of the committed snapshots under `path`, oldest first."""
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder's write has finished."""
+    fs, path = _fs(spark, f"{folder}/_SUCCESS")
+    return bool(fs.exists(path))
+
+
+def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """The folders under `path` whose names begin with `prefix`, committed or not, newest first."""
     fs, root = _fs(spark, path)
     if not fs.exists(root):
         return []
+    # One text with all paths: asking the JVM for each folder takes seconds where there are thousands.
     jvm = spark.sparkContext._jvm
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(status.getPath().toString())
-    return sorted(found)
+    listed = jvm.scala.runtime.ScalaRunTime.stringOf(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(root)))
+    names = re.findall(rf"/({re.escape(prefix)}[\w-]+)(?=, |\)$)", listed)
+    return [f"{path.rstrip('/')}/{name}" for name in sorted(names, reverse=True)]
+
+
+def committed_snapshots(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the committed snapshots under `path`, oldest first."""
+    return [f for f in reversed(_folders(spark, path, SNAPSHOT_PREFIX)) if is_committed(spark, f)]
+
+
+# Folders that this process made, oldest first, by store: only these are ever removed.
+_MADE: dict[str, list[str]] = defaultdict(list)
+
+
+def _retire(spark: SparkSession, path: str, folders: list[str]) -> None:
+    for folder in folders:
+        fs, target = _fs(spark, folder)
+        fs.delete(target, True)
+        _MADE[path].remove(folder)
 
 
 def _new_snapshot(path: str) -> str:
@@ -48,21 +74,27 @@ def _new_snapshot(path: str) -> str:
     return f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_snapshot(df: DataFrame, path: str) -> str:
-    """Write `df` as the newest snapshot under `path`; returns its folder."""
+def write_snapshot(df: DataFrame, path: str, keep: int | None = None) -> str:
+    """Write `df` as the newest snapshot under `path`; returns its folder.
+
+    With `keep`, of the snapshots that this process wrote only so many newest stay.
+    """
     target = _new_snapshot(path)
     df.write.mode("errorifexists").parquet(target)
+    if keep:
+        _MADE[path].append(target)
+        _retire(df.sparkSession, path, _MADE[path][:-keep])
     return target
 
 
 def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """The newest committed snapshot under `path` (empty with `schema` when none)."""
-    snaps = committed_snapshots(spark, path)
-    if not snaps:
+    newest = next((f for f in _folders(spark, path, SNAPSHOT_PREFIX) if is_committed(spark, f)), None)
+    if newest is None:
         if schema is None:
             raise FileNotFoundError(f"no committed snapshot under {path}")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(snaps[-1])
+    return spark.read.parquet(newest)
 
 
 def replace_predictions(batch: DataFrame, path: str) -> bool:
@@ -121,7 +153,11 @@ def bucket_of(key: str, buckets: int | None = None):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets or BUCKETS)).cast("int")
 
 
-def _write_bucketed(df: DataFrame, target: str, bucket_key: str | None, buckets: int | None) -> None:
+def _write_bucketed(df: DataFrame, path: str, name: str, bucket_key: str | None, buckets: int | None) -> None:
+    target = f"{path.rstrip('/')}/{name}"
+    fs, folder = _fs(df.sparkSession, target)
+    if not fs.exists(folder):
+        _MADE[path].append(target)
     if bucket_key is None:
         df.write.mode("overwrite").parquet(target)
         return
@@ -134,36 +170,22 @@ def _write_bucketed(df: DataFrame, target: str, bucket_key: str | None, buckets:
 def write_version(df: DataFrame, path: str, batch_id: int, bucket_key: str | None = None,
                   buckets: int | None = None) -> None:
     """Write the rows a micro-batch changed as version `batch_id` of a store."""
-    _write_bucketed(df, f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id):012d}", bucket_key, buckets)
+    _write_bucketed(df, path, f"{BATCH_COLUMN}={int(batch_id):012d}", bucket_key, buckets)
 
 
-def _committed(spark: SparkSession, path: str, prefix: str, with_data: bool = False) -> list[tuple[int, str]]:
-    """(id, path) of the committed folders under `path` named `prefix<id>`.
+def _id(folder: str) -> int:
+    return int(folder.rsplit("=", 1)[1])
 
-    With `with_data`, folders that committed no data (an empty micro-batch)
-    are left out, so readers never have to infer a schema from nothing.
-    """
-    fs, root = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    jvm = spark.sparkContext._jvm
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith(prefix):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        if with_data and not any(not c.getPath().getName().startswith(("_", "."))
-                                 for c in fs.listStatus(status.getPath())):
-            continue
-        out.append((int(name[len(prefix):]), status.getPath().toString()))
-    return sorted(out)
+
+def _has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a committed folder holds any rows; an empty micro-batch leaves no schema to read."""
+    fs, path = _fs(spark, folder)
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(path))
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
     """The version folders of a versioned store whose writes committed."""
-    return [p for _, p in _committed(spark, path, f"{BATCH_COLUMN}=")]
+    return [f for f in reversed(_folders(spark, path, f"{BATCH_COLUMN}=")) if is_committed(spark, f)]
 
 
 def _touched_buckets(spark: SparkSession, folders: list[str], touched: DataFrame) -> Column:
@@ -189,15 +211,16 @@ def read_current(spark: SparkSession, path: str, key: list[str], schema=None, to
     committed is read, and with `with_own` also its own version.
     """
     limit = float("inf") if batch_id is None else batch_id
-    bases = [x for x in _committed(spark, path, BASE_PREFIX) if x[0] < limit]
-    base_id = bases[-1][0] if bases else -1
-    versions = [p for i, p in _committed(spark, path, f"{BATCH_COLUMN}=", with_data=True)
-                if i > base_id and (i < limit or with_own and i == limit)]
+    # Only the newest usable base and what came after it are looked at, however many older folders there are.
+    base = next((f for f in _folders(spark, path, BASE_PREFIX) if _id(f) < limit and is_committed(spark, f)), None)
+    base_id = _id(base) if base else -1
+    versions = [f for f in _folders(spark, path, f"{BATCH_COLUMN}=")
+                if _id(f) > base_id and (_id(f) < limit or with_own and _id(f) == limit)]
+    versions = [f for f in reversed(versions) if is_committed(spark, f) and _has_data(spark, f)]
     parts, folders = [], list(versions)
-    if bases and bases[-1] in _committed(spark, path, BASE_PREFIX, with_data=True):
-        folders.append(bases[-1][1])
-        base = spark.read.option("basePath", bases[-1][1]).parquet(bases[-1][1])
-        parts.append(base.withColumn(BATCH_COLUMN, F.lit(base_id).cast("long")))
+    if base and _has_data(spark, base):
+        folders.append(base)
+        parts.append(spark.read.option("basePath", base).parquet(base).withColumn(BATCH_COLUMN, F.lit(base_id).cast("long")))
     if versions:
         later = spark.read.option("basePath", path).parquet(*versions)
         parts.append(later.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long")))
@@ -221,7 +244,12 @@ def compact(spark: SparkSession, path: str, key: list[str], batch_id: int, bucke
     """Write the current table as of `batch_id` as a new base of the store.
 
     Safe to repeat: a retried compaction rewrites the same base folder, and
-    readers use a base only once its write has committed.
+    readers use a base only once its write has committed. The previous base and
+    all that followed it stay, for readers that began before; what this process
+    wrote before that base is removed.
     """
+    previous = next((_id(f) for f in _folders(spark, path, BASE_PREFIX) if _id(f) < batch_id and is_committed(spark, f)), None)
     current = read_current(spark, path, key, batch_id=batch_id, with_own=True)
-    _write_bucketed(current, f"{path.rstrip('/')}/{BASE_PREFIX}{int(batch_id):012d}", bucket_key, buckets)
+    _write_bucketed(current, path, f"{BASE_PREFIX}{int(batch_id):012d}", bucket_key, buckets)
+    if previous is not None:
+        _retire(spark, path, [f for f in _MADE[path] if _id(f) < previous or _id(f) == previous and f"/{BATCH_COLUMN}=" in f])

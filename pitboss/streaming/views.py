@@ -11,9 +11,8 @@ the same folder), then recomputes only what those rows can change:
   headline roll-ups over the current feature store;
 * floor side: the latest window of the tables touched, and the limit advice
   for the floor;
-* scoring: new predictions for the players touched, the other players'
-  predictions carried forward, stored as a new snapshot, and the
-  recommendations refreshed on them.
+* scoring: new predictions for the players touched, which replace these
+  players' earlier ones, and the recommendations refreshed on them.
 
 Streams restart from their checkpoint folder; with the idempotent batch
 folders nothing is lost or counted twice.
@@ -149,11 +148,14 @@ PLAYER_STORES = {
     "features": WINDOW_KEY,
     "radar": ["player_id"],
     "rollup_parts": ROLLUP_KEY,
+    "predictions": ["player_id"],
     "recommendations": WINDOW_KEY,
 }
 
 # Micro-batches between compactions of the versioned stores.
 COMPACT_EVERY = 20
+# Older reports stay for so many cycles, for those who still read them.
+KEEP_SNAPSHOTS = 20
 
 
 def _compact_due(batch_id: int, every: int | None) -> bool:
@@ -182,8 +184,8 @@ def player_views_batch(spark: SparkSession, changed: DataFrame, batch_id: int, p
         store.write_version(_parts_changes(spark, scored, affected, paths, batch_id), paths.rollup_parts, batch_id,
                             bucket_key="player_id")
         parts = store.read_current(spark, paths.rollup_parts, ROLLUP_KEY, batch_id=batch_id, with_own=True)
-        store.write_snapshot(theo_by_tier_from_parts(parts), paths.theo_by_tier)
-        store.write_snapshot(dashboard_stats_from_parts(parts), paths.dashboard_stats)
+        store.write_snapshot(theo_by_tier_from_parts(parts), paths.theo_by_tier, KEEP_SNAPSHOTS)
+        store.write_snapshot(dashboard_stats_from_parts(parts), paths.dashboard_stats, KEEP_SNAPSHOTS)
         if _compact_due(batch_id, COMPACT_EVERY if compact_every is None else compact_every):
             for name in ("windows", "features", "radar", "rollup_parts"):
                 store.compact(spark, getattr(paths, name), PLAYER_STORES[name], batch_id, bucket_key="player_id")
@@ -300,7 +302,7 @@ def run_floor_views(gaming: DataFrame, dim: DataFrame, root: str, trigger: Mappi
                 store.compact(spark, f"{root}/activity", TABLE_WINDOW_KEY, batch_id)
                 store.compact(spark, f"{root}/table_latest", ["table_id"], batch_id)
             latest = store.read_current(spark, f"{root}/table_latest", ["table_id"], batch_id=batch_id, with_own=True)
-            store.write_snapshot(floor.table_recommendations(dim, latest), f"{root}/table_recommendations")
+            store.write_snapshot(floor.table_recommendations(dim, latest), f"{root}/table_recommendations", KEEP_SNAPSHOTS)
         finally:
             batch.unpersist()
 
@@ -326,9 +328,9 @@ def run_scoring(gaming: DataFrame, fnb: DataFrame, hotel: DataFrame, models: dic
                 minutes: int = config.WINDOW_MINUTES) -> StreamingQuery:
     """The closed loop: windows, features, scores, stored predictions, recommendations.
 
-    Each cycle scores the players whose windows changed, carries the other
-    stored predictions forward, stores the result as the new predictions and
-    refreshes the recommendations. A cycle with no changes stores nothing.
+    Each cycle scores the players whose windows changed, replaces their stored
+    predictions and refreshes the recommendations. The other players' rows stay
+    as they are and aren't written again. A cycle with no changes stores nothing.
     Live jobs pass `trigger={"processingTime": "10 seconds"}`.
     """
     spark = gaming.sparkSession
@@ -341,14 +343,13 @@ def run_scoring(gaming: DataFrame, fnb: DataFrame, hotel: DataFrame, models: dic
         try:
             as_of = datetime.now(timezone.utc).replace(microsecond=0)
             fresh = training.score_players(models, scored.select(*feat.MODEL_INPUT_COLUMNS), as_of).persist()
-            previous = store.read_predictions(spark, paths.predictions)
-            carried = previous.join(fresh.select("player_id"), "player_id", "left_anti")
-            store.replace_predictions(carried.unionByName(fresh), paths.predictions)
+            store.write_version(fresh, paths.predictions, batch_id, bucket_key="player_id")
             # Only the touched players' recommendations change: new scores on new features.
             recs = recommend.actionable_recommendations(fresh, scored)
             store.write_version(recs, paths.recommendations, batch_id, bucket_key="player_id")
             if _compact_due(batch_id, COMPACT_EVERY):
-                store.compact(spark, paths.recommendations, WINDOW_KEY, batch_id, bucket_key="player_id")
+                for name in ("predictions", "recommendations"):
+                    store.compact(spark, getattr(paths, name), PLAYER_STORES[name], batch_id, bucket_key="player_id")
             fresh.unpersist()
         finally:
             scored.unpersist()
@@ -363,5 +364,5 @@ def current_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_predictions(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_predictions(spark, PlayerViewPaths(root).predictions).select(
+    return store.read_current(spark, PlayerViewPaths(root).predictions, ["player_id"], schema=schemas.PREDICTIONS).select(
         *[f.name for f in schemas.PREDICTIONS.fields])

@@ -175,7 +175,7 @@ def test_compacted_stores_read_the_same(spark, small_dir, landing, monkeypatch):
     for name in ("bets", "fnb_orders", "hotel_charges"):
         _land_slices(small_dir, landing, name, SLICES)
     _drain(sv.run_player_views(*_streams(spark, landing), root))
-    assert store._committed(spark, sv.PlayerViewPaths(root).features, store.BASE_PREFIX)
+    assert store._folders(spark, sv.PlayerViewPaths(root).features, store.BASE_PREFIX)
     assert_same(sv.current_features(spark, root), small_dir, feat.SCORED_FEATURES_SQL)
     assert_same(sv.current_radar(spark, root), small_dir, feat.HIGH_ROLLER_RADAR_SQL)
     from pitboss.operators import reports
@@ -184,7 +184,7 @@ def test_compacted_stores_read_the_same(spark, small_dir, landing, monkeypatch):
 
     floor_root = tempfile.mkdtemp(prefix="pitboss-compact-floor-")
     _drain(sv.run_floor_views(_stream(spark, landing, "bets"), src.floor_tables(spark, small_dir), floor_root))
-    assert store._committed(spark, f"{floor_root}/table_latest", store.BASE_PREFIX)
+    assert store._folders(spark, f"{floor_root}/table_latest", store.BASE_PREFIX)
     assert_same(store.read_latest(spark, f"{floor_root}/table_recommendations"), small_dir,
                 floor.TABLE_RECOMMENDATIONS_SQL)
 
