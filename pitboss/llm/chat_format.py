@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitboss.llm.expressions import total
-
 TURN_START, TURN_END, LINE_BREAK = "<s>", "</s>", "<n>"
 ANSWERING_ROLE = "assistant"
+DIGEST_KEY = ("conv_id", "n_turns", "turns_sha256", "formatted_chars")
 # What follows the first bracket of the control strings <s> </s> <n> [INST] [/INST] <<SYS>> <</SYS>>.
 CONTROL_TAIL = r"(/?(?:s>|n>|INST\]|SYS>>))"
 
@@ -54,15 +53,17 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     return grouped.select("conv_id", F.array_join("pieces.piece", "").alias("text"), "examples")
 
 
-def _example_chars(example: Column) -> Column:
-    return example.loss_end + len(TURN_END)
+def _each_example(formatted: DataFrame) -> DataFrame:
+    """One row for each example; a conversation without any has one row whose place is null."""
+    each = formatted.withColumn("example", F.explode_outer("examples"))
+    kept = [c for c in formatted.columns if c not in ("text", "examples")]
+    return each.select(*kept, "example.place", F.substring("text", F.lit(1), F.col("example").loss_end + len(TURN_END)).alias("text"),
+                       "example.loss_start", "example.loss_end")
 
 
 def training_examples(formatted: DataFrame) -> DataFrame:
     """One row for each example: conv_id, place, text (of all turns up to it), loss_start, loss_end."""
-    each = formatted.select("conv_id", "text", F.explode("examples").alias("example"))
-    return each.select("conv_id", "example.place", F.substring("text", F.lit(1), _example_chars(F.col("example"))).alias("text"),
-                       "example.loss_start", "example.loss_end")
+    return _each_example(formatted.select("conv_id", "text", "examples")).where("place is not null")
 
 
 def read_turns(text: Column) -> Column:
@@ -78,13 +79,16 @@ def format_digest(formatted: DataFrame) -> DataFrame:
     """Lengths and SHA-256 digests of what a reader of the formatted conversations gets back.
 
     turns_sha256 covers role and text of every turn, each followed by a line
-    break; loss_sha256 covers the words to be learned, in order.
+    break; loss_sha256 covers the words to be learned, taken from each training
+    example in order.
     """
-    learned = F.transform("examples", lambda e: unescape(F.substring(F.col("text"), e.loss_start + 1, e.loss_end - e.loss_start)))
-    read = formatted.select("conv_id", "text", read_turns(F.col("text")).alias("turns"), F.array_join(learned, "").alias("learned"),
-                            F.size("examples").cast("bigint").alias("n_examples"),
-                            total(F.transform("examples", lambda e: _example_chars(e).cast("bigint"))).alias("example_chars"))
-    turns = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
-    return read.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
-                       F.char_length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
-                       F.char_length("text").cast("bigint").alias("formatted_chars"), "n_examples", "example_chars")
+    joined = F.array_join(F.transform(read_turns(F.col("text")), lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    whole = formatted.select("conv_id", F.size(read_turns(F.col("text"))).cast("bigint").alias("n_turns"), F.sha2(joined, 256).alias("turns_sha256"),
+                             F.char_length("text").cast("bigint").alias("formatted_chars"), "text", "examples")
+    own = unescape(F.substring(F.col("text"), F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
+    # Examples stay in the task of their conversation, so only the words to be learned are brought together.
+    grouped = _each_example(whole).select(*DIGEST_KEY, "place", own.alias("own"), F.char_length("text").cast("bigint").alias("chars")).groupBy(
+        *DIGEST_KEY).agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "own"))).own, "").alias("learned"),
+                         F.count("place").alias("n_examples"), F.coalesce(F.sum("chars"), F.lit(0)).alias("example_chars"))
+    return grouped.select("conv_id", "n_turns", "turns_sha256", F.char_length("learned").cast("bigint").alias("loss_chars"),
+                          F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars", "n_examples", "example_chars")

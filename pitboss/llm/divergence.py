@@ -23,8 +23,6 @@ MIN_COMPARED_WORDS = 40
 MAX_CLASS_DISTANCE = 0.28
 MAX_WORD_DISTANCE = 0.4
 COMMON_WORDS = 16
-# Common words are looked for among words of up to this many bytes: grammar words are short.
-COMMON_WORD_BYTES = 4
 # Counted apart; all other characters of words form one more class, and the spaces another.
 CHARACTER_CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{Nd}", "stop": r".,;:!?'\x22()\-", "symbol": SYMBOLS}
 
@@ -70,12 +68,10 @@ def distance(a: Column, b: Column) -> Column:
 
 
 def common_words(docs: DataFrame) -> DataFrame:
-    """(lang, common: hashes of the most frequent short words of each language, as written), over all documents."""
-    short = words_of(F.regexp_replace("text", f"[^{SPACE_CLASS}]{{{COMMON_WORD_BYTES + 1},}}", ""))
-    counts = docs.select("lang", F.explode(short).alias("word")).groupBy("lang", "word").count()
+    """(lang, common: hashes of the most frequent words of each language, as written), over all documents."""
+    counts = docs.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").count()
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    return (counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= COMMON_WORDS)
+    return (counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= COMMON_WORDS)
             .groupBy("lang").agg(F.sort_array(F.collect_list(F.xxhash64("word"))).alias("common")))
 
 

@@ -184,6 +184,28 @@ def test_reparameterised_question_is_found_only_with_consistent_slots(spark):
     assert {(r.doc_id, r.item_id, r.changed_slots > 0) for r in leaks.collect()} == {(1, 1, True), (4, 1, False)}
 
 
+def test_question_with_new_names_at_sentence_starts(spark):
+    """Made-up questions; `They` also begins sentences, but is an ordinary word."""
+    item = "Mary has 12 apples. Mary gives 5 apples to Tom. They eat what they have, and then they count the rest. How many apples does Mary have now?"
+    renamed = item.replace("Mary", "Olga").replace("12", "31").replace("Tom", "Karim")
+    docs = [renamed, "An introduction. " + renamed + " And more.", item.lower(), renamed.replace("Olga gives", "Irina gives"), "Mary has apples. They eat them."]
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                          spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id: r.changed_slots for r in found.where("doc_id <> 2").collect()} == {0: 5, 1: 5}
+    assert decontaminate.ordinary_words(spark.createDataFrame([(item,), (None,)], "text string")) == ["they"]
+
+
+def test_short_items_are_found_at_every_place(spark):
+    """Against a search for the exact words in plain Python, on made-up texts."""
+    draw = random.Random(9)
+    items = [" ".join(draw.choices("abcdefgh", k=n)) for n in (4, 5, 5, 6, 7, 20) for _ in range(4)]
+    docs = [" ".join([*draw.choices("xyz", k=i % 7), item, *draw.choices("xyz", k=i % 5)]) for i, item in enumerate(items * 3)]
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                          spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    exact = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if f" {item} " in f" {doc} " and len(item.split()) >= 5}
+    assert {(r.doc_id, r.item_id) for r in found.where("coverage = 1").collect()} == exact
+
+
 def test_urls_against_every_rule(spark):
     rules = [url_rules.Rule("org", "/", "allow"), url_rules.Rule("a.org", "/x", "block"), url_rules.Rule("a.org", "/x/y", "allow"),
              url_rules.Rule("b.a.org", "/", "block")]
@@ -203,9 +225,21 @@ def test_quality_counts(docs, texts):
         windows = Counter(tuple(w[k:k + 5]) for k in range(len(w) - 4))
         covered = {j for k in range(len(w) - 4) if windows[tuple(w[k:k + 5])] > 1 for j in range(k, k + 5)}
         assert (found[i].n_words, found[i].word_chars, found[i].n_repeat_words) == (len(w), sum(map(len, w)), len(covered))
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (found[i].n_symbols, found[i].n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)))
+        assert found[i].base_failed == (len(w) < 10 or 100 * len(covered) > 20 * len(w))
     assert not found[0].kept and divergence.quality_rules(docs.limit(0)).count() == 0
 
 
+def test_common_words_may_be_long(spark):
+    """Made-up words of more than four bytes are the most frequent ones of their language."""
+    text = " ".join(["नमस्ते"] * 9 + ["considerable"] * 5 + [f"w{i}" for i in range(40)])
+    words = divergence.common_words(spark.createDataFrame([("x", text), ("x", None), ("y", "")], "lang string, text string"))
+    wanted = spark.createDataFrame([("नमस्ते",), ("considerable",)], "word string").selectExpr("xxhash64(word) h").collect()
+    (found,) = words.collect()
+    assert found.lang == "x" and {r.h for r in wanted} < set(found.common) and len(found.common) == divergence.COMMON_WORDS
+
+
 def test_language_held_out_accuracy_and_odd_texts(spark, mid_dir):
     table = spark.read.parquet(f"{mid_dir}/documents.parquet")
     found = language_id.identify_languages(spark, mid_dir).join(table, "doc_id").where("held_out").collect()
