@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboss.llm.expressions import small
-from pitboss.llm.graph import saved
+from pitboss.llm.graph import saved, stored
 from pitboss.llm.near_dedup import MAX_BROADCAST_IDS
 from pitboss.llm.words import SHINGLE_WORDS, Words, constants, mix, shingles, split_words
 
@@ -41,6 +41,9 @@ RUN_AGREE = 41
 # So many words can be put in or left out within a run of at most twice RUN that stays similar.
 MAX_DRIFT = 15
 PLACE_BITS = np.uint64(28)
+BLOCK_BYTES = 16 << 20
+# Bits that tell cells apart within one part of their table; parts grow in number with the corpus. A chance match costs one comparison.
+KEY_BITS = 32
 
 
 def window_minima(values: np.ndarray, width: int = RUN) -> np.ndarray:
@@ -87,27 +90,94 @@ def whole_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[inside], mix(key[inside]), start[inside] - first[text[inside]]
 
 
-def _cells_near(keys: tuple[int, int] | None):
-    """Cells of doc_id, text; where a row names places (near), only those that may hold one."""
-    finders = [partial(cells, factors=x) for x in constants(keys[0] * keys[1], seed=5).reshape(keys)] if keys else [whole_runs]
+def _cells_of(docs: pa.Table, finders: list, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, cell, place) of all cells of doc_id, text; where a row names places (near), only of those that may hold one.
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = batch.column("near")
-            for words in split_words(batch.column("text")):
-                known = {i: np.append(np.sort(near[words.row + i].values.to_numpy()), np.iinfo(np.int64).max)
-                         for i in range(len(words.offsets) - 1) if near[words.row + i].is_valid}
-                for finder in finders:
-                    text, key, place = finder(words)
-                    keep = np.ones(len(text), bool)
-                    for i, places in known.items():
-                        own = slice(*np.searchsorted(text, [i, i + 1]))
-                        keep[own] = places[np.searchsorted(places, place[own])] < place[own] + RUN
-                    yield pa.record_batch([pa.array(key[keep].view(np.int64)), batch.column("doc_id").take(pa.array(words.row + text[keep])),
-                                           pa.array(place[keep])], names=["cell", "doc_id", "place"])
+    bits: how many bits of their hash tell cells apart.
+    """
+    rows, cells_found, places_found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    docs = docs.combine_chunks()
+    near = docs["near"].chunk(0) if docs.num_rows else None
+    for words in split_words(docs["text"].chunk(0)) if docs.num_rows else ():
+        known = {i: np.append(np.sort(near[words.row + i].values.to_numpy()), np.iinfo(np.int64).max)
+                 for i in range(len(words.offsets) - 1) if near[words.row + i].is_valid}
+        for finder in finders:
+            text, key, place = finder(words)
+            keep = np.ones(len(text), bool)
+            for i, places in known.items():
+                own = slice(*np.searchsorted(text, [i, i + 1]))
+                keep[own] = places[np.searchsorted(places, place[own])] < place[own] + RUN
+            rows.append(words.row + text[keep])
+            cells_found.append(key[keep] >> np.uint64(64 - bits))
+            places_found.append(place[keep])
+    return np.concatenate(rows), np.concatenate(cells_found), np.concatenate(places_found)
+
+
+def _keys(finders: list, parts_log2: int):
+    """One row for each part of the table of cells: the block's different cells there, and which of them several of its documents have."""
+    def ask(docs: pa.Table) -> pa.Table:
+        row, cell, _ = _cells_of(docs, finders, KEY_BITS + parts_log2)
+        ids = docs["doc_id"].to_numpy()[row]
+        order = np.lexsort((ids, cell))
+        cell, ids = cell[order], ids[order]
+        begins = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])[:len(cell)])
+        several = ids[begins] != ids[np.append(begins[1:], len(ids)) - 1] if len(ids) else np.zeros(0, bool)
+        cell = cell[begins]
+        used, first = np.unique(cell >> np.uint64(KEY_BITS), return_index=True)
+        spans = list(zip(first, np.append(first[1:], len(cell))))
+        low = cell.astype(np.uint32)
+        return pa.table({"part": pa.array(used.astype(np.int64)), "block": pa.array(np.full(len(used), docs["block"][0].as_py(), np.int64)),
+                         "keys": pa.array([low[i:j].tobytes() for i, j in spans], pa.binary()),
+                         "several": pa.array([np.packbits(several[i:j]).tobytes() for i, j in spans], pa.binary())})
+    return ask
+
+
+def _flags(column: pa.ChunkedArray, sizes: list[int]) -> np.ndarray:
+    bits = [np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(column.to_pylist(), sizes)]
+    return np.concatenate([np.zeros(0, np.uint8), *bits]).astype(bool)
+
+
+def _repeated(asked: pa.Table) -> pa.Table:
+    """For every block, which of the cells that it sent are also elsewhere; in the order in which it sent them."""
+    keys = [np.frombuffer(x, np.uint32) for x in asked["keys"].to_pylist()]
+    sizes = [len(x) for x in keys]
+    _, at, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    known = count > 1
+    known[at[_flags(asked["several"], sizes)]] = True
+    pieces = np.split(known[at], np.cumsum(sizes)[:-1])
+    return pa.table({"of_block": asked["block"], "part": asked["part"], "size": pa.array(sizes, pa.int64()),
+                     "known": pa.array([np.packbits(x).tobytes() for x in pieces], pa.binary())})
+
+
+def _members(finders: list, parts_log2: int):
+    """The block's cells that other documents have too."""
+    def find(docs: pa.Table, replies: pa.Table) -> pa.Table:
+        row, cell, place = _cells_of(docs, finders, KEY_BITS + parts_log2)
+        replies = replies.sort_by("part")
+        known = np.unique(cell)[_flags(replies["known"], replies["size"].to_pylist())]
+        keep = np.isin(cell, known)
+        return pa.table({"cell": pa.array(cell[keep].view(np.int64)), "doc_id": docs["doc_id"].take(pa.array(row[keep])), "place": pa.array(place[keep])})
     return find
 
 
+def shared_cells(docs: DataFrame, keys: tuple[int, int] | None) -> DataFrame:
+    """(cell, doc_id, place) of every cell that at least two documents of `docs` (doc_id, text, near) have.
+
+    Documents fall into blocks of a few megabytes. Each sends its cells, packed,
+    to the part of the table that their hash belongs to, and learns which are
+    repeated; only these become rows.
+    """
+    finders = [partial(cells, factors=x) for x in constants(keys[0] * keys[1], seed=5).reshape(keys)] if keys else [whole_runs]
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    parts_log2 = int(blocks - 1).bit_length()
+    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)))
+    asked = dealt.groupBy("block").applyInArrow(_keys(finders, parts_log2), "part long, block long, keys binary, several binary")
+    replies = asked.groupBy("part").applyInArrow(_repeated, "of_block long, part long, size long, known binary")
+    return (dealt.groupBy("block").cogroup(replies.groupBy("of_block"))
+            .applyInArrow(_members(finders, parts_log2), "cell long, doc_id long, place long"))
+
+
 class Places:
     """The shingles of a text, to be looked up by value near a place."""
 
@@ -200,18 +270,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     looked_at, found = texts.withColumn("near", F.lit(None).cast("array<bigint>")), None
     for keys in PASSES:
-        places = looked_at.mapInArrow(_cells_near(keys), "cell long, doc_id long, place long")
-        # What is joined by cell is saved first: Spark splits a common cell over tasks only if both sides are plainly shuffled.
-        shared = saved(places.groupBy("cell").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("high"))
-                       .where("source_id < high").drop("high"))
-        members = saved(places.join(shared, "cell"))
-        first = saved(members.where("doc_id = source_id").groupBy("cell").agg(F.min("place").alias("source_place")))
-        later = members.where("doc_id > source_id")
-        pairs = saved(later.join(first, "cell").groupBy("doc_id", "source_id")
-                      .agg(F.collect_set(F.col("place") - F.col("source_place")).alias("shifts")))
-        ids = small(pairs.select("doc_id").union(pairs.select("source_id")).distinct(), MAX_BROADCAST_IDS)
-        known = texts.join(ids, "doc_id", "left_semi")
-        spans = saved(pairs.join(known, "doc_id").join(known.toDF("source_id", "source_text"), "source_id")
+        # What is joined by cell is stored first: Spark splits a common cell over tasks only if both sides are plainly shuffled.
+        places = stored(shared_cells(looked_at, keys), "shared_cells")
+        first = stored(places.groupBy("cell").agg(F.min("doc_id").alias("source_id"), F.min_by("place", F.struct("doc_id", "place")).alias("source_place")), "first_places")
+        later = places.join(first, "cell").where("doc_id > source_id")
+        pairs = saved(later.groupBy("doc_id", "source_id").agg(F.collect_set(F.col("place") - F.col("source_place")).alias("shifts")))
+        known, sources = (texts.join(small(pairs.select(F.col(c).alias("doc_id")).distinct(), MAX_BROADCAST_IDS), "doc_id", "left_semi")
+                          for c in ("doc_id", "source_id"))
+        spans = saved(pairs.join(known, "doc_id").join(sources.toDF("source_id", "source_text"), "source_id")
                       .select("doc_id", "source_id", "shifts", "text", "source_text")
                       .mapInArrow(span_batches, "doc_id long, first_word long, end_word long, source_id long, source_word long, agreement double"))
         found = spans if found is None else found.unionAll(spans)
@@ -220,7 +286,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                            .where(~F.coalesce(F.exists("spans", lambda s: (s.first_word <= F.col("place")) & (F.col("place") < s.end_word)), F.lit(False)))
                            .select("cell").distinct())
         # The first document counts too: it may have the cell at several places, of which only one was compared.
-        near = saved(members.join(open_cells, "cell", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("near")))
+        near = saved(places.join(open_cells, "cell", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("near")))
         if keys is None or near.isEmpty():
             break
         looked_at = texts.join(small(near.select("doc_id"), MAX_BROADCAST_IDS), "doc_id", "left_semi").join(near, "doc_id")
