@@ -18,6 +18,7 @@ last with the whole run as the key, instead of comparing all texts of the cell.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from functools import partial
 
@@ -40,6 +41,8 @@ PASSES = ((6, 2), (14, 5), None)
 RUN_AGREE = 41
 # So many words can be put in or left out within a run of at most twice RUN that stays similar.
 MAX_DRIFT = 15
+# Shifts of texts that share more pairs of equal shingles (by repeating themselves) are all tried without counting them first.
+MOST_MATCHES = 1 << 20
 PLACE_BITS = np.uint64(28)
 BLOCK_BYTES = 16 << 20
 # Bits that tell cells apart within one part of their table; parts grow in number with the corpus. A chance match costs one comparison.
@@ -118,11 +121,13 @@ def _keys(finders: list, parts_log2: int):
     def ask(docs: pa.Table) -> pa.Table:
         row, cell, _ = _cells_of(docs, finders, KEY_BITS + parts_log2)
         ids = docs["doc_id"].to_numpy()[row]
-        order = np.lexsort((ids, cell))
+        order = np.argsort(cell, kind="stable")
         cell, ids = cell[order], ids[order]
-        begins = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])[:len(cell)])
-        several = ids[begins] != ids[np.append(begins[1:], len(ids)) - 1] if len(ids) else np.zeros(0, bool)
-        cell = cell[begins]
+        new = np.append(True, cell[1:] != cell[:-1])[:len(cell)]
+        number = np.cumsum(new) - 1
+        several = np.zeros(new.sum(), bool)
+        several[number[1:][~new[1:] & (ids[1:] != ids[:-1])]] = True
+        cell = cell[new]
         used, first = np.unique(cell >> np.uint64(KEY_BITS), return_index=True)
         spans = list(zip(first, np.append(first[1:], len(cell))))
         low = cell.astype(np.uint32)
@@ -185,11 +190,27 @@ class Places:
         self.known, rank = np.unique(values, return_inverse=True)
         self.order = np.sort(rank << int(PLACE_BITS) | np.arange(len(values)))
 
-    def nearest(self, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(index, place, distance) of each value that lies here at most MAX_DRIFT from its wanted place; no place is given twice."""
+    def ranks(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(index, rank here) of those values that occur here at all."""
         rank = np.minimum(np.searchsorted(self.known, values), len(self.known) - 1)
-        index = np.flatnonzero((self.known[rank] == values) & (wanted >= -MAX_DRIFT) & (wanted < len(self.order) + MAX_DRIFT))
-        rank, wanted = rank[index], wanted[index]
+        index = np.flatnonzero(self.known[rank] == values)
+        return index, rank[index]
+
+    def promising(self, index: np.ndarray, rank: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+        """The shifts near which at least RUN_AGREE equal shingles lie."""
+        first, end = (np.searchsorted(self.order, r << int(PLACE_BITS)) for r in (rank, rank + 1))
+        if (end - first).sum() > MOST_MATCHES:
+            return shifts
+        at = np.arange((end - first).sum()) + np.repeat(first - np.append(0, np.cumsum(end - first)[:-1]), end - first)
+        apart = np.sort(np.repeat(index, end - first) - (self.order[at] & ((1 << int(PLACE_BITS)) - 1)))
+        near = np.searchsorted(apart, shifts + MAX_DRIFT, "right") - np.searchsorted(apart, shifts - MAX_DRIFT)
+        return shifts[near >= RUN_AGREE]
+
+    def nearest(self, index: np.ndarray, rank: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
+        """(index, place) of each value that lies here close to index - shift; no place is given twice."""
+        wanted = index - shift
+        inside = (wanted >= -MAX_DRIFT) & (wanted < len(self.order) + MAX_DRIFT)
+        index, rank, wanted = index[inside], rank[inside], wanted[inside]
         after = np.searchsorted(self.order, (rank << int(PLACE_BITS)) + np.maximum(wanted, 0))
         place, distance = np.zeros(len(index), np.int64), np.full(len(index), MAX_DRIFT + 1)
         for at in (after, after - 1):
@@ -197,23 +218,19 @@ class Places:
             here = found & ((1 << int(PLACE_BITS)) - 1)
             closer = (found >> int(PLACE_BITS) == rank) & (np.abs(here - wanted) < distance)
             place[closer], distance[closer] = here[closer], np.abs(here - wanted)[closer]
-        order = np.lexsort((distance, place))
-        order = order[distance[order] <= MAX_DRIFT]
+        order = np.flatnonzero(distance <= MAX_DRIFT)
+        order = order[np.lexsort((distance[order], place[order]))]
         order = np.sort(order[np.append(True, np.diff(place[order]) > 0)[:len(order)]])
-        return index[order], place[order], distance[order]
+        return index[order], place[order]
 
 
-def similar_spans(a: np.ndarray, b: Places, shift: int) -> list[tuple[int, int, int, float]]:
-    """Where runs of `a` resemble runs of `b` that lie about `shift` before them: (start, end, start in b, share that agrees).
+def similar_runs(i: np.ndarray, j: np.ndarray) -> list[tuple[int, int, int, float]]:
+    """Runs that two texts share, given where equal shingles lie in them: (start, end, start in the other, share that agrees).
 
     Two runs of at least RUN shingles are similar when they share 80 % of all
-    they hold. Words put in or left out move what follows, so equal shingles
-    count wherever they lie within MAX_DRIFT of the shift. A longer similar run
-    always has a part of at most twice RUN that is similar too.
+    they hold. A longer similar run always has a part of at most twice RUN that
+    is similar too.
     """
-    i, j, _ = b.nearest(a, np.arange(len(a)) - shift)
-    if min(len(a), len(b.order)) < RUN or len(i) < RUN_AGREE:
-        return []
     starts, ends = [], []
     for low in range(0, len(i) - RUN_AGREE + 1, 4096):
         p = np.arange(low, min(low + 4096, len(i) - RUN_AGREE + 1))[:, None]
@@ -230,6 +247,33 @@ def similar_spans(a: np.ndarray, b: Places, shift: int) -> list[tuple[int, int,
             for p, q in zip(starts[np.append(0, breaks + 1)], ends[np.append(breaks, len(ends) - 1)])]
 
 
+def similar_spans(a: np.ndarray, b: Places, shifts: list[int]) -> list[tuple[int, int, int, float]]:
+    """Where runs of `a` resemble runs of `b` that lie about one of `shifts` before them, as `similar_runs` gives them.
+
+    Words put in or left out move what follows, so equal shingles count wherever
+    they lie within MAX_DRIFT of a shift. Words that repeat within a text give many
+    shifts side by side, of which the middle one shares most: it comes first, and
+    shifts that match nothing outside the runs found so far are passed over.
+    """
+    index, rank = b.ranks(a)
+    if min(len(a), len(b.order)) < RUN or len(index) < RUN_AGREE:
+        return []
+    found, open_places, shifts = [], np.ones(len(a), bool), b.promising(index, rank, np.sort(shifts))
+    ranges = deque([(0, len(shifts))] if len(shifts) else [])
+    while ranges and open_places[index].any():
+        low, high = ranges.popleft()
+        middle = (low + high) // 2
+        ranges += [x for x in ((low, middle), (middle + 1, high)) if x[0] < x[1]]
+        left = open_places[index]
+        if left.all() or len(b.nearest(index[left], rank[left], shifts[middle])[0]):
+            i, j = b.nearest(index, rank, shifts[middle])
+            runs = similar_runs(i, j) if len(i) >= RUN_AGREE else []
+            for start, end, _, _ in runs:
+                open_places[start:end] = False
+            found += runs
+    return found
+
+
 def _shingles_of(texts: pa.Array) -> Iterator[np.ndarray]:
     for words in split_words(texts):
         values, first = shingles(words)
@@ -246,8 +290,7 @@ def span_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, own in enumerate(_shingles_of(batch.column("text"))):
             if sources[i] != source:
                 source, other = sources[i], Places(next(_shingles_of(batch.column("source_text").slice(i, 1))))
-            for shift in sorted(shifts[i]):
-                rows += [(ids[i], s, e + SHINGLE_WORDS - 1, source, at, share) for s, e, at, share in similar_spans(own, other, shift)]
+            rows += [(ids[i], s, e + SHINGLE_WORDS - 1, source, at, share) for s, e, at, share in similar_spans(own, other, shifts[i])]
         columns = list(zip(*rows)) or [[]] * 6
         yield pa.record_batch([pa.array(c, pa.float64() if i == 5 else pa.int64()) for i, c in enumerate(columns)],
                               names=["doc_id", "first_word", "end_word", "source_id", "source_word", "agreement"])
