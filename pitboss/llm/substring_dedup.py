@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pitboss.llm.expressions import small
 from pitboss.llm.graph import saved, stored
 from pitboss.llm.near_dedup import MAX_BROADCAST_IDS
-from pitboss.llm.words import SHINGLE_WORDS, Words, constants, mix, shingles, split_words
+from pitboss.llm.words import SHINGLE_WORDS, constants, distinct, mix, shingles, split_words
 
 PASSAGE_WORDS = 50
 RUN = PASSAGE_WORDS - SHINGLE_WORDS + 1
@@ -41,6 +41,8 @@ PASSES = ((6, 2), (14, 5), None)
 RUN_AGREE = 41
 # So many words can be put in or left out within a run of at most twice RUN that stays similar.
 MAX_DRIFT = 15
+# Shifts so close together are tried as one, with that much more drift.
+SHIFT_STEP = 8
 # Shifts of texts that share more pairs of equal shingles (by repeating themselves) are all tried without counting them first.
 MOST_MATCHES = 1 << 20
 PLACE_BITS = np.uint64(28)
@@ -59,32 +61,25 @@ def window_minima(values: np.ndarray, width: int = RUN) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def cells(words: Words, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cells(values: np.ndarray, first: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, key, place) for each cell of one key: the joint hash of its picks and where the first of them lies, in words.
 
-    factors: one constant for each hash of the key.
+    values, first: shingles of consecutive texts. factors: one constant for each hash of the key.
     """
-    values, first = shingles(words)
-    if len(values) < RUN:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.int64))
-    place = np.arange(len(values), dtype=np.uint64)
-    key, picked = np.zeros(len(values) - RUN + 1, np.uint64), None
-    for factor in factors:
-        order = (mix(values ^ factor) >> PLACE_BITS) << PLACE_BITS | place
-        at = (window_minima(order) & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
-        picked = at if picked is None else picked
-        key += values[at] * factor
+    order = (values * factors[0] >> PLACE_BITS) << PLACE_BITS | np.arange(len(values), dtype=np.uint64)
+    picked = (window_minima(order) & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
+    key = values[picked]
+    for factor in factors[1:]:
+        key += window_minima((values * factor >> np.uint64(32)).astype(np.uint32)) * factor
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))[:len(key)]
-    inside = np.arange(len(key)) + RUN <= first[text + 1]
     new = np.append(True, (key[1:] != key[:-1]) | (text[1:] != text[:-1]) | (picked[1:] != picked[:-1]))
-    chosen = np.flatnonzero(inside & new)
+    chosen = np.flatnonzero(new & (np.arange(len(key)) + RUN <= first[text + 1]))
     return text[chosen], mix(key[chosen]), picked[chosen] - first[text[chosen]]
 
 
-def whole_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def whole_runs(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, key, place) for each run: the hash of all its shingles in order and where it begins."""
-    values, first = shingles(words)
-    start = np.arange(max(len(values) - RUN + 1, 0))
+    start = np.arange(len(values) - RUN + 1)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))[:len(start)]
     key = np.zeros(len(start), np.uint64)
     for i, factor in enumerate(constants(RUN, seed=7)):
@@ -93,8 +88,22 @@ def whole_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[inside], mix(key[inside]), start[inside] - first[text[inside]]
 
 
+def surroundings(first: np.ndarray, near: list[np.ndarray | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, start, end) of the stretches that runs over one of the text's places `near` take up; the whole text where that is None."""
+    found = [(np.zeros(0, np.int64),) * 3]
+    for i, places in enumerate(near):
+        low, high = (np.array([x]) for x in first[i:i + 2])
+        if places is not None:
+            places = np.sort(places) + first[i]
+            apart = np.flatnonzero(np.diff(places) >= 2 * RUN)
+            low = np.maximum(places[np.append(0, apart + 1)] - RUN + 1, low)
+            high = np.minimum(places[np.append(apart, len(places) - 1)] + RUN, high)
+        found.append((np.full(len(low), i), low, high))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def _cells_of(docs: pa.Table, finders: list, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, cell, place) of all cells of doc_id, text; where a row names places (near), only of those that may hold one.
+    """(row, cell, place) of all cells of doc_id, text; where a row names places (near), only of runs over one of them.
 
     bits: how many bits of their hash tell cells apart.
     """
@@ -102,17 +111,18 @@ def _cells_of(docs: pa.Table, finders: list, bits: int) -> tuple[np.ndarray, np.
     docs = docs.combine_chunks()
     near = docs["near"].chunk(0) if docs.num_rows else None
     for words in split_words(docs["text"].chunk(0)) if docs.num_rows else ():
-        known = {i: np.append(np.sort(near[words.row + i].values.to_numpy()), np.iinfo(np.int64).max)
-                 for i in range(len(words.offsets) - 1) if near[words.row + i].is_valid}
-        for finder in finders:
-            text, key, place = finder(words)
-            keep = np.ones(len(text), bool)
-            for i, places in known.items():
-                own = slice(*np.searchsorted(text, [i, i + 1]))
-                keep[own] = places[np.searchsorted(places, place[own])] < place[own] + RUN
-            rows.append(words.row + text[keep])
-            cells_found.append(key[keep] >> np.uint64(64 - bits))
-            places_found.append(place[keep])
+        values, first = shingles(words)
+        known = near.slice(words.row, len(first) - 1)
+        of, start, end = np.arange(len(first) - 1), first[:-1], first[1:]
+        if known.null_count < len(known):
+            of, start, end = surroundings(first, [x.values.to_numpy() if x.is_valid else None for x in known])
+            values = np.concatenate([values[:0], *(values[i:j] for i, j in zip(start, end))])
+        pieces = np.append(0, np.cumsum(end - start))
+        for finder in finders if len(values) >= RUN else ():
+            piece, key, place = finder(values, pieces)
+            rows.append(words.row + of[piece])
+            cells_found.append(key >> np.uint64(64 - bits))
+            places_found.append(place + start[piece] - first[of[piece]])
     return np.concatenate(rows), np.concatenate(cells_found), np.concatenate(places_found)
 
 
@@ -187,8 +197,15 @@ class Places:
     """The shingles of a text, to be looked up by value near a place."""
 
     def __init__(self, values: np.ndarray):
-        self.known, rank = np.unique(values, return_inverse=True)
-        self.order = np.sort(rank << int(PLACE_BITS) | np.arange(len(values)))
+        self.values = values
+
+    @cached_property
+    def known(self) -> np.ndarray:
+        return distinct(self.values)
+
+    @cached_property
+    def order(self) -> np.ndarray:
+        return np.sort(np.searchsorted(self.known, self.values) << int(PLACE_BITS) | np.arange(len(self.values)))
 
     def ranks(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(index, rank here) of those values that occur here at all."""
@@ -196,6 +213,12 @@ class Places:
         index = np.flatnonzero(self.known[rank] == values)
         return index, rank[index]
 
+    def places_of(self, rank: np.ndarray) -> np.ndarray:
+        """Where the values with these ranks lie here, in order."""
+        wanted = np.zeros(len(self.known), bool)
+        wanted[rank] = True
+        return np.sort(self.order[wanted[self.order >> int(PLACE_BITS)]] & ((1 << int(PLACE_BITS)) - 1))
+
     def promising(self, index: np.ndarray, rank: np.ndarray, shifts: np.ndarray) -> np.ndarray:
         """The shifts near which at least RUN_AGREE equal shingles lie."""
         first, end = (np.searchsorted(self.order, r << int(PLACE_BITS)) for r in (rank, rank + 1))
@@ -208,17 +231,17 @@ class Places:
 
     def nearest(self, index: np.ndarray, rank: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
         """(index, place) of each value that lies here close to index - shift; no place is given twice."""
-        wanted = index - shift
-        inside = (wanted >= -MAX_DRIFT) & (wanted < len(self.order) + MAX_DRIFT)
+        drift, wanted = MAX_DRIFT + SHIFT_STEP // 2, index - shift
+        inside = (wanted >= -drift) & (wanted < len(self.order) + drift)
         index, rank, wanted = index[inside], rank[inside], wanted[inside]
         after = np.searchsorted(self.order, (rank << int(PLACE_BITS)) + np.maximum(wanted, 0))
-        place, distance = np.zeros(len(index), np.int64), np.full(len(index), MAX_DRIFT + 1)
+        place, distance = np.zeros(len(index), np.int64), np.full(len(index), drift + 1)
         for at in (after, after - 1):
             found = self.order[np.clip(at, 0, len(self.order) - 1)]
             here = found & ((1 << int(PLACE_BITS)) - 1)
             closer = (found >> int(PLACE_BITS) == rank) & (np.abs(here - wanted) < distance)
             place[closer], distance[closer] = here[closer], np.abs(here - wanted)[closer]
-        order = np.flatnonzero(distance <= MAX_DRIFT)
+        order = np.flatnonzero(distance <= drift)
         order = order[np.lexsort((distance[order], place[order]))]
         order = np.sort(order[np.append(True, np.diff(place[order]) > 0)[:len(order)]])
         return index[order], place[order]
@@ -247,33 +270,99 @@ def similar_runs(i: np.ndarray, j: np.ndarray) -> list[tuple[int, int, int, floa
             for p, q in zip(starts[np.append(0, breaks + 1)], ends[np.append(breaks, len(ends) - 1)])]
 
 
+def aligned_runs(a: np.ndarray, b: np.ndarray, shift: int) -> list[tuple[int, int, int, float]]:
+    """Runs in which two texts agree shingle by shingle when `b` is moved by `shift`, as `similar_runs` gives them."""
+    low, high = max(0, shift), min(len(a), len(b) + shift)
+    if high - low < RUN_AGREE:
+        return []
+    same = a[low:high] == b[low - shift:high - shift]
+    if same.all():
+        return [(low, high, low - shift, 1.0)]
+    agree = np.append(0, np.cumsum(same))
+    edges = np.zeros(len(agree), np.int64)
+    for width, wanted in ((RUN_AGREE, RUN_AGREE), (RUN, RUN_AGREE), (2 * RUN, 2 * RUN_AGREE)):
+        starts = np.flatnonzero(agree[width:] - agree[:-width] >= wanted)
+        edges[starts] += 1
+        edges[starts + width] -= 1
+    inside = np.diff(np.cumsum(edges) > 0, prepend=False)
+    found = []
+    for start, end in np.flatnonzero(inside).reshape(-1, 2):
+        equal = start + np.flatnonzero(same[start:end])
+        start, end = int(equal[0]), int(equal[-1]) + 1
+        found.append((low + start, low + end, low + start - shift, len(equal) / (end - start)))
+    return found
+
+
 def similar_spans(a: np.ndarray, b: Places, shifts: list[int]) -> list[tuple[int, int, int, float]]:
     """Where runs of `a` resemble runs of `b` that lie about one of `shifts` before them, as `similar_runs` gives them.
 
-    Words put in or left out move what follows, so equal shingles count wherever
-    they lie within MAX_DRIFT of a shift. Words that repeat within a text give many
-    shifts side by side, of which the middle one shares most: it comes first, and
-    shifts that match nothing outside the runs found so far are passed over.
+    Most runs agree in place and are found so. Words put in or left out move what
+    follows, so where enough equal shingles lie outside these runs, they then
+    count wherever they lie within MAX_DRIFT of a shift. Words that repeat within
+    a text give many shifts side by side, of which the middle one shares most: it
+    comes first, and shifts that match nothing outside the runs found so far are
+    passed over.
     """
+    shifts = np.sort(shifts)
+    found = aligned_runs(a, b.values, int(shifts[len(shifts) // 2]))
+    open_places = np.ones(len(a), bool)
+    for start, end, _, _ in found:
+        open_places[start:end] = False
+    if not open_places.any():
+        return found
     index, rank = b.ranks(a)
-    if min(len(a), len(b.order)) < RUN or len(index) < RUN_AGREE:
-        return []
-    found, open_places, shifts = [], np.ones(len(a), bool), b.promising(index, rank, np.sort(shifts))
-    ranges = deque([(0, len(shifts))] if len(shifts) else [])
-    while ranges and open_places[index].any():
-        low, high = ranges.popleft()
-        middle = (low + high) // 2
-        ranges += [x for x in ((low, middle), (middle + 1, high)) if x[0] < x[1]]
+    if not _near_open(index, open_places).any() or not _near_open(b.places_of(rank), np.ones(len(b.values), bool)).any():
+        return found
+    shifts = b.promising(index, rank, shifts)
+    for shift in _middle_first(shifts):
+        at = index[open_places[index]]
+        if not len(at):
+            return found
+        at = at[slice(*np.searchsorted(at, [shift, len(b.values) + shift]))]
+        if (a[at] == b.values[at - shift]).any():
+            runs = aligned_runs(a, b.values, int(shift))
+            for start, end, _, _ in runs:
+                open_places[start:end] = False
+            found += runs
+    close = _near_open(index, open_places)
+    index, rank = index[close], rank[close]
+    shifts = b.promising(index, rank, shifts) if len(index) else shifts[:0]
+    for shift in _middle_first(np.unique(shifts // SHIFT_STEP) * SHIFT_STEP + SHIFT_STEP // 2):
         left = open_places[index]
-        if left.all() or len(b.nearest(index[left], rank[left], shifts[middle])[0]):
-            i, j = b.nearest(index, rank, shifts[middle])
+        if not left.any():
+            break
+        if len(b.nearest(index[left], rank[left], shift)[0]):
+            i, j = b.nearest(index, rank, shift)
             runs = similar_runs(i, j) if len(i) >= RUN_AGREE else []
             for start, end, _, _ in runs:
                 open_places[start:end] = False
-            found += runs
+            found = [x for x in found if not any(start <= x[0] and x[1] <= end for start, end, _, _ in runs)] + runs
     return found
 
 
+def _middle_first(shifts: np.ndarray) -> Iterator[int]:
+    ranges = deque([(0, len(shifts))] if len(shifts) else [])
+    while ranges:
+        low, high = ranges.popleft()
+        middle = (low + high) // 2
+        ranges += [x for x in ((low, middle), (middle + 1, high)) if x[0] < x[1]]
+        yield shifts[middle]
+
+
+def _near_open(index: np.ndarray, open_places: np.ndarray) -> np.ndarray:
+    """Which of the places `index` lie in a stretch that may be a similar run and has open ones among them."""
+    last = RUN_AGREE - 1
+    if len(index) <= last:
+        return np.zeros(len(index), bool)
+    still_open = np.append(0, np.cumsum(open_places[index]))
+    end = np.searchsorted(index, index + 2 * RUN)
+    starts = np.flatnonzero((end - np.arange(len(index)) > last) & (still_open[end] > still_open[:-1]))
+    edges = np.zeros(len(index) + 1, np.int64)
+    edges[starts] += 1
+    np.subtract.at(edges, end[starts], 1)
+    return np.cumsum(edges)[:-1] > 0
+
+
 def _shingles_of(texts: pa.Array) -> Iterator[np.ndarray]:
     for words in split_words(texts):
         values, first = shingles(words)
