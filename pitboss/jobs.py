@@ -612,6 +612,12 @@ def player_tier_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.player_tier_history(*_events(spark, base_dir))
 
 
+def retention_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many players of each arrival week come back, and their theo by then."""
+    sess.prepare_session(spark)
+    return history.retention_curves(src.bets(spark, base_dir))
+
+
 def offer_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spend and theo of every offer's player before and after it."""
     return outcomes.offer_outcomes(src.offer_log(spark, base_dir), *_events(spark, base_dir))

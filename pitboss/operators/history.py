@@ -69,6 +69,32 @@ def player_tier_history(*feeds: DataFrame) -> DataFrame:
     return periods.select("player_id", "tier", F.col("ts").alias("valid_from"), following.alias("valid_to"))
 
 
+def retention_curves(bets: DataFrame, edges: Mapping[str, float] | None = None) -> DataFrame:
+    """For each arrival week and every week since: how many of its players came, and their theo so far.
+
+    Weeks begin on Monday (UTC). A player arrives in the week of their first bet.
+    Bets without ts don't count; a week without any bet still has its row.
+
+    Bets are reduced to one row for each player and week; all that follows the
+    count per cohort is as small as the number of weeks squared.
+    """
+    week = F.to_date(F.date_trunc("week", "ts")).alias("week")
+    played = (bets.where("ts is not null").select("player_id", week, money.theo_micros("game_type", "bet_amount", edges).alias("micros"))
+              .groupBy("player_id", "week").agg(F.sum("micros").alias("micros")))
+    counts = (played.withColumn("cohort_week", F.min("week").over(Window.partitionBy("player_id")))
+              .groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("came"), F.sum("micros").alias("micros")))
+    cohort = Window.partitionBy("cohort_week")
+    # Each cohort's last row reaches up to the newest week, any other one up to the next week in which somebody came.
+    newest = bets.agg(F.to_date(F.date_trunc("week", F.max("ts")))).scalar()
+    filled = (counts.withColumn("next", F.date_sub(F.lead("week").over(cohort.orderBy("week")), 7))
+              .withColumn("players", F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("came"))).over(cohort))
+              .withColumn("theo", F.coalesce(F.sum("micros").over(cohort.orderBy("week")), F.lit(0)) / 1_000_000)
+              .withColumn("shown", F.explode(F.sequence("week", F.coalesce("next", newest), F.expr("interval 7 days")))))
+    returned = F.when(F.col("shown") == F.col("week"), F.col("came")).otherwise(F.lit(0)).cast("long")
+    return filled.select("cohort_week", F.col("shown").alias("week"), "players", returned.alias("returned"),
+                         (returned / F.col("players")).alias("retention"), (F.col("theo") / F.col("players")).alias("theo_per_player"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -94,3 +120,13 @@ moments AS (
 periods AS (
   SELECT * FROM moments QUALIFY tier IS DISTINCT FROM lag(tier) OVER (PARTITION BY player_id ORDER BY ts))
 SELECT player_id, tier, ts AS valid_from, lead(ts) OVER (PARTITION BY player_id ORDER BY ts) AS valid_to FROM periods"""
+
+RETENTION_CURVES_SQL = f"""WITH played AS (
+  SELECT player_id, CAST(date_trunc('week', ts) AS DATE) AS week, sum({THEO_MICROS_SQL}) AS theo FROM bets WHERE ts IS NOT NULL GROUP BY ALL),
+arrived AS (SELECT player_id, min(week) AS cohort_week FROM played GROUP BY player_id),
+sizes AS (SELECT cohort_week, count(*) AS players FROM arrived GROUP BY cohort_week),
+weeks AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS shown FROM played)
+SELECT cohort_week, shown AS week, players, count(*) FILTER (p.week = shown) AS returned,
+  count(*) FILTER (p.week = shown) / players AS retention, coalesce(sum(theo), 0) / 1000000 / players AS theo_per_player
+FROM played p JOIN arrived USING (player_id) JOIN sizes USING (cohort_week) JOIN weeks ON shown >= p.week
+GROUP BY cohort_week, shown, players"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 import pytest
 
 from cases import bet, local, t
@@ -12,7 +14,7 @@ from pitboss.operators import history, outcomes, reports
 
 @pytest.mark.parametrize("name,sql", [
     ("player_visits", history.PLAYER_VISITS_SQL), ("player_tier_history", history.PLAYER_TIER_HISTORY_SQL),
-    ("offer_outcomes", outcomes.OFFER_OUTCOMES_SQL), ("win_versus_theo", outcomes.WIN_VERSUS_THEO_SQL),
+    ("retention_curves", history.RETENTION_CURVES_SQL), ("offer_outcomes", outcomes.OFFER_OUTCOMES_SQL), ("win_versus_theo", outcomes.WIN_VERSUS_THEO_SQL),
     ("current_kpis", reports.CURRENT_KPIS_SQL)])
 @pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
 def test_matches_reference_sql(spark, request, folder, name, sql):
@@ -34,3 +36,16 @@ def test_highest_tier_of_a_moment_counts(spark):
     found = history.player_tier_history(spark.createDataFrame(rows, schemas.BETS)).orderBy("valid_from").collect()
     assert [(r.tier, r.valid_from, r.valid_to) for r in found] == [
         ("gold", local(0, 0), local(5, 0)), ("silver", local(5, 0), local(6, 0)), ("gold", local(6, 0), None)]
+
+
+def test_weeks_without_a_bet_have_their_row(spark):
+    """Made-up bets: two players arrive in the first week, one of them returns three weeks later; a third arrives then."""
+    played = [("p", 0), ("p", 0), ("q", 6), ("p", 21), ("r", 22), ("s", None)]
+    rows = [bet(str(i), p, "gold", "regular", "slots", None, 100.0, False, None if d is None else t(0, 0) + timedelta(days=d))
+            for i, (p, d) in enumerate(played)]
+    found = history.retention_curves(spark.createDataFrame(rows, schemas.BETS)).orderBy("cohort_week", "week").collect()
+    first = date(2024, 1, 1)
+    assert [(r.cohort_week, (r.week - first).days, r.players, r.returned, r.retention) for r in found] == [
+        (first, 0, 2, 2, 1.0), (first, 7, 2, 0, 0.0), (first, 14, 2, 0, 0.0), (first, 21, 2, 1, 0.5), (date(2024, 1, 22), 21, 1, 1, 1.0)]
+    assert found[3].theo_per_player == pytest.approx(found[0].theo_per_player * 4 / 3)
+    assert history.retention_curves(spark.createDataFrame([], schemas.BETS)).count() == 0
