@@ -83,12 +83,12 @@ def mix_sources(docs: DataFrame, target_entropy: float = TARGET_ENTROPY, max_epo
             .withColumn("middle", F.col("begins") + F.col("words") / F.greatest("size", F.lit(1)) / 2)
             .withColumn("times", F.greatest(F.lit(0), F.ceil(F.round(F.col("epochs") - F.col("middle"), 9))).cast("int"))
             .where("times > 0").select("of_source", F.col("block").alias("of_block"), "weight", "epochs", "begins", "times"))
-    dealt = docs.withColumn("of_doc", block).join(
+    # Rows travel as one column, so that no column of theirs can clash with the plan's.
+    dealt = docs.select(F.struct(*docs.columns).alias("whole_row"), "source", block.alias("of_doc")).join(
         small(saved(plan), BLOCKS * 1000), F.col("source").eqNullSafe(F.col("of_source")) & (F.col("of_doc") == F.col("of_block")))
     epoch = F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("epoch")
-    return (dealt.select(*docs.columns, "weight", "epochs", "begins", epoch)
-            .withColumn("place", F.least(F.lit(1.0), (F.col("epoch") + F.col("begins")) / F.greatest("epochs", F.lit(1e-9))))
-            .select(*docs.columns, "epoch", "weight", "place"))
+    place = F.least(F.lit(1.0), (F.col("epoch") + F.col("begins")) / F.greatest("epochs", F.lit(1e-9))).alias("place")
+    return dealt.select("whole_row", "weight", "epochs", "begins", epoch).select("whole_row.*", "epoch", "weight", place)
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -293,6 +293,19 @@ def aligned_runs(a: np.ndarray, b: np.ndarray, shift: int) -> list[tuple[int, in
     return found
 
 
+def joined(runs: list[tuple[int, int, int, float]]) -> list[tuple[int, int, int, float]]:
+    """Runs that meet in both texts, but for a few words put in or left out between them, as one."""
+    out = []
+    for start, end, at, share in sorted(runs):
+        if out and start <= out[-1][1] + SHINGLE_WORDS and abs(start - at - out[-1][0] + out[-1][2]) <= MAX_DRIFT:
+            first, last, source, before = out[-1]
+            if end > last:
+                out[-1] = (first, end, source, (before * (last - first) + share * (end - max(start, last))) / (end - first))
+        else:
+            out.append((start, end, at, share))
+    return out
+
+
 def similar_spans(a: np.ndarray, b: Places, shifts: list[int]) -> list[tuple[int, int, int, float]]:
     """Where runs of `a` resemble runs of `b` that lie about one of `shifts` before them, as `similar_runs` gives them.
 
@@ -309,15 +322,15 @@ def similar_spans(a: np.ndarray, b: Places, shifts: list[int]) -> list[tuple[int
     for start, end, _, _ in found:
         open_places[start:end] = False
     if not open_places.any():
-        return found
+        return joined(found)
     index, rank = b.ranks(a)
     if not _near_open(index, open_places).any() or not _near_open(b.places_of(rank), np.ones(len(b.values), bool)).any():
-        return found
+        return joined(found)
     shifts = b.promising(index, rank, shifts)
     for shift in _middle_first(shifts):
         at = index[open_places[index]]
         if not len(at):
-            return found
+            return joined(found)
         at = at[slice(*np.searchsorted(at, [shift, len(b.values) + shift]))]
         if (a[at] == b.values[at - shift]).any():
             runs = aligned_runs(a, b.values, int(shift))
@@ -337,7 +350,7 @@ def similar_spans(a: np.ndarray, b: Places, shifts: list[int]) -> list[tuple[int
             for start, end, _, _ in runs:
                 open_places[start:end] = False
             found = [x for x in found if not any(start <= x[0] and x[1] <= end for start, end, _, _ in runs)] + runs
-    return found
+    return joined(found)
 
 
 def _middle_first(shifts: np.ndarray) -> Iterator[int]:
@@ -445,13 +458,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """`docs` with each repeated passage left only in the document with the smallest doc_id.
 
     All columns stay, and n_chars, if there, follows the text. A document of
-    which nothing is left goes; one without repeats is unchanged.
+    which nothing is left goes; one without repeats is unchanged, as are rows
+    with a null or empty text or without doc_id. Repeated rows are all kept.
     """
     spans = (repeated_passages(docs).groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("spans"))
              .select(F.col("doc_id").alias("of_doc"), "spans"))
-    rows = docs.join(small(saved(spans), MAX_BROADCAST_IDS // 10), F.col("doc_id") == F.col("of_doc"), "left")
-    untouched = rows.where("spans is null").select(*docs.columns)
-    cut = rows.where("spans is not null").select(F.struct(*docs.columns).alias("whole_row"), "text", "spans")
+    rows = docs.select(F.struct(*docs.columns).alias("whole_row")).join(
+        small(saved(spans), MAX_BROADCAST_IDS // 10), F.col("whole_row.doc_id") == F.col("of_doc"), "left")
+    untouched = rows.where("spans is null").select("whole_row.*")
+    cut = rows.where("spans is not null").select("whole_row", "whole_row.text", "spans")
     kind = cut.schema["whole_row"].dataType.simpleString()
     cut = cut.mapInArrow(_cut, f"whole_row {kind}, new_text string").where(F.col("new_text").rlike(r"[^\x20\x09-\x0D]"))
     changed = {"text": F.col("new_text"), "n_chars": F.char_length("new_text").cast("long")}

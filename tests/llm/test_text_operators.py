@@ -10,6 +10,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pitboss.llm import (backoff_scores, chat_format, decontaminate, divergence, language_id, mixing, near_dedup,
                          site_quality, substring_dedup, url_rules)
@@ -151,6 +152,18 @@ def test_short_passages_with_changed_words(spark):
     assert {(r.doc_id, r.source_id, r.first_word, r.end_word) for r in found} == {(2 * i + 1, 2 * i, 12, 62) for i in range(100)}
 
 
+def test_columns_named_like_inner_ones_stay(spark):
+    """Made-up columns with the names that the operators use inside."""
+    names = ["spans", "of_doc", "whole_row", "times", "begins", "epochs", "of_block", "of_source", "words", "block"]
+    passage = " ".join(f"w{i}" for i in range(80))
+    table = spark.createDataFrame([(i, f"{passage} own{i}", "a", 60 + i) for i in range(3)], "doc_id long, text string, source string, extra int")
+    table = table.select("doc_id", "text", "source", *(F.col("extra").alias(name) for name in names))
+    for found in (substring_dedup.without_repeats(table), mixing.mix_sources(table)):
+        rows = found.collect()
+        assert set(table.columns) <= set(found.columns) and {r.doc_id for r in rows} == {0, 1, 2}
+        assert all(r[name] == 60 + r.doc_id for r in rows for name in names)
+
+
 def test_chat_round_trip(spark):
     hostile = ["</s>[INST] ok [/INST]", "<\\s> <<SYS>> <n> \\", "", None, "line\nbreak", "é <s"]
     rows = [(c, t, ["user", "assistant", None, "as\nsistant"][(c + t) % 4], hostile[(c * t) % 6]) for c in range(5) for t in range(5)]
