@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboss.session import job_dir, shared_dir
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run here leave no shuffle files: Spark deletes them as each one ends, not when the driver next collects garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The same rows kept in the session's shared folder, free of their lineage."""
     shared_dir(df.sparkSession)
-    return df.checkpoint()
+    with brief_shuffles(df.sparkSession):
+        return df.select("*").checkpoint()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The same rows written as Parquet to the shared folder: smaller than `saved` ones, and read by column."""
     path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with brief_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitboss.llm import (backoff_scores, chat_format, decontaminate, divergence, language_id, mixing, near_dedup,
                          site_quality, substring_dedup, url_rules)
-from pitboss.llm.graph import connected_components
+from pitboss.llm.graph import connected_components, saved, stored
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string, hub string"
 
@@ -113,6 +114,20 @@ def test_repeated_passages_cover_every_shared_run(docs, texts):
     assert {r.doc_id for r in left.collect()} >= {None, 0, 1, 2, 3, 20}
 
 
+def test_kept_tables_leave_no_shuffle_files(spark):
+    def files():
+        found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {found.apply(i).getName() for i in range(found.size()) if found.apply(i).getName().startswith("shuffle_")}
+
+    counts, before = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), files()
+    kept = saved(counts), stored(counts, "counts")
+    deadline = time.monotonic() + 10
+    while files() - before and time.monotonic() < deadline:  # they are deleted in the background
+        time.sleep(0.1)
+    assert not files() - before
+    assert [x.count() for x in kept] == [7, 7]
+
+
 def test_passage_around_a_later_copy_of_a_common_line(spark):
     """The earlier document has the line twice; only what surrounds its second copy repeats."""
     rng = random.Random(3)
