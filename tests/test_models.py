@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+import random
 import tempfile
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
-from pitboss import jobs
+from pitboss import config, jobs
 from pitboss.models import labels, training
 from pitboss.operators import features as feat
 
@@ -91,7 +93,6 @@ def test_models_beat_their_bars_and_reload_identically(spark, model_input):
         b = training.predict({name: loaded[name]}, test).select("player_id", "window_start", training.PREDICTION[name])
         assert a.exceptAll(b).count() == 0
 
-    from datetime import datetime, timezone
     as_of = datetime(2026, 9, 22, tzinfo=timezone.utc)
     scores = training.score_players(models, model_input, as_of).toPandas()
     assert scores.player_id.is_unique
@@ -110,7 +111,6 @@ def test_next_game_ties(spark):
 
 
 def test_feature_vector_zero_fills(spark):
-    from pitboss import config
     row = {c: None for c in config.MODEL_FEATURES}
     row["avg_bet"] = float("nan")
     row["fnb_spend"] = -12.5
@@ -129,3 +129,23 @@ def test_training_frame_with_pinned_or_sketched_cutoffs(spark, model_input):
     _, sketched = training.training_frame(model_input, approximate=True)
     exact = labels.Cutoffs.from_row(labels.label_cutoffs(model_input).first().asDict())
     assert sketched.q85_spend_per_minute > 0 and exact.q85_spend_per_minute > 0
+
+
+def test_a_training_job_fits_only_its_own_model(spark, tmp_path, monkeypatch):
+    rng, fitted, fit_models = random.Random(1), [], training.fit_models
+    rows = [(f"p{i}", datetime(2026, 1, 1, tzinfo=timezone.utc), *(rng.random() for _ in config.MODEL_FEATURES)) for i in range(80)]
+    model_input = spark.createDataFrame(rows, "player_id string, window_start timestamp, "
+                                        + ", ".join(f"{c} double" for c in config.MODEL_FEATURES))
+
+    def fit_small(frame, sizes=SMALL, names=training.MODEL_NAMES):
+        fitted.append(tuple(names))
+        return fit_models(frame, sizes, names)
+
+    monkeypatch.setattr(jobs, "_model_home", lambda *_: str(tmp_path))
+    monkeypatch.setattr(jobs, "_model_input", lambda *_: model_input)
+    monkeypatch.setattr(training, "fit_models", fit_small)
+    first = jobs.train_churn(spark, "unused").collect()
+    assert fitted == [("churn",)] and first
+    assert sorted(jobs.train_churn(spark, "unused").collect()) == sorted(first) and len(fitted) == 1
+    assert {r["model"] for r in jobs.evaluate_models(spark, "unused").collect()} == set(training.MODEL_NAMES)
+    assert fitted[1:] == [("next_game", "trajectory", "offer")]
