@@ -149,3 +149,24 @@ def test_a_training_job_fits_only_its_own_model(spark, tmp_path, monkeypatch):
     assert sorted(jobs.train_churn(spark, "unused").collect()) == sorted(first) and len(fitted) == 1
     assert {r["model"] for r in jobs.evaluate_models(spark, "unused").collect()} == set(training.MODEL_NAMES)
     assert fitted[1:] == [("next_game", "trajectory", "offer")]
+
+
+def test_scoring_computes_the_feature_windows_once(spark, small_dir, tmp_path, monkeypatch):
+    computed, model_input, fit_models = spark.sparkContext.accumulator(0), jobs._model_input, training.fit_models
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def counted_input(*args):
+        windows = model_input(*args)
+        return windows.mapInArrow(counted, windows.schema)
+
+    monkeypatch.setattr(jobs, "_model_home", lambda *_: str(tmp_path))
+    monkeypatch.setattr(jobs, "_model_input", counted_input)
+    monkeypatch.setattr(training, "fit_models", lambda frame, names: fit_models(frame, SMALL, names))
+    windows = model_input(spark, small_dir)
+    scores = jobs.score_players(spark, small_dir).collect()
+    assert {r.player_id for r in scores} == {r.player_id for r in windows.select("player_id").distinct().collect()}
+    assert computed.value == windows.count()
