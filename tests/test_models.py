@@ -165,7 +165,7 @@ def test_scoring_computes_the_feature_windows_once(spark, small_dir, tmp_path, m
 
     monkeypatch.setattr(jobs, "_model_home", lambda *_: str(tmp_path))
     monkeypatch.setattr(jobs, "_model_input", counted_input)
-    monkeypatch.setattr(training, "fit_models", lambda frame, names: fit_models(frame, SMALL, names))
+    monkeypatch.setattr(training, "fit_models", lambda frame, names=training.MODEL_NAMES: fit_models(frame, SMALL, names))
     windows = model_input(spark, small_dir)
     scores = jobs.score_players(spark, small_dir).collect()
     assert {r.player_id for r in scores} == {r.player_id for r in windows.select("player_id").distinct().collect()}
