@@ -65,6 +65,11 @@ def presence(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     return out / np.sqrt(np.maximum(out.sum(axis=1, keepdims=True), 1))
 
 
+def _presences(texts: list[str]) -> Iterator[np.ndarray]:
+    for _, offsets, data in text_chunks(pa.array(texts), max_rows=ROWS_AT_ONCE):
+        yield presence(offsets, data)
+
+
 def fit(texts: list[str], languages: list[str]) -> LanguageModel:
     """Kernel ridge regression on a few thousand texts; needs at least one."""
     names = sorted(set(languages))
@@ -74,19 +79,20 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModel:
         pieces.append(text[middle:middle + PIECE_CHARS])
         labels.append(language)
     target = np.array([[1.0 if x == name else 0.0 for name in names] for x in labels])
-    rows = np.concatenate([presence(o, d) for _, o, d in text_chunks(pa.array(pieces), max_rows=ROWS_AT_ONCE)])
     seen = dict.fromkeys(names, 0)
     landmarks = []
-    for i, language in enumerate(labels):
+    for piece, language in zip(pieces, labels):
         if seen[language] < LANDMARKS_PER_LANGUAGE:
             seen[language] += 1
-            landmarks.append(rows[i])
-    marks = np.array(landmarks)
+            landmarks.append(piece)
+    marks = np.concatenate(list(_presences(landmarks)))
+    # Only the kernels with the landmarks are kept of each text: all texts' columns at once would fill the driver's memory.
+    kernels = np.concatenate([rows @ marks.T for rows in _presences(pieces)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     use = values > 1e-6 * values.max() if values.max() > 0 else values > -1
     root = vectors[:, use] / np.sqrt(np.maximum(values[use], 1e-12))
-    space = (rows @ marks.T).astype(np.float64) @ root
-    solved = np.linalg.solve(space.T @ space + RIDGE * len(rows) / 100 * np.eye(space.shape[1]), space.T @ target)
+    space = kernels.astype(np.float64) @ root
+    solved = np.linalg.solve(space.T @ space + RIDGE * len(kernels) / 100 * np.eye(space.shape[1]), space.T @ target)
     return LanguageModel(names, (marks.T @ (root @ solved)).astype(np.float32))
 
 

@@ -7,6 +7,7 @@ import math
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -268,6 +269,17 @@ def test_common_words_may_be_long(spark):
     assert found.lang == "x" and {r.h for r in wanted} < set(found.common) and len(found.common) == divergence.COMMON_WORDS
 
 
+def test_language_learning_holds_few_texts_at_once():
+    """Made-up texts; all of them as rows of the n-gram matrix would take far more memory."""
+    texts, languages = [f"{'der die das' if i % 2 else 'the of and'} {i}" for i in range(2000)], ["de", "en"] * 1000
+    tracemalloc.start()
+    try:
+        language_id.fit(texts, languages)
+        assert tracemalloc.get_traced_memory()[1] < len(texts) * language_id.COLUMNS * 4
+    finally:
+        tracemalloc.stop()
+
+
 def test_language_held_out_accuracy_and_odd_texts(spark, mid_dir):
     table = spark.read.parquet(f"{mid_dir}/documents.parquet")
     found = language_id.identify_languages(spark, mid_dir).join(table, "doc_id").where("held_out").collect()
