@@ -126,23 +126,48 @@ def _cells_of(docs: pa.Table, finders: list, bits: int) -> tuple[np.ndarray, np.
     return np.concatenate(rows), np.concatenate(cells_found), np.concatenate(places_found)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Integers byte by byte, all first bytes first: the high ones are mostly zero and so compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    pieces = [np.frombuffer(x, np.uint8).reshape(size, -1).T for x in column.to_pylist()]
+    return np.ascontiguousarray(np.concatenate([np.zeros((0, size), np.uint8), *pieces])).view(dtype).ravel()
+
+
+def _sorted_cells(docs: pa.Table, finders: list, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(doc_id, cell, place) of all cells of the documents by cell, and where each different cell begins."""
+    row, cell, place = _cells_of(docs, finders, bits)
+    order = np.argsort(cell)
+    cell = cell[order]
+    return docs["doc_id"].to_numpy()[row[order]], cell, place[order], np.flatnonzero(np.append(True, cell[1:] != cell[:-1])[:len(cell)])
+
+
+def _first_of(ids: np.ndarray, place: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest document of each group of consecutive rows, and its first place there."""
+    if not len(begins):
+        return ids[:0], place[:0]
+    first = np.minimum.reduceat(ids, begins)
+    others = ids != np.repeat(first, np.diff(begins, append=len(ids)))
+    return first, np.minimum.reduceat(np.where(others, np.iinfo(place.dtype).max, place), begins)
+
+
 def _keys(finders: list, parts_log2: int):
-    """One row for each part of the table of cells: the block's different cells there, and which of them several of its documents have."""
+    """One row for each part of the table of cells: the block's different cells there, the first document and place of each, and which of them several of its documents have."""
     def ask(docs: pa.Table) -> pa.Table:
-        row, cell, _ = _cells_of(docs, finders, KEY_BITS + parts_log2)
-        ids = docs["doc_id"].to_numpy()[row]
-        order = np.argsort(cell, kind="stable")
-        cell, ids = cell[order], ids[order]
-        new = np.append(True, cell[1:] != cell[:-1])[:len(cell)]
-        number = np.cumsum(new) - 1
-        several = np.zeros(new.sum(), bool)
-        several[number[1:][~new[1:] & (ids[1:] != ids[:-1])]] = True
-        cell = cell[new]
-        used, first = np.unique(cell >> np.uint64(KEY_BITS), return_index=True)
-        spans = list(zip(first, np.append(first[1:], len(cell))))
+        ids, cell, place, begins = _sorted_cells(docs, finders, KEY_BITS + parts_log2)
+        first, at = _first_of(ids, place.astype(np.uint32), begins)
+        several = np.maximum.reduceat(ids, begins) != first if len(begins) else np.zeros(0, bool)
+        cell = cell[begins]
+        used, start = np.unique(cell >> np.uint64(KEY_BITS), return_index=True)
+        spans = list(zip(start, np.append(start[1:], len(cell))))
         low = cell.astype(np.uint32)
         return pa.table({"part": pa.array(used.astype(np.int64)), "block": pa.array(np.full(len(used), docs["block"][0].as_py(), np.int64)),
                          "keys": pa.array([low[i:j].tobytes() for i, j in spans], pa.binary()),
+                         "ids": pa.array([_pack(first[i:j]) for i, j in spans], pa.binary()),
+                         "places": pa.array([_pack(at[i:j]) for i, j in spans], pa.binary()),
                          "several": pa.array([np.packbits(several[i:j]).tobytes() for i, j in spans], pa.binary())})
     return ask
 
@@ -153,44 +178,101 @@ def _flags(column: pa.ChunkedArray, sizes: list[int]) -> np.ndarray:
 
 
 def _repeated(asked: pa.Table) -> pa.Table:
-    """For every block, which of the cells that it sent are also elsewhere; in the order in which it sent them."""
+    """For every block, which of the cells that it sent are also elsewhere, in the order in which it sent them, and the first document and place of these."""
     keys = [np.frombuffer(x, np.uint32) for x in asked["keys"].to_pylist()]
     sizes = [len(x) for x in keys]
-    _, at, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-    known = count > 1
-    known[at[_flags(asked["several"], sizes)]] = True
-    pieces = np.split(known[at], np.cumsum(sizes)[:-1])
+    keys = np.concatenate(keys)
+    order = np.argsort(keys)
+    begins = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+    count = np.diff(begins, append=len(keys))
+    several = np.logical_or.reduceat(_flags(asked["several"], sizes)[order], begins)
+    known = np.zeros(len(keys), bool)
+    known[order] = np.repeat((count > 1) | several, count)
+    first, at = _first_of(_unpack(asked["ids"], np.int64)[order], _unpack(asked["places"], np.uint32)[order], begins)
+    ids, places = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.uint32)
+    ids[order], places[order] = np.repeat(first, count), np.repeat(at, count)
+    ends = np.cumsum(sizes)
+    spans = [(slice(i, j), known[i:j]) for i, j in zip(ends - sizes, ends)]
     return pa.table({"of_block": asked["block"], "part": asked["part"], "size": pa.array(sizes, pa.int64()),
-                     "known": pa.array([np.packbits(x).tobytes() for x in pieces], pa.binary())})
+                     "known": pa.array([np.packbits(x).tobytes() for _, x in spans], pa.binary()),
+                     "ids": pa.array([_pack(ids[span][x]) for span, x in spans], pa.binary()),
+                     "places": pa.array([_pack(places[span][x]) for span, x in spans], pa.binary())})
+
+
+def _pieces(values: np.ndarray, begins: np.ndarray) -> pa.Array:
+    """The bytes of the values from each of `begins` to the next."""
+    ends = np.append(begins[1:], len(values))
+    return pa.array([values[i:j].tobytes() for i, j in zip(begins, ends)], pa.binary())
 
 
 def _members(finders: list, parts_log2: int):
-    """The block's cells that other documents have too."""
+    """The block's cells that other documents have too, one row for each document and first document of its cells."""
     def find(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        row, cell, place = _cells_of(docs, finders, KEY_BITS + parts_log2)
+        ids, cell, place, begins = _sorted_cells(docs, finders, KEY_BITS + parts_log2)
         replies = replies.sort_by("part")
-        known = np.unique(cell)[_flags(replies["known"], replies["size"].to_pylist())]
-        keep = np.isin(cell, known)
-        return pa.table({"cell": pa.array(cell[keep].view(np.int64)), "doc_id": docs["doc_id"].take(pa.array(row[keep])), "place": pa.array(place[keep])})
+        known = _flags(replies["known"], replies["size"].to_pylist())
+        count = np.diff(begins, append=len(cell))
+        keep = np.repeat(known, count)
+        ids, cell, place = ids[keep], cell[keep], place[keep]
+        source, source_place = (np.repeat(_unpack(replies[c], kind), count[known]) for c, kind in (("ids", np.int64), ("places", np.uint32)))
+        shift = place - source_place.astype(np.int64)
+        order = np.lexsort((shift, source, ids))
+        ids, source, shift = ids[order], source[order], shift[order]
+        new = np.append(True, (ids[1:] != ids[:-1]) | (source[1:] != source[:-1]))[:len(ids)]
+        begins = np.flatnonzero(new)
+        other = new | np.append(True, shift[1:] != shift[:-1])[:len(ids)]
+        lists = np.append(np.cumsum(other)[begins] - 1, other.sum()).astype(np.int32)
+        return pa.table({"doc_id": pa.array(ids[begins]), "source_id": pa.array(source[begins]),
+                         "shifts": pa.ListArray.from_arrays(pa.array(lists), pa.array(shift[other])),
+                         "cells": _pieces(cell[order], begins), "places": _pieces(place[order].astype(np.uint32), begins)})
     return find
 
 
 def shared_cells(docs: DataFrame, keys: tuple[int, int] | None) -> DataFrame:
-    """(cell, doc_id, place) of every cell that at least two documents of `docs` (doc_id, text, near) have.
+    """Every cell that at least two documents of `docs` (doc_id, text, near) have.
+
+    One row for each document and each source_id, the first document that has
+    some of its cells (it may be the document itself): these cells and their
+    places, packed, and by how many words the places lie after the source's.
 
     Documents fall into blocks of a few megabytes. Each sends its cells, packed,
     to the part of the table that their hash belongs to, and learns which are
-    repeated; only these become rows.
+    repeated and where they are first.
     """
     finders = [partial(cells, factors=x) for x in constants(keys[0] * keys[1], seed=5).reshape(keys)] if keys else [whole_runs]
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     parts_log2 = int(blocks - 1).bit_length()
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)))
-    asked = dealt.groupBy("block").applyInArrow(_keys(finders, parts_log2), "part long, block long, keys binary, several binary")
-    replies = asked.groupBy("part").applyInArrow(_repeated, "of_block long, part long, size long, known binary")
+    asked = dealt.groupBy("block").applyInArrow(_keys(finders, parts_log2), "part long, block long, keys binary, ids binary, places binary, several binary")
+    replies = asked.groupBy("part").applyInArrow(_repeated, "of_block long, part long, size long, known binary, ids binary, places binary")
     return (dealt.groupBy("block").cogroup(replies.groupBy("of_block"))
-            .applyInArrow(_members(finders, parts_log2), "cell long, doc_id long, place long"))
+            .applyInArrow(_members(finders, parts_log2), "doc_id long, source_id long, shifts array<long>, cells binary, places binary"))
+
+
+def _open_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cells of each row that lie in none of the document's spans."""
+    for batch in batches:
+        sources, found = [], []
+        for source, packed, places, spans in zip(*(batch.column(c).to_pylist() for c in ("source_id", "cells", "places", "spans"))):
+            places = np.frombuffer(places, np.uint32)
+            edges = np.zeros(int(places.max()) + 2, np.int64)
+            for span in spans or ():
+                if span["first_word"] < len(edges):
+                    edges[span["first_word"]] += 1
+                    edges[min(span["end_word"], len(edges) - 1)] -= 1
+            left = distinct(np.frombuffer(packed, np.int64)[np.cumsum(edges)[places] == 0])
+            sources.append(np.full(len(left), source))
+            found.append(left)
+        yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in (sources, found)], names=["source_id", "cell"])
+
+
+def _places_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where each row's document has one of the cells `wanted`."""
+    for batch in batches:
+        near = [np.frombuffer(places, np.uint32)[np.isin(np.frombuffer(packed, np.int64), wanted.values.to_numpy())].astype(np.int64)
+                for packed, places, wanted in zip(batch.column("cells").to_pylist(), batch.column("places").to_pylist(), batch.column("wanted"))]
+        yield pa.record_batch([batch.column("doc_id"), pa.array(near, pa.list_(pa.int64()))], names=["doc_id", "near"])
 
 
 class Places:
@@ -207,6 +289,11 @@ class Places:
     def order(self) -> np.ndarray:
         return np.sort(np.searchsorted(self.known, self.values) << int(PLACE_BITS) | np.arange(len(self.values)))
 
+    @cached_property
+    def begins(self) -> np.ndarray:
+        """Where in `order` each value begins, then its length."""
+        return np.searchsorted(self.order, np.arange(len(self.known) + 1) << int(PLACE_BITS))
+
     def ranks(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(index, rank here) of those values that occur here at all."""
         rank = np.minimum(np.searchsorted(self.known, values), len(self.known) - 1)
@@ -221,7 +308,7 @@ class Places:
 
     def promising(self, index: np.ndarray, rank: np.ndarray, shifts: np.ndarray) -> np.ndarray:
         """The shifts near which at least RUN_AGREE equal shingles lie."""
-        first, end = (np.searchsorted(self.order, r << int(PLACE_BITS)) for r in (rank, rank + 1))
+        first, end = self.begins[rank], self.begins[rank + 1]
         if (end - first).sum() > MOST_MATCHES:
             return shifts
         at = np.arange((end - first).sum()) + np.repeat(first - np.append(0, np.cumsum(end - first)[:-1]), end - first)
@@ -255,9 +342,10 @@ def similar_runs(i: np.ndarray, j: np.ndarray) -> list[tuple[int, int, int, floa
     is similar too.
     """
     starts, ends = [], []
-    for low in range(0, len(i) - RUN_AGREE + 1, 4096):
-        p = np.arange(low, min(low + 4096, len(i) - RUN_AGREE + 1))[:, None]
-        q = np.minimum(p + np.arange(RUN_AGREE - 1, 2 * RUN), len(i) - 1)
+    i, j = i.astype(np.int32), j.astype(np.int32)
+    for low in range(0, len(i) - RUN_AGREE + 1, 1024):
+        p = np.arange(low, min(low + 1024, len(i) - RUN_AGREE + 1), dtype=np.int32)[:, None]
+        q = np.minimum(p + np.arange(RUN_AGREE - 1, 2 * RUN, dtype=np.int32), np.int32(len(i) - 1))
         good = 9 * (q - p + 1) >= 4 * (np.maximum(i[q] - i[p] + 1, RUN) + np.maximum(j[q] - j[p] + 1, RUN))
         some = good.any(axis=1)
         starts.append(p[some, 0])
@@ -278,6 +366,8 @@ def aligned_runs(a: np.ndarray, b: np.ndarray, shift: int) -> list[tuple[int, in
     same = a[low:high] == b[low - shift:high - shift]
     if same.all():
         return [(low, high, low - shift, 1.0)]
+    if np.count_nonzero(same) < RUN_AGREE:
+        return []
     agree = np.append(0, np.cumsum(same))
     edges = np.zeros(len(agree), np.int64)
     for width, wanted in ((RUN_AGREE, RUN_AGREE), (RUN, RUN_AGREE), (2 * RUN, 2 * RUN_AGREE)):
@@ -317,7 +407,8 @@ def similar_spans(a: np.ndarray, b: Places, shifts: list[int]) -> list[tuple[int
     passed over.
     """
     shifts = np.sort(shifts)
-    found = aligned_runs(a, b.values, int(shifts[len(shifts) // 2]))
+    middle = int(shifts[len(shifts) // 2])
+    found = aligned_runs(a, b.values, middle)
     open_places = np.ones(len(a), bool)
     for start, end, _, _ in found:
         open_places[start:end] = False
@@ -332,7 +423,7 @@ def similar_spans(a: np.ndarray, b: Places, shifts: list[int]) -> list[tuple[int
         if not len(at):
             return joined(found)
         at = at[slice(*np.searchsorted(at, [shift, len(b.values) + shift]))]
-        if (a[at] == b.values[at - shift]).any():
+        if shift != middle and (a[at] == b.values[at - shift]).any():
             runs = aligned_runs(a, b.values, int(shift))
             for start, end, _, _ in runs:
                 open_places[start:end] = False
@@ -413,26 +504,32 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     and repeats within a document don't count. Other columns are ignored.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    looked_at, found = texts.withColumn("near", F.lit(None).cast("array<bigint>")), None
+    looked_at, found, compared = texts.withColumn("near", F.lit(None).cast("array<bigint>")), None, None
     for keys in PASSES:
-        # What is joined by cell is stored first: Spark splits a common cell over tasks only if both sides are plainly shuffled.
         places = stored(shared_cells(looked_at, keys), "shared_cells")
-        first = stored(places.groupBy("cell").agg(F.min("doc_id").alias("source_id"), F.min_by("place", F.struct("doc_id", "place")).alias("source_place")), "first_places")
-        later = places.join(first, "cell").where("doc_id > source_id")
-        pairs = saved(later.groupBy("doc_id", "source_id").agg(F.collect_set(F.col("place") - F.col("source_place")).alias("shifts")))
+        later = places.where("doc_id > source_id")
+        pairs = later.groupBy("doc_id", "source_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("shifts")))).alias("shifts"))
+        if compared is not None:
+            # Texts laid over each other in the same ways before have nothing new to show.
+            pairs = pairs.join(compared, ["doc_id", "source_id", "shifts"], "left_anti")
+        pairs = saved(pairs)
+        compared = pairs if compared is None else compared.unionAll(pairs)
         known, sources = (texts.join(small(pairs.select(F.col(c).alias("doc_id")).distinct(), MAX_BROADCAST_IDS), "doc_id", "left_semi")
                           for c in ("doc_id", "source_id"))
         spans = saved(pairs.join(known, "doc_id").join(sources.toDF("source_id", "source_text"), "source_id")
                       .select("doc_id", "source_id", "shifts", "text", "source_text")
                       .mapInArrow(span_batches, "doc_id long, first_word long, end_word long, source_id long, source_word long, agreement double"))
         found = spans if found is None else found.unionAll(spans)
+        if keys is None:
+            break
         covered = found.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("spans"))
-        open_cells = saved(later.join(covered, "doc_id", "left")
-                           .where(~F.coalesce(F.exists("spans", lambda s: (s.first_word <= F.col("place")) & (F.col("place") < s.end_word)), F.lit(False)))
-                           .select("cell").distinct())
+        open_cells = (later.join(covered, "doc_id", "left").select("source_id", "cells", "places", "spans")
+                      .mapInArrow(_open_cells, "source_id long, cell long").groupBy("source_id").agg(F.collect_set("cell").alias("wanted")))
         # The first document counts too: it may have the cell at several places, of which only one was compared.
-        near = saved(places.join(open_cells, "cell", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("near")))
-        if keys is None or near.isEmpty():
+        near = saved(places.join(open_cells, "source_id").select("doc_id", "cells", "places", "wanted")
+                     .mapInArrow(_places_in, "doc_id long, near array<long>").where("size(near) > 0")
+                     .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
+        if near.isEmpty():
             break
         looked_at = texts.join(small(near.select("doc_id"), MAX_BROADCAST_IDS), "doc_id", "left_semi").join(near, "doc_id")
     return found.distinct()

@@ -1,7 +1,7 @@
 """Word boundaries, word hashes and shingles of whole text columns, vectorised.
 
 A word is a maximal run of bytes other than space and 0x09-0x0D. The letters
-A-Z hash like a-z. Texts are processed in chunks of a few megabytes, so the
+A-Z hash like a-z. Texts are processed in chunks that fit a processor's cache, so the
 memory needed does not grow with the number of documents in an Arrow batch.
 """
 
@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 SHINGLE_WORDS = 5
 SPACES = [0x20, *range(0x09, 0x0E)]
 
@@ -38,7 +39,15 @@ IS_SPACE = np.isin(np.arange(256), SPACES)
 BYTE_VALUES = constants(256, seed=1)
 BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
 BYTE_VALUES[IS_SPACE] = 0
-POSITION_BASE = np.uint64(0x9E3779B97F4A7C15)
+POSITION_BASE = 0x9E3779B97F4A7C15
+
+
+@lru_cache(maxsize=2)
+def powers(base: int, n: int) -> np.ndarray:
+    """The first `n` powers of `base`, from 1, modulo 2**64."""
+    found = np.full(n, base, np.uint64)
+    found[:1] = 1
+    return np.cumprod(found)
 
 
 @dataclass
@@ -84,19 +93,21 @@ def split_words(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES, breaks: np.ndar
     """The words of whole texts. `breaks` tells for each byte value whether it parts words."""
     for row, offsets, data in text_chunks(texts, chunk_bytes, max_rows):
         word_byte = ~breaks[data]
-        after_break = np.ones(len(data), bool)
-        after_break[1:] = ~word_byte[:-1]
-        after_break[offsets[offsets < len(data)]] = True
-        starts = np.flatnonzero(word_byte & after_break)
+        after_break = np.ones(len(data) + 1, bool)
+        after_break[1:-1] = ~word_byte[:-1]
+        after_break[offsets] = True
+        starts = np.flatnonzero(word_byte & after_break[:-1])
+        after_break[:-1] |= ~word_byte
+        ends = np.flatnonzero(word_byte & after_break[1:]) + 1
         if len(starts):
-            place = np.arange(starts[0], len(data))
-            place -= np.repeat(starts, np.diff(np.append(starts, len(data))))
-            powers = np.cumprod(np.full(int(place.max()) + 1, POSITION_BASE))
-            values = BYTE_VALUES[data[starts[0]:]] * powers[place] * word_byte[starts[0]:]
-            hashes = mix(np.add.reduceat(values, starts - starts[0]))
-            ends = starts + np.add.reduceat(word_byte[starts[0]:], starts - starts[0], dtype=np.int64)
+            # A word's bytes are weighted by their place in the chunk, and then the weight of the word's own place is taken out.
+            size = max(len(data), chunk_bytes)
+            values = BYTE_VALUES[data] * powers(POSITION_BASE, size + 1)[1:len(data) + 1]
+            if breaks is not IS_SPACE:
+                values *= word_byte
+            hashes = mix(np.add.reduceat(values, starts) * powers(pow(POSITION_BASE, -1, 1 << 64), size)[starts])
         else:
-            hashes, ends = np.zeros(0, np.uint64), starts
+            hashes = np.zeros(0, np.uint64)
         yield Words(row, np.searchsorted(starts, offsets), hashes, starts, ends, offsets, data)
 
 

@@ -142,6 +142,25 @@ def test_passage_around_a_later_copy_of_a_common_line(spark):
     assert {(r.doc_id, r.source_id) for r in found if r.first_word <= 12 and r.end_word >= 68} == {(2 * i + 1, 2 * i) for i in range(30)}
 
 
+def test_no_two_texts_are_compared_twice_in_the_same_way(spark, monkeypatch):
+    """The later texts share a line but little around it, so the next passes look at it again, and meet pairs that are known."""
+    rng, compared, keep = random.Random(4), [], substring_dedup.saved
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    line, passage = prose(44), prose(70)
+    rows = [(i, " ".join([*prose(20), *line, *prose(20), *(passage if i % 2 else prose(70))])) for i in range(20)]
+
+    def noted(df):
+        kept = keep(df)
+        if kept.columns == ["doc_id", "source_id", "shifts"]:
+            compared.append([(r.doc_id, r.source_id, tuple(sorted(r.shifts))) for r in kept.collect()])
+        return kept
+    monkeypatch.setattr(substring_dedup, "saved", noted)
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.end_word - r.first_word >= 70} == set(range(3, 20, 2))
+    pairs = [pair for one_pass in compared for pair in one_pass]
+    assert len(compared) > 1 and len(pairs) == len(set(pairs)) > 0
+
+
 def test_passage_with_a_word_put_in_or_left_out():
     """Each half alone is too short to count."""
     rng = random.Random(5)
